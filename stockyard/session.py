@@ -28,7 +28,9 @@ def build_session(app_name: str = "stockyard", master: str | None = None,
         builder = builder.master(master)
     for key, value in {**DEFAULT_CONF, **(extra or {})}.items():
         builder = builder.config(key, value)
-    return builder.getOrCreate()
+    spark = builder.getOrCreate()
+    ship_package(spark)
+    return spark
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -58,3 +60,28 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
         spark.sparkContext.setCheckpointDir(fallback)
         root = spark.sparkContext.getCheckpointDir()
     return root
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers on every executor.
+
+    Grouped pandas steps (slug counters, the draft workflow, file copies)
+    run library functions on executors; the package is zipped once per
+    session and distributed with ``addPyFile``.
+    """
+    import os
+    import tempfile
+    import zipfile
+
+    if spark.conf.get("stockyard.shipped", "false") == "true":
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="stockyard-"), "stockyard.zip")
+    with zipfile.ZipFile(archive, "w") as zf:
+        for base, _, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(base, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    spark.sparkContext.addPyFile(archive)
+    spark.conf.set("stockyard.shipped", "true")

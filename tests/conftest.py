@@ -4,7 +4,7 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
-from stockyard.session import DEFAULT_CONF
+from stockyard.session import DEFAULT_CONF, ship_package
 
 
 def data_dir(sf: str = "sf0.01") -> str:
@@ -25,6 +25,7 @@ def spark():
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     session.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
+    ship_package(session)
     yield session
 
 
