@@ -211,7 +211,7 @@ def product_detail_with_rejects(products: DataFrame, variants: DataFrame, links:
             x["name"].alias("name"), x["sku"].alias("sku"), x["stock_count"].alias("stock_count"),
             x["image_url"].alias("image_url"), x["price"].alias("price"),
             x["uuid"].alias("uuid"))).alias("variants"))
-    base = sellable.join(specs, "id")
+    base = sellable.drop("specs").join(specs, "id")
     rejects = base.filter(~F.col("valid")).select(
         "id", "uuid", "sku", F.lit("invalid_specs").alias("reason"))
     docs = (base.filter(F.col("valid"))

@@ -7,6 +7,7 @@ from stockyard.sources.tables import Shop
 from tests.compare import assert_same, duck
 
 AS_OF = "2026-07-01 00:00:00"
+AS_OF_SQL = f"TIMESTAMPTZ '{AS_OF}+00'"
 
 
 @pytest.fixture(scope="module")
@@ -46,14 +47,14 @@ def test_variants_with_image(shop, con):
 
 def test_units_sold(shop, con):
     df = catalog.units_sold(shop.order_items, shop.shop_orders, AS_OF, 30)
-    assert_same(df, con, load("units_sold", as_of=AS_OF, days=30))
+    assert_same(df, con, load("units_sold", as_of=AS_OF_SQL, days=30))
     assert df.count() > 0
 
 
 def test_hot_selling(shop, con):
     sales = catalog.units_sold(shop.order_items, shop.shop_orders, AS_OF, 30)
     df = catalog.hot_selling(cards(shop), sales, 6)
-    assert_same(df, con, load("hot_selling", as_of=AS_OF, days=30, k=6))
+    assert_same(df, con, load("hot_selling", as_of=AS_OF_SQL, days=30, k=6))
     assert [r.position for r in df.orderBy("position").collect()] == [1, 2, 3, 4, 5, 6]
 
 
