@@ -19,8 +19,13 @@ def _literal(value, dtype: T.DataType) -> Column:
     return F.lit(value).cast(dtype)
 
 
+# Groups up to this many rows are numbered by a plain window in one task.
+MAX_GROUP_ROWS = 2_000_000
+
+
 def rank_within(df: DataFrame, keys: list[str], order: list[Column], out: str,
-                slices: int | None = None, sample_per_slice: int = 20) -> DataFrame:
+                slices: int | None = None, sample_per_slice: int = 20,
+                max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:
     """Add ``out`` = 1-based row number within each ``keys`` group.
 
     ``order`` lists ascending sort values (encode null placement with an
@@ -32,15 +37,23 @@ def rank_within(df: DataFrame, keys: list[str], order: list[Column], out: str,
     parallel, and a small table of per-slice counts turns local numbers into
     group-wide ones.  The slice of a row depends only on its values, so a
     recomputed partition lands in the same slice.
+
+    One partial aggregation first measures the largest group; when no group
+    exceeds ``max_group_rows`` the plain window is used, since then no task
+    can be overloaded.
     """
     spark = df.sparkSession
+    sizes0 = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    largest, total = sizes0.agg(F.max("_n"), F.sum("_n")).first()
+    if not largest or largest <= max_group_rows:
+        w = Window.partitionBy(*keys).orderBy(*order)
+        return df.withColumn(out, F.row_number().over(w).cast("int"))
     n = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort_cols = [F.col(k) for k in keys] + list(order)
     base = df.withColumn("_sk", F.struct(*[c.alias(f"k{i}") for i, c in enumerate(sort_cols)]))
     sk_type = base.schema["_sk"].dataType
     slice_col = F.lit(0)
     if n > 1:
-        total = base.count()
         if total > 0:
             fraction = min(1.0, sample_per_slice * n / total)
             sample = [r[0] for r in base.select("_sk").sample(fraction=fraction, seed=17)

@@ -147,18 +147,29 @@ def step(draft: dict, event: str, raw_input, received_at) -> dict | None:
     return new
 
 
-def fold(draft: dict | None, events: pd.DataFrame) -> tuple[dict | None, bool]:
+def fold(draft: dict | None, events: list, inputs: list, times: list) -> tuple[dict | None, bool]:
     """Apply events (already in arrival order) to a draft; returns (draft, changed)."""
     cur = draft or fresh()
     changed = False
-    for ev, inp, ts in zip(events["event"], events["input"], events["received_at"]):
-        nxt = step(cur, ev, None if inp is None or (isinstance(inp, float) and pd.isna(inp)) else inp,
-                   pd.Timestamp(ts).to_pydatetime())
+    for ev, inp, ts in zip(events, inputs, times):
+        nxt = step(cur, ev, inp, ts)
         if nxt is not None:
             cur, changed = nxt, True
     return cur, changed
 
 
+def ordered_columns(pdf: pd.DataFrame) -> tuple[list, list, list, list]:
+    """(event ids, events, inputs, times) of a group in (received_at, event_id) order."""
+    import numpy as np
+    ts = pdf["received_at"].to_numpy(dtype="datetime64[us]")
+    eid = pdf["event_id"].to_numpy()
+    order = np.lexsort((eid, ts))
+    inputs = [None if v is None or (isinstance(v, float) and v != v) else v
+              for v in pdf["input"].to_numpy(dtype=object)[order]]
+    return (eid[order].tolist(), pdf["event"].to_numpy(dtype=object)[order].tolist(), inputs,
+            ts[order].astype(object).tolist())
+
+
 def draft_row(user_id: int, d: dict) -> dict:
     return {"user_id": user_id, "session_type": SESSION_TYPE, "fsm_state": d["fsm_state"],
             "sku": d["sku"], "name": d["name"], "category": d["category"], "price": d["price"],
@@ -173,12 +184,16 @@ def first_arrivals(events: DataFrame) -> DataFrame:
     return first_by(events, ["event_id"], [F.col("received_at")], cols)
 
 
+OUTPUT_COLUMNS = [c.split(" ")[0] for c in OUTPUT_SCHEMA.split(", ")]
+
+
 def _fold_user(pdf: pd.DataFrame) -> pd.DataFrame:
-    pdf = pdf.sort_values(["received_at", "event_id"], kind="stable")
-    d, changed = fold(None, pdf)
+    _, events, inputs, times = ordered_columns(pdf)
+    d, changed = fold(None, events, inputs, times)
     if not changed:
-        return pd.DataFrame(columns=[c.split(" ")[0] for c in OUTPUT_SCHEMA.split(", ")])
-    return pd.DataFrame([draft_row(int(pdf["user_id"].iloc[0]), d)])
+        return pd.DataFrame(columns=OUTPUT_COLUMNS)
+    row = draft_row(int(pdf["user_id"].iloc[0]), d)
+    return pd.DataFrame({c: [row[c]] for c in OUTPUT_COLUMNS})
 
 
 def draft_states(events: DataFrame) -> DataFrame:

@@ -51,14 +51,17 @@ def _step_user(key, pdfs, state):
         return
     draft, seen, version = _load(state)
     pdf = pd.concat(list(pdfs), ignore_index=True)
-    pdf = pdf.sort_values(["received_at", "event_id"], kind="stable")
-    pdf = pdf.drop_duplicates("event_id", keep="first")
     last_seen = int(pd.Timestamp(pdf["received_at"].max()).value // 1_000_000)
-    pdf = pdf[~pdf["event_id"].isin(seen)]
-    if pdf.empty:
+    ids, events, inputs, times = drafts.ordered_columns(pdf)
+    keep = []
+    for i, eid in enumerate(ids):
+        if eid not in seen:
+            seen.add(eid)
+            keep.append(i)
+    if not keep:
         return
-    new, changed = drafts.fold(draft, pdf)
-    seen.update(int(x) for x in pdf["event_id"])
+    new, changed = drafts.fold(draft, [events[i] for i in keep], [inputs[i] for i in keep],
+                               [times[i] for i in keep])
     if changed:
         version += 1
     base = new if (changed or draft is not None) else None
