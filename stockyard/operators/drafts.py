@@ -1,8 +1,8 @@
 """The add-product draft workflow: a per-user fold of chat events into a draft.
 
-The transition rules are one small pure-Python class shared by the batch job
-(``groupBy(user_id).applyInPandas``) and the stream
-(``applyInPandasWithState``).  Spark does the grouping, ordering and state
+The transition rules are small pure-Python functions shared by the batch job
+(a sorted per-user fold, see ``functions.ordered``) and the stream
+(``applyInPandasWithState``).  Spark does the partitioning, ordering and state
 handling; Python only steps through one user's events.
 """
 
@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockyard.functions.ordered import fold_batches, sorted_by_key
 from stockyard.functions.ranking import first_by
 
 SESSION_TYPE = "add_product"
@@ -187,13 +188,20 @@ def first_arrivals(events: DataFrame) -> DataFrame:
 OUTPUT_COLUMNS = [c.split(" ")[0] for c in OUTPUT_SCHEMA.split(", ")]
 
 
-def _fold_user(pdf: pd.DataFrame) -> pd.DataFrame:
-    _, events, inputs, times = ordered_columns(pdf)
-    d, changed = fold(None, events, inputs, times)
-    if not changed:
-        return pd.DataFrame(columns=OUTPUT_COLUMNS)
-    row = draft_row(int(pdf["user_id"].iloc[0]), d)
-    return pd.DataFrame({c: [row[c]] for c in OUTPUT_COLUMNS})
+def _fold_sorted(batches):
+    """Fold key-sorted (user_id, received_at, event_id) batches into one row per changed user."""
+    def fold_rows(user, state, pdf, a, b):
+        draft, changed = state if state is not None else (fresh(), False)
+        part = pdf.iloc[a:b]
+        _, events, inputs, times = ordered_columns(part)
+        draft, now_changed = fold(draft, events, inputs, times)
+        return (draft, changed or now_changed), []
+
+    def finish(user, state):
+        draft, changed = state
+        return [draft_row(int(user), draft)] if changed else []
+
+    yield from fold_batches(batches, "user_id", fold_rows, finish, OUTPUT_COLUMNS)
 
 
 def draft_states(events: DataFrame) -> DataFrame:
@@ -204,4 +212,5 @@ def draft_states(events: DataFrame) -> DataFrame:
     """
     rows = first_arrivals(events.filter(F.col("session_type") == SESSION_TYPE)).select(
         "event_id", "user_id", "event", "input", "received_at")
-    return rows.groupBy("user_id").applyInPandas(_fold_user, OUTPUT_SCHEMA)
+    ordered = sorted_by_key(rows, ["user_id"], ["received_at", "event_id"])
+    return ordered.mapInPandas(_fold_sorted, OUTPUT_SCHEMA)

@@ -7,11 +7,11 @@ follow it), and Spark has no row order, so every feed row carries its sheet
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockyard.functions import ids
+from stockyard.functions.ordered import fold_batches, sorted_by_key
 from stockyard.functions.ranking import first_by, rank_within
 from stockyard.functions.text import lenient_int, lenient_money, slug_family, slugify, slugify_ascii, trim_ws
 
@@ -140,24 +140,28 @@ def _suffix(base, n):
     return F.when(n == 0, base).otherwise(F.concat(base, F.lit("-"), n.cast("string")))
 
 
-def _sequential_slugs(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Ordered pass over one slug family: each row takes the first free candidate."""
-    pdf = pdf.sort_values("first_row_no", kind="stable")
-    taken: set[str] = set()
-    next_try: dict[str, int] = {}
-    out = []
-    for base in pdf["base_slug"]:
-        j = next_try.get(base, 0)
-        while True:
-            cand = base if j == 0 else f"{base}-{j}"
-            if cand not in taken:
-                break
-            j += 1
-        taken.add(cand)
-        next_try[base] = j + 1
-        out.append(cand)
-    return pd.DataFrame({"sku": pdf["sku"].values, "first_row_no": pdf["first_row_no"].values,
-                         "base_slug": pdf["base_slug"].values, "slug": out})
+SLUG_COLUMNS = ["sku", "first_row_no", "base_slug", "slug"]
+
+
+def _sequential_slugs(batches):
+    """Ordered pass over family-sorted rows: each row takes the first free candidate."""
+    def fold_rows(family, state, pdf, a, b):
+        taken, next_try = state if state is not None else (set(), {})
+        out = []
+        part = pdf.iloc[a:b]
+        for sku, first, base in zip(part["sku"], part["first_row_no"], part["base_slug"]):
+            j = next_try.get(base, 0)
+            while True:
+                cand = base if j == 0 else f"{base}-{j}"
+                if cand not in taken:
+                    break
+                j += 1
+            taken.add(cand)
+            next_try[base] = j + 1
+            out.append({"sku": sku, "first_row_no": int(first), "base_slug": base, "slug": cand})
+        return (taken, next_try), out
+
+    yield from fold_batches(batches, "_family", fold_rows, lambda family, state: [], SLUG_COLUMNS)
 
 
 def assign_unique_slugs(winners: DataFrame) -> DataFrame:
@@ -166,8 +170,8 @@ def assign_unique_slugs(winners: DataFrame) -> DataFrame:
     Candidates of two bases can only meet inside one *family* (the base with
     trailing ``-<digits>`` groups removed).  Families with a single distinct
     base need no ordered pass: the n-th row takes ``base-n``, computed with a
-    skew-safe rank.  Only families mixing several bases take a grouped pass in
-    pandas, one family per group.
+    skew-safe rank.  Only families mixing several bases take an ordered pass
+    (family-partitioned, sorted by feed position, memory-bounded).
     """
     rows = winners.select("sku", "first_row_no", slugify("name").alias("base_slug")).withColumn(
         "_family", slug_family(F.col("base_slug")))
@@ -177,10 +181,9 @@ def assign_unique_slugs(winners: DataFrame) -> DataFrame:
                          [F.col("first_row_no"), F.col("sku")], "_n")
     simple = simple.select("sku", "first_row_no", "base_slug",
                            _suffix(F.col("base_slug"), F.col("_n") - 1).alias("slug"))
-    mixed = (rows.filter(F.col("_bases") > 1).select("_family", "sku", "first_row_no", "base_slug")
-             .groupBy("_family").applyInPandas(
-                 lambda pdf: _sequential_slugs(pdf.drop(columns=["_family"])),
-                 "sku string, first_row_no long, base_slug string, slug string"))
+    mixed_rows = rows.filter(F.col("_bases") > 1).select("_family", "sku", "first_row_no", "base_slug")
+    mixed = sorted_by_key(mixed_rows, ["_family"], ["first_row_no", "sku"]).mapInPandas(
+        _sequential_slugs, "sku string, first_row_no long, base_slug string, slug string")
     return simple.unionByName(mixed)
 
 
