@@ -42,7 +42,7 @@ def specs_struct(col: str, parsed: str) -> Column:
                 f"{vals_ok('spec_name')} AND {vals_ok('spec_value')}))")
 
     def value(e: str, name: str) -> str:
-        return (f"coalesce(element_at(filter(transform({field(e, name)}, "
+        return (f"coalesce(try_element_at(filter(transform({field(e, name)}, "
                 f"x -> try_variant_get(x, '$', 'string')), s -> s IS NOT NULL), -1), '')")
 
     valid = (f"CASE WHEN {col} IS NULL THEN true "
