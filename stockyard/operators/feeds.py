@@ -197,7 +197,7 @@ def assign_public_ids(products: DataFrame, variants: DataFrame, product_feed: Da
     new_products = (product_feed_winners(product_feed, variant_feed).select("sku")
                     .join(products.select("sku"), "sku", "left_anti")
                     .select(F.lit("product").alias("entity"), "sku"))
-    parents = products.select(F.col("sku").alias("parent_sku")).distinct()
+    parents = products.select(F.col("sku").alias("parent_sku")).filter(F.col("parent_sku") != "").distinct()
     new_variants = (variant_feed_winners(variant_feed).join(parents, "parent_sku", "left_semi")
                     .select("sku").join(variants.select("sku"), "sku", "left_anti")
                     .select(F.lit("product_variant").alias("entity"), "sku"))

@@ -21,10 +21,11 @@ from stockyard.operators import approx, catalog, drafts, feeds, integrity, inven
 from stockyard.operators import sessions as sess
 from stockyard.operators import users as users_ops
 from stockyard.plans import media_ingest, onboarding, sync
-from stockyard.session import new_work_dir
+from stockyard.session import new_work_dir, ship_package
 from stockyard.sources.media import scan_media as scan_media_files
 from stockyard.sources.sinks import write_json_lines, write_table
-from stockyard.sources.tables import Shop, stream_table
+from stockyard.sources.tables import Shop as ShopTables
+from stockyard.sources.tables import stream_table
 from stockyard.streaming import drafts as drafts_stream
 from stockyard.streaming import onboarding as onboarding_stream
 from stockyard.streaming import sessions as sessions_stream
@@ -35,6 +36,13 @@ SHOP_TABLES = ["products", "product_variants", "images", "image_entities", "shop
                "order_items", "users"]
 
 
+def Shop(spark: SparkSession, root: str) -> ShopTables:
+    """The folder's tables; also makes the package importable on executors,
+    since several jobs run library code inside tasks."""
+    ship_package(spark)
+    return ShopTables(spark, root)
+
+
 def _latest(df: DataFrame, col: str) -> str:
     # Formatted by Spark in the session time zone, so no client-side conversion applies.
     return df.agg(F.date_format(F.max(col), "yyyy-MM-dd HH:mm:ss.SSSSSS")).first()[0]
