@@ -52,33 +52,55 @@ def assign_unique(rows: DataFrame, key_cols: list[str], out_col: str,
                   max_rounds: int = 16) -> DataFrame:
     """Add ``out_col`` = ``make(keys, attempt)``, unique within ``scope_cols``.
 
-    ``rows`` must hold each key once.  ``taken`` is a one-column DataFrame (plus
-    the scope columns) of values already in use.  A collision is resolved by
-    keeping the value for the smallest key and moving the others to the next
-    attempt, so the outcome depends only on the inputs.  Each round costs one
-    small check; on real data the first round almost always finds none.
+    ``rows`` must hold each key once.  ``taken`` is a DataFrame of values
+    already in use (the scope columns, then the value column last).  A
+    collision is resolved by keeping the value for the smallest key and moving
+    the others to the next attempt, so the outcome depends only on the inputs.
+    """
+    return assign_unique_many(rows, key_cols, [(out_col, make, taken)], scope_cols, max_rounds)
+
+
+def assign_unique_many(rows: DataFrame, key_cols: list[str],
+                       outputs: list[tuple[str, Callable[[list[Column], Column], Column],
+                                           DataFrame | None]],
+                       scope_cols: list[str] | None = None, max_rounds: int = 16) -> DataFrame:
+    """Like :func:`assign_unique` for several id columns sharing one attempt counter.
+
+    Each round is one small job: duplicates among the new values (a window per
+    value, which no real key can skew) and clashes with stored values (an
+    inner join whose small side, the new rows, Spark may broadcast, so the
+    stored table is scanned but not shuffled).
     """
     scope = scope_cols or []
     keys = [F.col(k) for k in key_cols]
-    cur = rows.withColumn("_attempt", F.lit(0)).withColumn(out_col, make(keys, F.lit(0)))
+
+    def with_values(df: DataFrame) -> DataFrame:
+        for out_col, make, _ in outputs:
+            df = df.withColumn(out_col, make(keys, F.col("_attempt")))
+        return df
+
+    cur = with_values(rows.withColumn("_attempt", F.lit(0)))
+    order = [F.col(k).asc() for k in key_cols]
     for _ in range(max_rounds):
-        order = [F.col(k).asc() for k in key_cols]
-        ranked = cur.withColumn(
-            "_dup_rank", F.row_number().over(Window.partitionBy(*scope, out_col).orderBy(*order)))
-        bad = ranked.filter(F.col("_dup_rank") > 1).select(*key_cols)
-        if taken is not None:
-            taken_vals = taken.select(*scope, F.col(taken.columns[-1]).alias(out_col)).distinct()
-            clash = cur.join(taken_vals, [*scope, out_col], "left_semi").select(*key_cols)
-            bad = bad.unionByName(clash).distinct()
-        bad = bad.cache()
+        bad_parts = []
+        for out_col, _, taken in outputs:
+            ranked = cur.select(*key_cols, *scope, out_col).withColumn(
+                "_dup_rank", F.row_number().over(Window.partitionBy(*scope, out_col).orderBy(*order)))
+            bad_parts.append(ranked.filter(F.col("_dup_rank") > 1).select(*key_cols))
+            if taken is not None:
+                stored = taken.select(*scope, F.col(taken.columns[-1]).alias(out_col))
+                bad_parts.append(stored.join(cur.select(*key_cols, *scope, out_col),
+                                             [*scope, out_col], "inner").select(*key_cols))
+        bad = bad_parts[0]
+        for part in bad_parts[1:]:
+            bad = bad.unionByName(part)
+        bad = bad.distinct().cache()
         if bad.isEmpty():
             bad.unpersist()
             return cur.drop("_attempt")
         flagged = cur.join(bad.withColumn("_bump", F.lit(True)), key_cols, "left")
-        nxt = F.when(F.col("_bump"), F.col("_attempt") + 1).otherwise(F.col("_attempt"))
-        cur = (flagged.withColumn("_attempt", nxt)
-               .withColumn(out_col, make(keys, F.col("_attempt")))
-               .drop("_bump"))
-        cur = cur.checkpoint(eager=True)
+        bumped = flagged.withColumn(
+            "_attempt", F.when(F.col("_bump"), F.col("_attempt") + 1).otherwise(F.col("_attempt")))
+        cur = with_values(bumped.drop("_bump", *[o for o, _, _ in outputs])).checkpoint(eager=True)
         bad.unpersist()
-    raise RuntimeError(f"could not make {out_col} unique in {max_rounds} rounds")
+    raise RuntimeError(f"could not make {[o for o, _, _ in outputs]} unique in {max_rounds} rounds")

@@ -124,3 +124,16 @@ def test_parent_stock_drift(spark):
     variants = variants_df(spark, [(20, 10, "a", "0", 1), (21, 10, "b", "0", -1), (22, 11, "c", "0", 4)])
     rows = inventory.parent_stock_drift(products, variants).collect()
     assert [(r.product_id, r.stock_count, r.variant_stock, r.drift) for r in rows] == [(10, 3, 0, 3)]
+
+
+def test_collisions_are_resolved_exactly(spark):
+    from stockyard.functions import ids
+    rows = spark.createDataFrame([(f"k{i}",) for i in range(50)], "k string")
+    taken = spark.createDataFrame([(0,), (1,)], "v int")
+    # A deliberately tiny id space (attempt-dependent mod 64) forces collisions.
+    make = lambda keys, attempt: (F.abs(F.hash(keys[0], attempt)) % 64).cast("int")
+    out = ids.assign_unique(rows, ["k"], "v", make, taken=taken).collect()
+    vals = [r.v for r in out]
+    assert len(vals) == 50 and len(set(vals)) == 50 and not {0, 1} & set(vals)
+    again = {r.k: r.v for r in ids.assign_unique(rows, ["k"], "v", make, taken=taken).collect()}
+    assert again == {r.k: r.v for r in out}
