@@ -18,3 +18,10 @@ NAMES = ["normalize_product_feed", "normalize_variant_feed", "negative_adjustmen
 def test_matches_sql(spark, folder, name):
     root = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     assert_same(getattr(jobs, name)(spark, root), duck(root), load(name))
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_public_ids_match_sql(spark, folder):
+    from stockyard.functions.ids import DEFAULT_SALT
+    root = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    assert_same(jobs.assign_public_ids(spark, root), duck(root), load("assign_public_ids", salt=DEFAULT_SALT))

@@ -66,3 +66,8 @@ def test_defaults_fill_only_omitted(spark):
     assert row.stock_count == 0 and row.specs == "[]" and row.ready_for_sale is False
     assert row.short_desc is None and row.uuid is None
     assert str(row.created_at) == "2026-07-01 00:00:00"
+
+
+def test_audit_matches_sql(spark, folder):
+    from stockyard.plans import jobs
+    assert_same(jobs.integrity_audit(spark, folder), duck(folder), load("integrity_audit", provider="idp"))
