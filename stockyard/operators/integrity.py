@@ -159,11 +159,13 @@ def cascade_delete_products(products: DataFrame, variants: DataFrame, items: Dat
     """
     req = requested.select(F.col(requested.columns[0]).alias("id")).distinct()
     req = req.join(products.select("id"), "id", "left_semi")
-    by_product = items.select(F.col("product_id").alias("id"))
-    by_variant = (items.select(F.col("variant_id").alias("vid")).filter(F.col("vid").isNotNull())
+    # Order lines are the largest table: reduce them to distinct referenced
+    # keys first (a map-side partial aggregation), then join small key sets.
+    by_product = items.select(F.col("product_id").alias("id")).distinct()
+    by_variant = (items.select(F.col("variant_id").alias("vid")).filter(F.col("vid").isNotNull()).distinct()
                   .join(variants.select(F.col("id").alias("vid"), F.col("product_id").alias("id")), "vid")
                   .select("id"))
-    blockers = by_product.unionByName(by_variant)
+    blockers = by_product.unionByName(by_variant).distinct()
     blocked = req.join(blockers, "id", "left_semi")
     deleted = req.join(blockers, "id", "left_anti")
     variant_rows = variants.select("id", F.col("product_id").alias("pid")).join(
