@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what several queries return.
+"""DuckDB statements of what several queries return, used to test them.
 
 Each file computes one query over views named like the tables.  ``${as_of}``
 and other ``${name}`` placeholders are filled by :func:`load`.  Tests run the
