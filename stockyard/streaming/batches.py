@@ -50,18 +50,22 @@ def write_batch(df: DataFrame, table_dir: str, batch_id: int) -> None:
 
 def read_all(spark: SparkSession, table_dir: str, schema: T.StructType,
              before: int | None = None) -> DataFrame:
-    """Union of every committed batch (one attempt each), with its ``batch_id``."""
+    """Every committed batch (one attempt each) in one scan, with its ``batch_id``.
+
+    The attempt folders are read as one partitioned table and filtered to the
+    committed attempts, so the plan stays one scan however many batches ran.
+    """
     from pyspark.sql import functions as F
     parts = committed(spark, table_dir, before)
+    out_schema = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
     if not parts:
-        return spark.createDataFrame([], T.StructType(list(schema.fields) + [
-            T.StructField("batch_id", T.LongType())]))
-    frames = [spark.read.schema(schema).parquet(path).withColumn("batch_id", F.lit(b).cast("long"))
-              for b, path in sorted(parts.items())]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+        return spark.createDataFrame([], out_schema)
+    attempts = [path.rstrip("/").rsplit("/", 1)[1][len("batch="):] for path in parts.values()]
+    full = T.StructType(list(schema.fields) + [T.StructField("batch", T.StringType())])
+    rows = (spark.read.schema(full).option("basePath", table_dir)
+            .parquet(*parts.values())
+            .filter(F.col("batch").isin(attempts)))
+    return rows.withColumn("batch_id", F.split("batch", "-")[0].cast("long")).drop("batch")
 
 
 def read_latest(spark: SparkSession, table_dir: str, schema: T.StructType,
