@@ -25,3 +25,9 @@ def test_public_ids_match_sql(spark, folder):
     from stockyard.functions.ids import DEFAULT_SALT
     root = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     assert_same(jobs.assign_public_ids(spark, root), duck(root), load("assign_public_ids", salt=DEFAULT_SALT))
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_unique_slugs_match_sql(spark, folder):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    assert_same(jobs.assign_unique_slugs(spark, root), duck(root), load("assign_unique_slugs"))
