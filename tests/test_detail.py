@@ -1,4 +1,6 @@
 import datetime as dt
+
+import pytest
 import json
 from decimal import Decimal
 
@@ -70,3 +72,21 @@ def test_detail_and_export(spark, sf_dir, scratch_dir):
         assert [v["sku"] for v in doc["variants"]] == [v.sku for v in src.variants]
         for v in doc["variants"]:
             assert set(v) == {"name", "sku", "stock_count", "image_url", "price", "uuid"}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_specs_match_sql(spark, folder):
+    import os
+    from stockyard.operators.sql import load
+    from tests.compare import assert_same, duck
+    root = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    assert_same(jobs.parse_product_specs(spark, root), duck(root), load("parse_product_specs"))
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_detail_matches_sql(spark, folder, scratch_dir):
+    import os
+    from stockyard.operators.sql import load
+    from tests.compare import assert_same, duck
+    root = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    assert_same(jobs.product_detail(spark, root, out_dir=f"{scratch_dir}/d"), duck(root), load("product_detail"))
