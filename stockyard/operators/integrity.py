@@ -28,7 +28,7 @@ LENGTHS = {
 }
 
 # Named CHECK constraints: table -> [(rule, passing condition)].
-def _checks(provider: str) -> dict[str, list[tuple[str, Column]]]:
+def _named_checks(provider: str) -> dict[str, list[tuple[str, Column]]]:
     c = F.col
     return {
         "products": [("products_price_check", c("price") >= 0),
@@ -49,7 +49,7 @@ def _checks(provider: str) -> dict[str, list[tuple[str, Column]]]:
 def constraint_violations(df: DataFrame, table: str, provider: str = "idp") -> DataFrame:
     """(table_name, id, rule) for every rule a row of ``table`` breaks; a null passes a check."""
     rules: list[Column] = []
-    for name, ok in _checks(provider).get(table, []):
+    for name, ok in _named_checks(provider).get(table, []):
         rules.append(F.when(~ok, F.lit(name)))
     for col, limit in LENGTHS.get(table, {}).items():
         rules.append(F.when(F.length(col) > limit, F.lit(f"length:{col}")))
