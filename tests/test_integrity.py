@@ -71,3 +71,18 @@ def test_defaults_fill_only_omitted(spark):
 def test_audit_matches_sql(spark, folder):
     from stockyard.plans import jobs
     assert_same(jobs.integrity_audit(spark, folder), duck(folder), load("integrity_audit", provider="idp"))
+
+
+def test_defaults_other_tables(spark):
+    from decimal import Decimal
+    orders = spark.createDataFrame([(1, 10, Decimal("5.00"), "a@b.co")],
+                                   "id long, order_number long, subtotal decimal(12,2), email string")
+    o = integrity.apply_defaults(orders, "shop_orders", "2026-07-01 00:00:00").first()
+    assert (o.status, o.currency, o.discount_total, o.shipping_total, o.tax_total) == (
+        "pending_payment", "TWD", Decimal("0.00"), Decimal("0.00"), Decimal("0.00"))
+    links = spark.createDataFrame([(1, 5, 9)], "id long, entity_id long, image_id long")
+    link = integrity.apply_defaults(links, "image_entities", "2026-07-01 00:00:00").first()
+    assert (link.is_primary, link.sort_order, link.entity_type, link.alt_text) == (False, 0, "product", None)
+    variants = spark.createDataFrame([(1, 2, "v", "S-1")], "id long, product_id long, name string, sku string")
+    v = integrity.apply_defaults(variants, "product_variants", "2026-07-01 00:00:00").first()
+    assert (v.stock_count, v.reserved_count, v.price, v.uuid) == (0, 0, Decimal("0.00"), None)
