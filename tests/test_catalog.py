@@ -84,3 +84,17 @@ def test_list_variants_unknown_uuid_is_empty(spark, shop):
     vi = catalog.variants_with_image(shop.product_variants, shop.image_entities, shop.images)
     ids = spark.createDataFrame([("no-such-id",)], "uuid string")
     assert catalog.list_variants(shop.products, vi, ids).count() == 0
+
+
+def test_hot_selling_ties_and_fill(spark):
+    import datetime as dt
+    base = dt.datetime(2025, 1, 1)
+    cards = spark.createDataFrame(
+        [(i, f"u{i}", f"s{i}", "n", None, base + dt.timedelta(days=d), 0, False, None)
+         for i, d in [(1, 1), (2, 5), (3, 5), (4, 9), (5, 2), (6, 0), (7, 3)]],
+        "id long, uuid string, sku string, name string, price decimal(10,2), created_at timestamp, "
+        "variant_count long, has_variant boolean, primary_image_url string")
+    sales = spark.createDataFrame([(1, 10), (2, 10), (3, 10), (5, -2), (99, 50)], "product_id long, units long")
+    got = [(r.position, r.id, r.units) for r in catalog.hot_selling(cards, sales, 6).orderBy("position").collect()]
+    assert got == [(1, 2, 10), (2, 3, 10), (3, 1, 10), (4, 4, 0), (5, 7, 0), (6, 6, 0)]
+    assert catalog.hot_selling(cards, sales, 20).count() == 7
