@@ -86,3 +86,28 @@ def test_defaults_other_tables(spark):
     variants = spark.createDataFrame([(1, 2, "v", "S-1")], "id long, product_id long, name string, sku string")
     v = integrity.apply_defaults(variants, "product_variants", "2026-07-01 00:00:00").first()
     assert (v.stock_count, v.reserved_count, v.price, v.uuid) == (0, 0, Decimal("0.00"), None)
+
+
+def test_constraint_edge_cases(spark):
+    import datetime as dt
+    from decimal import Decimal
+    from stockyard import schemas
+    t0 = dt.datetime(2025, 1, 1)
+    z = Decimal("0.00")
+    # Made-up order rows with malformed emails and legacy status spellings.
+    orders = spark.createDataFrame(
+        [(1, 1, "paid", "TWD", z, z, z, z, "a@b.co", t0, t0),
+         (2, 2, "Paid", "TWD", z, z, z, z, "a@b.co\n", t0, t0),
+         (3, 3, " shipped", "TWD", z, z, z, z, "a@@b.co", t0, t0),
+         (4, 4, "cancelled", "TWD", z, z, z, z, "ab.co", t0, t0),
+         (5, 5, "delivered", "TWD", z, z, z, z, "a@b.", t0, t0)], schemas.SHOP_ORDERS)
+    got = {(r.id, r.rule) for r in integrity.constraint_violations(orders, "shop_orders").collect()}
+    assert got == {(2, "enum:status"), (3, "enum:status"), (3, "orders_email_check"),
+                   (4, "enum:status"), (4, "orders_email_check"), (5, "orders_email_check")}
+    products = spark.createDataFrame(
+        [(1, "u", "S", "🍵" * 255, Decimal("-1.00"), None, None, 0, None, True, None, 0, None, None, t0, t0),
+         (2, "u2", "S2", "🍵" * 256, z, Decimal("-2.00"), "c" * 101, -1, None, True, None, -3, None, None, t0, t0)],
+        schemas.PRODUCTS)
+    got = {(r.id, r.rule) for r in integrity.constraint_violations(products, "products").collect()}
+    assert got == {(1, "products_price_check"), (2, "length:name"), (2, "products_original_price_check"),
+                   (2, "length:category"), (2, "products_stock_count_check"), (2, "products_reserved_count_check")}
