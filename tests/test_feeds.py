@@ -141,3 +141,11 @@ def test_public_ids(spark, sf_dir):
     assert again == {(r.entity, r.sku): r.public_id for r in rows}
     existing = {r.uuid for r in shop.products.select("uuid").collect()}
     assert not existing & {r.public_id for r in rows if r.entity == "product"}
+
+
+@pytest.mark.parametrize("value,text", [("980.00", "980"), ("19.90", "19.9"), ("19.99", "19.99"), ("0.00", "0"),
+                                        ("-5.50", "-5.5"), ("100.10", "100.1"), ("10.00", "10"), ("0.05", "0.05")])
+def test_plain_decimal_text(spark, value, text):
+    from stockyard.functions.text import plain_decimal_text
+    df = spark.createDataFrame([(Decimal(value),)], "p decimal(10,2)")
+    assert df.select(plain_decimal_text("p").alias("t")).first().t == text
