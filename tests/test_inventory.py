@@ -137,3 +137,20 @@ def test_collisions_are_resolved_exactly(spark):
     assert len(vals) == 50 and len(set(vals)) == 50 and not {0, 1} & set(vals)
     again = {r.k: r.v for r in ids.assign_unique(rows, ["k"], "v", make, taken=taken).collect()}
     assert again == {r.k: r.v for r in out}
+
+
+def test_resync_of_written_back_sheet_changes_no_stock(spark, sf_dir, scratch_dir):
+    import pandas as pd
+    shop = Shop(spark, sf_dir)
+    first = sync.sync_products(spark, shop.products, shop.product_feed, shop.variant_feed, AS_OF,
+                               f"{scratch_dir}/first")
+    sheet = pd.read_parquet(f"{sf_dir}/product_feed.parquet").set_index("row_no")
+    for p in first["patches"].collect():
+        sheet.loc[p.row_no, p.col.lower()] = p.value
+    patched = spark.createDataFrame(sheet.reset_index()[["row_no", *"abcdefghijkl"]], schemas.PRODUCT_FEED)
+    snapshot = spark.read.schema(schemas.PRODUCTS).parquet(f"{scratch_dir}/first/products.parquet")
+    second = sync.sync_products(spark, snapshot, patched, shop.variant_feed, AS_OF, f"{scratch_dir}/second")
+    before = {r.sku: r.stock_count for r in snapshot.collect()}
+    after = {r.sku: r.stock_count for r in second["products"].collect()}
+    assert after == before
+    assert second["products"].filter(F.col("action") == "inserted").count() == 0
