@@ -154,3 +154,20 @@ def test_resync_of_written_back_sheet_changes_no_stock(spark, sf_dir, scratch_di
     after = {r.sku: r.stock_count for r in second["products"].collect()}
     assert after == before
     assert second["products"].filter(F.col("action") == "inserted").count() == 0
+
+
+def test_every_sheet_row_is_accounted_for(spark, sf_dir, scratch_dir):
+    shop = Shop(spark, sf_dir)
+    out = sync.sync_products(spark, shop.products, shop.product_feed, shop.variant_feed, AS_OF,
+                             f"{scratch_dir}/acct")
+    rows = feeds.normalize_product_feed(shop.product_feed)
+    data_rows = rows.count()
+    cleaning_rejects = rows.filter(F.col("reject_reason").isNotNull()).count()
+    winners = spark.read.parquet(f"{scratch_dir}/acct/feed_rows")
+    superseded = feeds.accepted(rows).count() - winners.count()
+    snap = out["products"]
+    merged = snap.filter(F.col("action").isin("inserted", "updated", "rejected")).count()
+    rejected_new = winners.join(shop.products.select("sku"), "sku", "left_anti").count() - \
+        snap.filter(F.col("action") == "inserted").count()
+    assert data_rows == cleaning_rejects + superseded + merged + rejected_new
+    assert out["rejects"].count() == cleaning_rejects + snap.filter(F.col("action") == "rejected").count() + rejected_new
