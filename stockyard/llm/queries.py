@@ -6,10 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockyard.llm.common import documents
+from stockyard.llm.decontaminate import contaminated
+from stockyard.llm.language import fit_languages, label_languages
+from stockyard.llm.licenses import scan_licenses
 from stockyard.llm.line_dedup import drop_repeated_lines
 from stockyard.llm.quality import quality_rules
 
 
+#: A fixed quarter of the ids is never learned from, so that held-out accuracy can be measured.
+HELD_OUT = "crc32(cast(doc_id as string)) % 4 = 2"
+
+
 def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: lines before, lines dropped, and a digest of what is left."""
     kept = drop_repeated_lines(documents(spark, folder).select("doc_id", "text"))
@@ -19,3 +26,32 @@ def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: word counts, whether the base rules fail, and the cascade's verdict."""
     return quality_rules(documents(spark, folder).select("doc_id", "text"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold a benchmark item, with the share of the item found."""
+    benchmark = spark.read.parquet(f"{folder.rstrip('/')}/benchmark.parquet")
+    return contaminated(documents(spark, folder), benchmark)
+
+
+def license_mentions(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: places of license phrases, and all license labels."""
+    texts, spans = scan_licenses(documents(spark, folder))
+    labels = lambda label: F.array_join(F.sort_array(F.collect_set(label)), ",")
+    per_row = spans.groupBy("row").agg(
+        F.count(F.when(F.col("exact"), 1)).alias("n_base"),
+        F.min(F.when(F.col("exact"), F.col("first_word"))).cast("long").alias("first_word"),
+        F.max(F.when(F.col("exact"), F.col("first_word"))).cast("long").alias("last_word"),
+        labels(F.when(F.col("exact"), F.col("label"))).alias("base_labels"),
+        labels(F.col("label")).alias("labels"), F.max("score").alias("score"))
+    return (texts.join(per_row, "row", "left").drop("row")
+            .fillna({"n_base": 0, "base_labels": "", "labels": "", "score": 0.0}))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: the predicted main language and its share of the letters."""
+    docs = documents(spark, folder)
+    model = fit_languages(docs.where(f"not coalesce({HELD_OUT}, true)"))
+    return (label_languages(docs.select("doc_id", "text"), model)
+            .select("doc_id", F.coalesce(F.expr(HELD_OUT), F.lit(False)).alias("held_out"),
+                    "lang_pred", "score"))

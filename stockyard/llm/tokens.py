@@ -55,6 +55,11 @@ ALPHANUMERIC = np.zeros(256, bool)
 ALPHANUMERIC[48:58] = ALPHANUMERIC[65:91] = ALPHANUMERIC[97:123] = ALPHANUMERIC[128:] = True
 
 
+#: Bytes of ASCII letters and of every non-ASCII character.
+LETTERS = ALPHANUMERIC.copy()
+LETTERS[48:58] = False
+
+
 def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All bytes of a string column and the offsets of its rows; null counts as empty."""
     if texts.null_count:
@@ -111,15 +116,27 @@ class Words:
 
     def _codes(self, inside: np.ndarray) -> np.ndarray:
         if not len(self.start):
+            self._sums = np.zeros(1, np.uint64)
             return np.zeros(0, np.uint64)
         length = self.end - self.start
         value = _BYTE_CODE[self.data]
         value[~inside] = 0
         # position of each byte within its word
-        place = np.arange(len(self.data)) - np.repeat(
-            np.concatenate([[0], self.start]), np.diff(np.concatenate([[0], self.start, [len(self.data)]])))
+        bounds = np.concatenate([[0], self.start, [len(self.data)]])
+        place = np.arange(len(self.data)) - np.repeat(bounds[:-1], np.diff(bounds))
         value *= powers(int(length.max()) + 1)[np.minimum(place, length.max())]
-        return mix(np.add.reduceat(value, self.start) + length.astype(np.uint64))
+        self._sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(value, dtype=np.uint64)])
+        return self._code(self.start, self.end)
+
+    def _code(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        return mix(self._sums[end] - self._sums[start] + (end - start).astype(np.uint64))
+
+    def prefix(self, size: int) -> np.ndarray:
+        """Hash of the first ``size`` bytes of each word, equal to the ``code`` of such a word; 0 if shorter."""
+        out = np.zeros(len(self.start), np.uint64)
+        long = self.end - self.start >= size
+        out[long] = self._code(self.start[long], self.start[long] + size)
+        return out
 
     def grams(self, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Hash of every run of ``k`` words of a row, and the index of its first word."""
