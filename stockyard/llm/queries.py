@@ -11,6 +11,7 @@ from stockyard.llm.language import fit_languages, label_languages
 from stockyard.llm.licenses import scan_licenses
 from stockyard.llm.line_dedup import drop_repeated_lines
 from stockyard.llm.quality import quality_rules
+from stockyard.llm.toxicity import fit_toxicity, score_toxicity
 
 
 #: A fixed quarter of the ids is never learned from, so that held-out accuracy can be measured.
@@ -55,3 +56,14 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return (label_languages(docs.select("doc_id", "text"), model)
             .select("doc_id", F.coalesce(F.expr(HELD_OUT), F.lit(False)).alias("held_out"),
                     "lang_pred", "score"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: the probability that it is toxic, and the decision at 0.3."""
+    docs = documents(spark, folder)
+    labels = spark.read.parquet(f"{folder.rstrip('/')}/labels.parquet").select("doc_id", "toxic")
+    model = fit_toxicity(docs.select("doc_id", "text").where(f"not coalesce({HELD_OUT}, true)")
+                         .join(labels, "doc_id"))
+    return (score_toxicity(docs.select("doc_id", "text"), model)
+            .select("doc_id", F.coalesce(F.expr(HELD_OUT), F.lit(False)).alias("held_out"), "score",
+                    (F.col("score") >= 0.3).cast("int").alias("predicted")))
