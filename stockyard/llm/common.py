@@ -43,3 +43,14 @@ def words_of(text: Column) -> Column:
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once, also where a lambda reads it repeatedly."""
     return F.transform(F.array(value), body)[0]
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: int, seed: int) -> DataFrame:
+    """``doc_id``, ``text`` and ``label`` of about ``max_rows`` labelled documents.
+
+    The labels are sampled before they meet the texts, so that their number,
+    and with it the broadcast, is bounded and no text is shuffled.
+    """
+    known = labels.where(f"doc_id is not null and {label} is not null").select("doc_id", label)
+    part = min(1.0, max_rows / max(known.count(), 1))
+    return docs.select("doc_id", "text").join(F.broadcast(known.sample(part, seed)), "doc_id")

@@ -10,6 +10,7 @@ from stockyard.llm.decontaminate import contaminated
 from stockyard.llm.language import fit_languages, label_languages
 from stockyard.llm.licenses import scan_licenses
 from stockyard.llm.line_dedup import drop_repeated_lines
+from stockyard.llm.mixing import mix_documents
 from stockyard.llm.quality import quality_rules
 from stockyard.llm.toxicity import fit_toxicity, score_toxicity
 
@@ -61,9 +62,26 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: the probability that it is toxic, and the decision at 0.3."""
     docs = documents(spark, folder)
-    labels = spark.read.parquet(f"{folder.rstrip('/')}/labels.parquet").select("doc_id", "toxic")
-    model = fit_toxicity(docs.select("doc_id", "text").where(f"not coalesce({HELD_OUT}, true)")
-                         .join(labels, "doc_id"))
+    labels = spark.read.parquet(f"{folder.rstrip('/')}/labels.parquet")
+    model = fit_toxicity(docs, labels.where(f"not coalesce({HELD_OUT}, true)"))
     return (score_toxicity(docs.select("doc_id", "text"), model)
             .select("doc_id", F.coalesce(F.expr(HELD_OUT), F.lit(False)).alias("held_out"), "score",
                     (F.col("score") >= 0.3).cast("int").alias("predicted")))
+
+
+#: Shares of the training tokens that each language should get.
+LANGUAGE_TARGETS = {"en": 0.5, "de": 0.2, "fr": 0.2, "es": 0.1}
+
+
+def language_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: how often to use it so that the languages reach their target shares."""
+    docs = documents(spark, folder)
+    return (mix_documents(docs.select("doc_id", "text"), reviewed_languages(spark, folder), LANGUAGE_TARGETS)
+            .drop("text"))
+
+
+def reviewed_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each document that the label table lists."""
+    reviewed = spark.read.parquet(f"{folder.rstrip('/')}/labels.parquet").select("doc_id").distinct()
+    return (documents(spark, folder).select("doc_id", F.col("lang").alias("domain"))
+            .join(reviewed, "doc_id"))

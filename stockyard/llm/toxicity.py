@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockyard.llm.common import stored
+from stockyard.llm.common import labelled_sample, stored
 from stockyard.llm.tokens import LETTERS, Words, chunks
 
 OTHER, INSULT, THREAT, TARGET, NEGATION, REPORT = range(6)
@@ -156,19 +156,20 @@ def learn_terms(sample: DataFrame, min_texts: int = 3, precision: float = 0.9, c
     return chosen
 
 
-def fit_toxicity(labelled: DataFrame, max_rows: int = 10_000, seed: int = 5) -> ToxicityModel:
-    """Learn insults and clause weights from about ``max_rows`` rows (``text``, ``toxic`` 0 or 1).
+def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 10_000, seed: int = 5) -> ToxicityModel:
+    """Learn insults and clause weights from about ``max_rows`` labelled documents.
+
+    ``docs`` has ``doc_id`` and ``text``, ``labels`` has ``doc_id`` and ``toxic`` (0 or 1).
 
     Equal and nearly equal texts count once, as far as the smallest hash of
     their longer words tells.  One half of the texts proposes insults, the other
     confirms them and sets the weights.  Without any toxic row the model knows no insults.
     """
-    labelled = labelled.where("text is not null and toxic is not null")
-    part = min(1.0, max_rows / max(labelled.count(), 1))
+    labelled = labelled_sample(docs.where("text is not null"), labels, "toxic", max_rows, seed)
     rare_word = F.coalesce(F.array_min(F.transform(
         F.filter(F.split("text", r"[^\p{L}]+"), lambda w: F.char_length(w) >= 6),
         lambda w: F.xxhash64(w))), F.xxhash64("text"))
-    sample = stored(labelled.sample(part, seed).select(F.lower("text").alias("text"), F.col("toxic").cast("int"))
+    sample = stored(labelled.select(F.lower("text").alias("text"), F.col("toxic").cast("int"))
                     .groupBy(rare_word.alias("like")).agg(F.max("toxic").alias("toxic"), F.first("text").alias("text"))
                     .withColumn("id", F.monotonically_increasing_id()), "toxicity-sample")
     half = F.pmod(F.xxhash64("text"), F.lit(2))
