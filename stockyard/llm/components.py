@@ -1,0 +1,41 @@
+"""Connected components of a graph given as a table of edges."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from stockyard.llm.common import stored
+
+
+def _smallest_neighbour(edges: DataFrame) -> DataFrame:
+    """``a`` and ``m``, the smallest of ``a`` and its neighbours; stored so that a hub's join can be split."""
+    return stored(edges.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("m")), "neighbours")
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``node`` and ``component`` (its smallest node) for every node of the edges (``a``, ``b``).
+
+    Alternates two steps until nothing changes: link larger neighbours to a
+    node's smallest neighbour, then smaller ones.  Every component becomes a
+    star after a number of rounds that grows with the logarithm of its size.
+    Edges of a node with itself and repeated edges do no harm.
+    """
+    edges = stored(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+                   .distinct(), "edges")
+    mark = None
+    while True:
+        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        large = (both.join(_smallest_neighbour(both), "a").where("b > a")
+                 .select(F.col("b").alias("a"), F.col("m").alias("b")).where("a <> b").distinct())
+        large = stored(large, "edges")
+        low = _smallest_neighbour(large)
+        small = (large.join(low, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+                 .unionByName(low.select("a", F.col("m").alias("b"))).where("a <> b").distinct())
+        edges = stored(small, "edges")
+        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if now == mark:
+            roots = edges.select(F.col("b").alias("node")).distinct()
+            return (edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
+                    .unionByName(roots.withColumn("component", F.col("node"))))
+        mark = now

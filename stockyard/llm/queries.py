@@ -11,6 +11,7 @@ from stockyard.llm.language import fit_languages, label_languages
 from stockyard.llm.licenses import scan_licenses
 from stockyard.llm.line_dedup import drop_repeated_lines
 from stockyard.llm.mixing import mix_documents
+from stockyard.llm.near_duplicates import near_duplicates
 from stockyard.llm.quality import quality_rules
 from stockyard.llm.toxicity import fit_toxicity, score_toxicity
 
@@ -85,3 +86,8 @@ def reviewed_languages(spark: SparkSession, folder: str) -> DataFrame:
     reviewed = spark.read.parquet(f"{folder.rstrip('/')}/labels.parquet").select("doc_id").distinct()
     return (documents(spark, folder).select("doc_id", F.col("lang").alias("domain"))
             .join(reviewed, "doc_id"))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its shingles, its group of near duplicates and its number of links."""
+    return near_duplicates(documents(spark, folder))
