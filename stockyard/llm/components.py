@@ -23,7 +23,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     edges = stored(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
                    .distinct(), "edges")
-    mark = None
     while True:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         large = (both.join(_smallest_neighbour(both), "a").where("b > a")
@@ -33,9 +32,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         small = (large.join(low, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
                  .unionByName(low.select("a", F.col("m").alias("b"))).where("a <> b").distinct())
         edges = stored(small, "edges")
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == mark:
-            roots = edges.select(F.col("b").alias("node")).distinct()
-            return (edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
-                    .unionByName(roots.withColumn("component", F.col("node"))))
-        mark = now
+        nodes = (edges.select(F.col("a").alias("node"), F.lit(1).alias("leaf"), F.lit(0).alias("root"))
+                 .unionByName(edges.select(F.col("b").alias("node"), F.lit(0).alias("leaf"), F.lit(1).alias("root")))
+                 .groupBy("node").agg(F.sum("leaf").alias("leaf"), F.max("root").alias("root")))
+        if nodes.where(F.col("leaf") + F.col("root") > 1).isEmpty():  # nothing but separate stars
+            return nodes.where("root = 1").select("node", F.col("node").alias("component")).unionByName(
+                edges.select(F.col("a").alias("node"), F.col("b").alias("component")))

@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockyard.llm.common import stored
@@ -18,6 +18,8 @@ SKETCH_BITS = 20
 _PARTS = 64
 #: A pair becomes a candidate by this many shared rare shingles.
 SHARED = 4
+#: Size of the bitmap that tells which texts take part in the product.
+FILTER_BITS = 23
 #: Rows of one block of the product.
 BLOCK = 100
 
@@ -147,23 +149,42 @@ def similar(values: np.ndarray, first: np.ndarray, percent: int) -> np.ndarray:
     return out
 
 
+def _place(column: str) -> Column:
+    return F.pmod(F.xxhash64(column), F.lit(1 << FILTER_BITS))
+
+
+def _bitmap(members: DataFrame) -> np.ndarray:
+    """A bitmap of fixed size that has a bit for every member, to skip most other texts early."""
+    place = _place("doc_id") + 1
+    size = 1 << 15
+    rows = (members.groupBy(F.bitmap_bucket_number(place).alias("part"))
+            .agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).collect())
+    out = np.zeros(((1 << FILTER_BITS) // size, size // 8), np.uint8)
+    for row in rows:
+        out[row["part"] - 1] = np.frombuffer(row["bits"], np.uint8)
+    return out.ravel()
+
+
 def _links(members: DataFrame, docs: DataFrame, k: int, percent: int) -> DataFrame:
     """For each set its number of similar texts and the smallest set reachable within a block pair."""
+    bits = _bitmap(members)
+
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            place = batch.column("place").to_numpy()
+            batch = batch.filter(pa.array((bits[place >> 3] >> (place & 7)) & 1 > 0))
             for piece in chunks(batch, "text"):
                 row, gram = shingles(piece.column("text"), k)
                 at = np.searchsorted(row, np.arange(piece.num_rows + 1)).astype(np.int32)
                 sets = pa.ListArray.from_arrays(pa.array(at), pa.array(gram.view(np.int64)))
                 yield pa.RecordBatch.from_arrays(
-                    [piece.column(c) for c in ("doc_id", "copies", "cluster", "block", "blocks")] + [sets],
-                    ["doc_id", "copies", "cluster", "block", "blocks", "grams"])
+                    [piece.column("doc_id"), sets], ["doc_id", "grams"])
 
-    sets = docs.select("doc_id", "text").join(members, "doc_id").mapInArrow(
-        expand, "doc_id long, copies long, cluster long, block int, blocks int, grams array<long>")
+    sets = (docs.where("doc_id is not null").select("doc_id", "text", _place("doc_id").alias("place"))
+            .mapInArrow(expand, "doc_id long, grams array<long>").join(members, "doc_id"))
     block, partner = F.col("block"), F.col("partner")
     met = (sets.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-           .select("doc_id", "copies", "cluster", "block", "grams",
+           .select("doc_id", "copies", "cluster", "block", "blocks", "grams",
                    F.least(block, partner).alias("low"), F.greatest(block, partner).alias("high")))
 
     def product(table: pa.Table) -> pa.Table:
@@ -182,9 +203,11 @@ def _links(members: DataFrame, docs: DataFrame, k: int, percent: int) -> DataFra
             if (reach == label).all():
                 break
             label = reach
-        return pa.table({"a": doc, "b": doc[label], "links": link @ table["copies"].to_numpy()})
+        return pa.table({"a": doc, "b": doc[label], "links": link @ table["copies"].to_numpy(),
+                         "whole": table["blocks"].to_numpy() == 1})
 
-    return met.groupBy("cluster", "low", "high").applyInArrow(product, "a long, b long, links long")
+    return met.groupBy("cluster", "low", "high").applyInArrow(
+        product, "a long, b long, links long, whole boolean")
 
 
 def near_duplicates(docs: DataFrame, k: int = 5, percent: int = 75, crowd: int = 32) -> DataFrame:
@@ -218,7 +241,10 @@ def near_duplicates(docs: DataFrame, k: int = 5, percent: int = 75, crowd: int =
                .select(F.col("node").alias("doc_id"), "copies", F.col("component").alias("cluster"),
                        F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int").alias("block"), "blocks"))
     links = stored(_links(stored(members, "members"), docs, k, percent), "links")
-    found = connected_components(links.select("a", "b"))
+    found = links.where("whole").select(F.col("a").alias("node"), F.col("b").alias("component"))
+    split = links.where("not whole").select("a", "b")
+    if not split.isEmpty():
+        found = found.unionByName(connected_components(split))
     counted = links.groupBy(F.col("a").alias("rep")).agg(F.sum("links").alias("others"))
     named = stored(classes.join(found.withColumnRenamed("node", "rep"), "rep", "left").join(counted, "rep", "left")
                    .select(*key, F.coalesce("component", "rep").alias("component"),
