@@ -13,6 +13,7 @@ from stockyard.llm.line_dedup import drop_repeated_lines
 from stockyard.llm.mixing import mix_documents
 from stockyard.llm.near_duplicates import near_duplicates
 from stockyard.llm.quality import quality_rules
+from stockyard.llm.substrings import remove_repeated_bytes
 from stockyard.llm.toxicity import fit_toxicity, score_toxicity
 
 
@@ -91,3 +92,9 @@ def reviewed_languages(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: its shingles, its group of near duplicates and its number of links."""
     return near_duplicates(documents(spark, folder))
+
+
+def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: bytes before, bytes and runs removed, and a digest of what is left."""
+    return (remove_repeated_bytes(documents(spark, folder))
+            .select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")))
