@@ -14,6 +14,18 @@ from pyspark.sql import functions as F
 SPEC_TYPE = "array<struct<name:string,value:string>>"
 
 
+def parse_one_value(column: str) -> Column:
+    """The one JSON value that a text column holds, as VARIANT; null where text follows it.
+
+    The parser stops after the first value, so the text is read as the first
+    element of an array whose second one must be the end mark.
+    """
+    listed = f"try_parse_json(concat('[', {column}, ',\"#end#\"]'))"
+    return F.expr(f"CASE WHEN size(try_variant_get({listed}, '$', 'array<variant>')) = 2 "
+                  f"AND try_variant_get({listed}, '$[1]', 'string') = '#end#' "
+                  f"THEN try_variant_get({listed}, '$[0]', 'variant') END")
+
+
 def _kind(expr: str) -> str:
     return f"schema_of_variant({expr})"
 
@@ -21,7 +33,7 @@ def _kind(expr: str) -> str:
 def specs_struct(col: str, parsed: str) -> Column:
     """struct(valid boolean, specs array<struct<name, value>>) of a specs text column.
 
-    ``parsed`` names a column holding ``try_parse_json(col)``, computed once.
+    ``parsed`` names a column holding ``parse_one_value(col)``, computed once.
 
     Null text gives ([] , valid).  Otherwise the text must be one JSON array
     whose elements are objects or null; in an object the keys ``spec_name``
@@ -76,7 +88,7 @@ def _is_array(path_expr: str) -> str:
 def signup_envelope(parsed: str) -> Column:
     """Decode a sign-up webhook body into a typed struct, or null if it does not decode.
 
-    ``parsed`` names a column holding ``try_parse_json(body)``, computed once.
+    ``parsed`` names a column holding ``parse_one_value(body)``, computed once.
 
     The body must be one JSON object; present fields must have the envelope's
     JSON types (null allowed anywhere); unknown keys are ignored.

@@ -14,8 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from stockyard.functions.json import specs_struct
+from stockyard.functions.json import parse_one_value, specs_struct
 from stockyard.functions.ranking import first_by, rank_within
+from stockyard.sources.tables import as_keys
 
 # Order statuses that count as sold: paid or being fulfilled.
 SOLD_STATUSES = ["paid", "processing", "shipped", "delivered"]
@@ -29,16 +30,15 @@ def _ts(as_of) -> Column:
     return F.lit(str(as_of)).cast("timestamp")
 
 
-def sellable_products(products: DataFrame, uuids: DataFrame | None = None) -> DataFrame:
+def sellable_products(products: DataFrame, uuids: DataFrame | list[str] | None = None) -> DataFrame:
     """Products with ``ready_for_sale`` true, optionally only those whose uuid is in ``uuids``.
 
-    ``uuids`` is a one-column DataFrame of public ids (joined, never collected).
+    ``uuids`` is a list or a one-column DataFrame of public ids (joined, never collected).
     An unknown or unsellable id simply yields no row.
     """
     out = products.filter(F.col("ready_for_sale"))
     if uuids is not None:
-        out = out.join(uuids.select(F.col(uuids.columns[0]).alias("uuid")).distinct(),
-                       "uuid", "left_semi")
+        out = out.join(as_keys(products.sparkSession, uuids, "uuid"), "uuid", "left_semi")
     return out
 
 
@@ -172,7 +172,7 @@ def list_variants(products: DataFrame, variants_img: DataFrame,
 
 def parse_product_specs(products: DataFrame) -> DataFrame:
     """(id, valid, specs) per product; see ``functions.json.specs_struct``."""
-    parsed = products.select("id", "specs", F.try_parse_json("specs").alias("_specs_v"))
+    parsed = products.select("id", "specs", parse_one_value("specs").alias("_specs_v"))
     return parsed.select("id", specs_struct("specs", "_specs_v").alias("_s")).select(
         "id", F.col("_s.valid").alias("valid"), F.col("_s.specs").alias("specs"))
 

@@ -73,12 +73,14 @@ def _stock(text: str):
 def step(draft: dict, event: str, raw_input, received_at) -> dict | None:
     """The draft after one event, or None when the event changes nothing.
 
-    An event 24 hours or more after the last change, or after a completed or
-    cancelled draft, meets a fresh ``init`` draft.
+    An event 24 hours or more after the last change meets a fresh ``init``
+    draft, and so does ``start`` after a completed or cancelled one.  Other
+    events leave an ended draft's contents: it can be paused and resumed.
     """
     cur = draft
     last = draft.get("updated_at")
-    if draft["fsm_state"] in TERMINAL or (last is not None and received_at - last >= LIFETIME):
+    ended = event == "start" and draft["fsm_state"] in TERMINAL
+    if ended or (last is not None and received_at - last >= LIFETIME):
         cur = fresh()
     state = cur["fsm_state"]
     new = dict(cur, specs=list(cur["specs"]), image_file_ids=list(cur["image_file_ids"]))
@@ -133,9 +135,8 @@ def step(draft: dict, event: str, raw_input, received_at) -> dict | None:
         new = fresh()
         new["fsm_state"] = "sku"
     elif event == "pause":
-        if state == "paused":
-            return None
-        new["prev_state"] = state
+        if state != "paused":
+            new["prev_state"] = state
         new["fsm_state"] = "paused"
     elif event == "resume":
         if state != "paused" or cur["prev_state"] is None:

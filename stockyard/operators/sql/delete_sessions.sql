@@ -37,7 +37,7 @@ f AS (
         WHEN 'reject' THEN c_st = 'confirm'
         WHEN 'cancel' THEN true
         WHEN 'restart' THEN true
-        WHEN 'pause' THEN c_st <> 'paused'
+        WHEN 'pause' THEN true
         WHEN 'resume' THEN c_st = 'paused' AND c_prev IS NOT NULL
         ELSE false END AS ok,
       CASE c.event
@@ -53,7 +53,7 @@ f AS (
         WHEN 'restart' THEN 'sku'
         WHEN 'pause' THEN 'paused'
         WHEN 'resume' THEN c_prev END AS n_st,
-      CASE c.event WHEN 'pause' THEN c_st WHEN 'resume' THEN NULL WHEN 'restart' THEN NULL ELSE c_prev END AS n_prev,
+      CASE c.event WHEN 'pause' THEN CASE WHEN c_st = 'paused' THEN c_prev ELSE c_st END WHEN 'resume' THEN NULL WHEN 'restart' THEN NULL ELSE c_prev END AS n_prev,
       CASE WHEN c.event = 'restart' THEN NULL WHEN c.event = 'next' AND c_st = 'sku' THEN c.txt ELSE c_sku END AS n_sku,
       CASE WHEN c.event = 'restart' THEN NULL WHEN c.event = 'next' AND c_st = 'name' THEN c.txt ELSE c_name END AS n_name,
       CASE WHEN c.event = 'restart' THEN NULL WHEN c.event = 'next' AND c_st = 'category' THEN c.txt ELSE c_cat END AS n_cat,
@@ -82,7 +82,7 @@ f AS (
       FROM (
         SELECT f.user_id, f.i + 1 AS i, f.st, f.prev, f.sku, f.name, f.cat, f.price, f.stock, f.descr, f.specs,
                f.imgs, f.upd, f.changed, ev.event, ev.txt, ev.received_at,
-               f.st IN ('completed', 'cancelled')
+               (f.st IN ('completed', 'cancelled') AND ev.event = 'start')
                  OR (f.upd IS NOT NULL AND ev.received_at - f.upd >= INTERVAL 24 HOUR) AS fresh
         FROM f JOIN ev ON ev.user_id = f.user_id AND ev.rn = f.i + 1) r) c) x),
 last AS (

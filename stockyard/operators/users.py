@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockyard.functions.json import signup_envelope
+from stockyard.functions.json import parse_one_value, signup_envelope
 from stockyard.functions.ranking import first_by
 
 USER_CREATED = "user.created"
@@ -18,7 +18,7 @@ USER_CREATED = "user.created"
 
 def decode_user_events(events: DataFrame) -> DataFrame:
     """Add ``env`` (typed envelope, null when the body does not decode) to each delivery."""
-    parsed = events.withColumn("_body_v", F.try_parse_json("body"))
+    parsed = events.withColumn("_body_v", parse_one_value("body"))
     return parsed.withColumn("env", signup_envelope("_body_v")).drop("_body_v")
 
 

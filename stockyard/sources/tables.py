@@ -23,15 +23,15 @@ def stream_table(spark: SparkSession, root: str, table: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Read the files of one table in ``root`` as a stream with its schema.
 
-    Every Parquet file whose name starts with the table name counts, so a
-    table delivered as ``<table>.parquet`` or as ``<table>-0001.parquet``,
-    ``<table>-0002.parquet``, ... is consumed file by file.
+    Every Parquet file or folder whose name starts with the table name counts:
+    ``<table>.parquet`` as one file or as a folder of part files, or
+    ``<table>-0001.parquet``, ``<table>-0002.parquet``, ... as they arrive.
+    An unknown table is an error.
     """
-    reader = (spark.readStream.schema(schemas.TABLES[table])
-              .option("pathGlobFilter", f"{table}*.parquet"))
+    reader = spark.readStream.schema(schemas.TABLES[table])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(root)
+    return reader.parquet(f"{root.rstrip('/')}/{table}*.parquet")
 
 
 class Shop:
