@@ -188,11 +188,12 @@ def _links(members: DataFrame, docs: DataFrame, k: int, percent: int) -> DataFra
                    F.least(block, partner).alias("low"), F.greatest(block, partner).alias("high")))
 
     def product(table: pa.Table) -> pa.Table:
-        table = table.sort_by("doc_id").combine_chunks()
+        grams = pa.concat_arrays(table["grams"].chunks)
+        total = np.add.reduceat(grams.flatten().to_numpy(), grams.offsets.to_numpy()[:-1] - grams.offsets[0].as_py())
+        # repeated rows of a document are one row of the product
+        once = np.unique(np.column_stack([table["doc_id"].to_numpy(), total]), axis=0, return_index=True)[1]
+        table, grams = table.take(pa.array(once)), grams.take(pa.array(once))
         doc, block = table["doc_id"].to_numpy(), table["block"].to_numpy()
-        grams = table["grams"].combine_chunks()
-        if isinstance(grams, pa.ChunkedArray):
-            grams = grams.chunk(0)
         start = grams.offsets.to_numpy()
         link = similar(grams.values.to_numpy()[start[0]: start[-1]], start - start[0], percent)
         if table["low"][0] != table["high"][0]:
@@ -218,7 +219,7 @@ def near_duplicates(docs: DataFrame, k: int = 5, percent: int = 75, crowd: int =
     ``percent`` of the union or more.  ``component_id`` is the smallest
     ``doc_id`` reachable by links, ``n_links`` counts the linked rows.  A null,
     empty or blank text is linked with nothing.  Rows that share a ``doc_id``
-    are judged by their own texts; a row without one takes part in no link, and
+    should hold equal texts, or else their links are pooled; a row without one takes part in no link, and
     its component is that of equal texts, or null.  Extra columns are ignored.
 
     Equal sets become one row of the product.  Sets meet only if they share

@@ -38,7 +38,7 @@ def candidates(docs: DataFrame) -> DataFrame:
     return (docs.select("doc_id", words_of(F.coalesce("text", F.lit(""))).alias("_words"))
             .select("doc_id", F.explode(F.filter(long, lambda x: x.isNotNull())).alias("c"))
             .select("doc_id", "c.word", value.alias("value"), "c.after",
-                    F.lower(F.concat_ws(" ", "c.before", F.regexp_extract("c.token", r"^\W*([A-Za-z_-]{2,20})[=:]", 1))
+                    F.btrim(F.lower(F.concat_ws(" ", "c.before", F.regexp_extract("c.token", r"^\W*([A-Za-z_-]{2,20})[=:]", 1)))
                             ).alias("before"))
             .where((F.col("value") != "") & F.col("value").rlike("[0-9]") & F.col("value").rlike("[A-Za-z]")))
 
