@@ -16,12 +16,13 @@ from stockyard.llm.queries import LANGUAGE_TARGETS, reviewed_languages
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality rules reject."""
-    return quality_rules(docs).where("kept").select(docs.columns)
+    judged = stored(quality_rules(docs).select(*docs.columns, "kept"), "judged")
+    return judged.where("kept").select(docs.columns)
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove lines that earlier documents hold; documents left without text go."""
-    cleaned = drop_repeated_lines(docs)
+    cleaned = stored(drop_repeated_lines(docs), "cleaned")
     return (cleaned.where((F.col("n_dropped") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
             .withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns))
 

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockyard.session import new_work_dir
+from stockyard.session import new_work_dir, ship_package
 
 #: The characters that separate words and pad lines: space and \t \n \v \f \r.
 WHITE_SPACE = " \t\n\x0b\f\r"
@@ -15,6 +15,7 @@ _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
+    ship_package(spark)
     return spark.read.parquet(f"{folder.rstrip('/')}/documents.parquet")
 
 
@@ -24,6 +25,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     Later steps then start from the files, whatever executors are lost.
     """
     spark = df.sparkSession
+    ship_package(spark)
     path = new_work_dir(spark, name)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from stockyard.llm.common import stored
 from stockyard.llm.components import connected_components
 from stockyard.llm.tokens import Words, chunks, mix
+from stockyard.session import ship_package
 
 #: Counters of shingles; their logarithms, a byte each, go to every task.
 SKETCH_BITS = 20
@@ -228,6 +229,7 @@ def near_duplicates(docs: DataFrame, k: int = 5, percent: int = 75, crowd: int =
     copies are thus compared inside tasks and leave a row per set and block,
     not a row per pair.
     """
+    ship_package(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     signed = stored(_signatures(docs, shingle_commonness(docs, k), k, percent), "signatures")
     key = ["n_shingles", "print1", "print2"]
