@@ -110,19 +110,25 @@ def _candidates(reps: DataFrame, percent: int, crowd: int) -> DataFrame:
     are joined to the smallest of them, without pairs.
     """
     holders = Window.partitionBy("gram")
+    # one row per shingle with few holders, one per holder of the others; all where the window left them
     postings = stored(reps.select("doc_id", "n_shingles", F.explode("rare").alias("gram"))
                       .withColumn("holders", F.count("*").over(holders))
-                      .withColumn("first", F.min("doc_id").over(holders)).where("holders > 1"), "postings")
-    few = postings.where(F.col("holders") <= crowd).select("gram", "doc_id", "n_shingles")
-    other = few.select("gram", F.col("doc_id").alias("b"), F.col("n_shingles").alias("nb"))
-    least = F.least(F.col("n_shingles"), F.col("nb"))
-    most = F.greatest(F.col("n_shingles"), F.col("nb"))
-    pairs = (few.join(other, "gram").where((F.col("doc_id") < F.col("b")) & (least * 100 >= most * percent))
-             .groupBy(F.col("doc_id").alias("a"), "b", most.alias("most")).agg(F.count("*").alias("shared"))
+                      .withColumn("first", F.min("doc_id").over(holders)).where("holders > 1")
+                      .groupBy("gram", F.when(F.col("holders") > crowd, F.col("doc_id")).alias("member"))
+                      .agg(F.min("first").alias("first"), F.collect_list(
+                          F.when(F.col("holders") <= crowd, F.struct("doc_id", "n_shingles"))).alias("few"))
+                      .drop("gram"), "postings")
+    least = F.least("x.n_shingles", "y.n_shingles")
+    most = F.greatest("x.n_shingles", "y.n_shingles")
+    pairs = (postings.where("member is null").select("few", F.explode("few").alias("x"))
+             .select("x", F.explode("few").alias("y"))
+             .where((F.col("x.doc_id") < F.col("y.doc_id")) & (least * 100 >= most * percent))
+             .groupBy(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"), most.alias("most"))
+             .agg(F.count("*").alias("shared"))
              .where(F.col("shared") >= F.least(F.lit(SHARED), F.ceil(F.col("most") * percent / 100)))
              .select("a", "b"))
-    crowded = postings.where((F.col("holders") > crowd) & (F.col("doc_id") > F.col("first"))
-                             ).select(F.col("first").alias("a"), F.col("doc_id").alias("b")).distinct()
+    crowded = postings.where("member > first").select(
+        F.col("first").alias("a"), F.col("member").alias("b")).distinct()
     return pairs.unionByName(crowded)
 
 
@@ -235,8 +241,10 @@ def near_duplicates(docs: DataFrame, k: int = 5, percent: int = 75, crowd: int =
     key = ["n_shingles", "print1", "print2"]
     classes = stored(signed.where("n_shingles > 0").groupBy(*key)
                      .agg(F.min("doc_id").alias("rep"), F.count("*").alias("copies")), "classes")
-    reps = signed.where("n_shingles > 0").join(
-        classes.where("rep is not null").select(*key, F.col("rep").alias("doc_id")), [*key, "doc_id"], "left_semi")
+    # only classes with copies are looked up: a small table, so the shingle lists seldom move
+    copied = stored(classes.where("copies > 1").select(*key, "rep"), "copied-classes")
+    reps = (signed.where("n_shingles > 0 and doc_id is not null").join(copied, key, "left")
+            .where("rep is null or rep = doc_id"))
     clusters = stored(connected_components(_candidates(reps, percent, crowd)), "clusters")
     blocks = clusters.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     members = (clusters.join(stored(blocks, "blocks"), "component")
