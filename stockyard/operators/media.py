@@ -9,8 +9,10 @@ row in every lookup.
 
 from __future__ import annotations
 
-import os
+import re
+import uuid
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -134,32 +136,46 @@ def media_ingest_summary(scanned: DataFrame, resolved: DataFrame, plan: DataFram
                         for c in ("directories", "images", "skipped", "bytes")])
 
 
+#: Arrow's names of file systems that have no folders.
+OBJECT_STORES = ("s3", "gcs", "abfs")
+
+
+def _store_uri(store: str) -> str:
+    """``store`` as Arrow spells it: ``s3:`` for Hadoop's ``s3a:``, and a plain path for ``file:``."""
+    return re.sub(r"^file:/+", "/", re.sub(r"^s3[an]:", "s3:", store.rstrip("/")))
+
+
 def publish_files(plan_with_content: DataFrame, store: str) -> DataFrame:
     """Copy each planned file's bytes to ``<store>/<object_name>`` on the executors.
 
     Returns (path, object_name, status, error) per file; a failed copy is
     reported and does not stop the others.  Object names are deterministic, so
-    a retried task rewrites the same object.
+    a retried task rewrites the same object.  ``store`` is a path or the URI of
+    any file system that Arrow opens; with another scheme every copy fails.
     """
-    store = store.rstrip("/")
-    if store.startswith("file:"):
-        store = store[len("file:"):]
+    def put(name, content):
+        files, base = FileSystem.from_uri(_store_uri(store))
+        target = f"{base}/{name}"
+        if files.type_name in OBJECT_STORES:  # an object appears once it is complete
+            part = target
+        else:
+            files.create_dir(target.rsplit("/", 1)[0], recursive=True)
+            part = f"{target}.part-{uuid.uuid4().hex}"
+        with files.open_output_stream(part) as out:
+            out.write(bytes(content))
+        if part != target:
+            files.move(part, target)
 
     def copy(batches):
         import pandas as pd
         for pdf in batches:
             status, errors = [], []
             for name, content in zip(pdf["object_name"], pdf["content"]):
-                target = os.path.join(store, name)
                 try:
-                    os.makedirs(os.path.dirname(target), exist_ok=True)
-                    tmp = f"{target}.part-{os.getpid()}"
-                    with open(tmp, "wb") as fh:
-                        fh.write(bytes(content))
-                    os.replace(tmp, target)
+                    put(name, content)
                     status.append("published")
                     errors.append(None)
-                except OSError as exc:
+                except (OSError, ValueError, NotImplementedError) as exc:
                     status.append("failed")
                     errors.append(str(exc))
             yield pd.DataFrame({"path": pdf["path"], "object_name": pdf["object_name"],
@@ -169,35 +185,6 @@ def publish_files(plan_with_content: DataFrame, store: str) -> DataFrame:
         copy, "path string, object_name string, status string, error string")
 
 
-def delete_stored_objects(skus: DataFrame, store: str) -> DataFrame:
-    """Delete stored objects under ``<store>/<sku>/`` for each SKU on the executors.
-
-    A missing object or folder is not an error.  Returns (sku, deleted).
-    """
-    store = store.rstrip("/")
-    if store.startswith("file:"):
-        store = store[len("file:"):]
-
-    def purge(batches):
-        import pandas as pd
-        for pdf in batches:
-            counts = []
-            for sku in pdf["sku"]:
-                folder = os.path.join(store, sku)
-                n = 0
-                if os.path.isdir(folder):
-                    for entry in os.listdir(folder):
-                        try:
-                            os.remove(os.path.join(folder, entry))
-                            n += 1
-                        except FileNotFoundError:
-                            pass
-                counts.append(n)
-            yield pd.DataFrame({"sku": pdf["sku"], "deleted": counts})
-
-    return skus.select("sku").distinct().mapInPandas(purge, "sku string, deleted long")
-
-
 def register_images(plan: DataFrame, published: DataFrame, images: DataFrame, links: DataFrame,
                     as_of) -> tuple[DataFrame, DataFrame]:
     """(new images rows, new image_entities rows) for each published file, with unique ids."""

@@ -25,8 +25,7 @@ def list_published_media(spark: SparkSession, store: str, skus: DataFrame) -> Da
         if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
             raise
         return spark.createDataFrame([], "path string, sku string, length long")
-    rel = F.substring(F.col("path"), len(store.rstrip("/")) + 2, 1 << 30)
-    with_sku = listing.withColumn("sku", F.element_at(F.split(rel, "/"), 1))
+    with_sku = listing.withColumn("sku", F.element_at(F.split("path", "/"), -2))
     return with_sku.join(skus.select("sku").distinct(), "sku", "left_semi").select("path", "sku", "length")
 
 
@@ -57,20 +56,28 @@ def ingest(spark: SparkSession, files: DataFrame, products: DataFrame, variants:
            clean_first: bool = False) -> dict[str, DataFrame]:
     """Publish matched files to ``store`` and write ``images.parquet`` and
     ``image_entities.parquet`` (next snapshots), ``plan``, ``publish_results``
-    and ``summary`` under ``out_dir``.  A rerun registers nothing twice."""
+    and ``summary`` under ``out_dir``.  A rerun registers nothing twice.
+
+    The returned ``plan`` holds the files that were really published.  With
+    ``clean_first`` the earlier image rows of the matched entities go, and
+    ``stale_objects`` lists their stored objects that this run does not write
+    again, for the store's owner to delete; the job itself deletes nothing."""
     scanned, resolved = _resolved(files, products, variants, root)
     if clean_first:
         removed = media.purge_entity_images(resolved, images, links)
         write_table(removed, f"{out_dir}/purged_rows")
         removed = spark.read.parquet(f"{out_dir}/purged_rows")
-        write_table(media.delete_stored_objects(
-            resolved.filter(F.col("outcome") == "matched"), store), f"{out_dir}/purged_objects")
         images = images.join(removed.filter(F.col("table_name") == "images").select("id"), "id", "left_anti")
         links = links.join(removed.filter(F.col("table_name") == "image_entities").select("id"), "id",
                            "left_anti")
     plan = media.media_plan(files, products, variants, images, links, root, base_url, clean_first=False)
     write_table(plan, f"{out_dir}/plan")
     plan = spark.read.parquet(f"{out_dir}/plan")
+    if clean_first:
+        stored = list_published_media(spark, store, resolved.filter(F.col("outcome") == "matched"))
+        name = F.concat("sku", F.lit("/"), F.element_at(F.split("path", "/"), -1))
+        write_table(stored.withColumn("object_name", name).join(
+            plan.select("object_name"), "object_name", "left_anti"), f"{out_dir}/stale_objects")
     with_content = plan.join(files.select("path", "content"), "path")
     write_table(media.publish_files(with_content, store), f"{out_dir}/publish_results")
     results = spark.read.parquet(f"{out_dir}/publish_results")
@@ -79,8 +86,9 @@ def ingest(spark: SparkSession, files: DataFrame, products: DataFrame, variants:
                 f"{out_dir}/images.parquet")
     write_table(links.select(*schemas.IMAGE_ENTITIES.fieldNames()).unionByName(new_links),
                 f"{out_dir}/image_entities.parquet")
-    write_table(media.media_ingest_summary(scanned, resolved, plan), f"{out_dir}/summary")
-    return {"plan": plan, "results": results, "summary": spark.read.parquet(f"{out_dir}/summary"),
+    published = plan.join(results.filter(F.col("status") == "published").select("path"), "path", "left_semi")
+    write_table(media.media_ingest_summary(scanned, resolved, published), f"{out_dir}/summary")
+    return {"plan": published, "results": results, "summary": spark.read.parquet(f"{out_dir}/summary"),
             "images": spark.read.schema(schemas.IMAGES).parquet(f"{out_dir}/images.parquet"),
             "image_entities": spark.read.schema(schemas.IMAGE_ENTITIES).parquet(
                 f"{out_dir}/image_entities.parquet")}

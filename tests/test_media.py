@@ -99,6 +99,30 @@ def test_ingest_end_to_end(spark, scratch_dir):
                                   store, f"{scratch_dir}/run3", AS_OF, root=root, clean_first=True)
     assert cleaned["plan"].count() == 4
     assert cleaned["images"].count() == 4 and cleaned["image_entities"].count() == 4
+    assert spark.read.parquet(f"{scratch_dir}/run3/stale_objects").count() == 0
+    # an object of an earlier ingest is listed as stale and stays; a blocked folder fails its copies only
+    _tree(store, {"P1/old.jpg": b"old"})
+    _tree(f"{scratch_dir}/blocked", {"P1": b"a file where the folder should be"})
+    media_ingest.ingest(spark, files, products, variants, images, links, store,
+                        f"{scratch_dir}/run4", AS_OF, root=root, clean_first=True)
+    stale = spark.read.parquet(f"{scratch_dir}/run4/stale_objects").collect()
+    assert [r.object_name for r in stale] == ["P1/old.jpg"] and os.path.exists(f"{store}/P1/old.jpg")
+    partly = media_ingest.ingest(spark, files, products, variants, images, links,
+                                 f"file:{scratch_dir}/blocked", f"{scratch_dir}/run5", AS_OF, root=root)
+    assert [r.sku for r in partly["plan"].collect()] == ["P1-A"] and partly["images"].count() == 2
+
+
+def test_unknown_store_fails_every_copy(spark):
+    files = spark.createDataFrame([("a", "P1/x.jpg", bytearray(b"x"))], "path string, object_name string, content binary")
+    row = media.publish_files(files, "nowhere://bucket").first()
+    assert row.status == "failed" and row.error
+
+
+def test_listing_of_a_plain_path(spark, scratch_dir):
+    _tree(scratch_dir, {"P1/a.jpg": b"a", "P2/b.jpg": b"b"})
+    skus = spark.createDataFrame([("P1",)], "sku string")
+    for store in (scratch_dir, f"file:{scratch_dir}/"):
+        assert [r.sku for r in media_ingest.list_published_media(spark, store, skus).collect()] == ["P1"]
 
 
 def test_purge_rows(spark):
