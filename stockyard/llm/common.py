@@ -19,15 +19,16 @@ def documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/documents.parquet")
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, files: int | None = None) -> DataFrame:
     """Write ``df`` to a fresh folder of the shared checkpoint storage and read it back.
 
     Later steps then start from the files, whatever executors are lost.
+    ``files`` bounds their number where the rows are known to be few.
     """
     spark = df.sparkSession
     ship_package(spark)
     path = new_work_dir(spark, name)
-    df.write.parquet(path)
+    (df.coalesce(files) if files else df).write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
