@@ -1,104 +1,87 @@
 """The draft workflow on arriving chat events, with per-user state.
 
-``applyInPandasWithState`` keeps each user's draft, workflow position and the
-event ids already applied in the state store, so redelivered updates apply
-once across micro-batches and restarts.  Every applied change is appended to
-a file sink with a per-user version; the current state of a user is its
-highest version.  Idle users' state expires after 24 hours of processing
-time.  A user's state is evicted by an event-time timeout once the
-watermark on ``received_at`` passes the draft's 24-hour lifetime plus a
-redelivery horizon; until then redeliveries are still recognised.
+The state store holds each user's draft and one entry per applied event id, so
+a redelivered update counts once however late it comes.  Events apply when they
+arrive; none is dropped for being old.  Every valid transition is appended to a
+change log with a per-user version, and a user's highest version is the current
+state.  A draft's 24 hours are measured between its events, as in the batch job.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import json
+from collections.abc import Iterator
 from decimal import Decimal
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.streaming import StatefulProcessor, StreamingQuery
 
 from stockyard.functions.ranking import first_by
 from stockyard.operators import drafts
+from stockyard.streaming.keyed import start_change_log
 
-STATE_SCHEMA = ("fsm_state string, prev_state string, sku string, name string, category string, "
-                "price string, stock int, description string, specs array<string>, "
-                "image_file_ids array<string>, updated_at timestamp, seen array<long>, version long")
-OUT_SCHEMA = drafts.OUTPUT_SCHEMA + ", version long"
-LIFETIME_MS = 24 * 3600 * 1000
-# How long applied event ids are remembered after the last event, for redeliveries.
-REDELIVERY_HORIZON_MS = 7 * 24 * 3600 * 1000
-# Allowed disorder of arrivals before a row counts as late.
-WATERMARK_DELAY = "2 days"
-
-
-def _load(state) -> tuple[dict | None, set, int]:
-    if not state.exists:
-        return None, set(), 0
-    (fsm, prev, sku, name, cat, price, stock, desc, specs, imgs, upd, seen, version) = state.get
-    d = {"fsm_state": fsm, "prev_state": prev, "sku": sku, "name": name, "category": cat,
-         "price": None if price is None else Decimal(price), "stock": stock, "description": desc,
-         "specs": list(specs or []), "image_file_ids": list(imgs or []),
-         "updated_at": None if upd is None else pd.Timestamp(upd).to_pydatetime()}
-    return (None if fsm is None else d), set(seen or []), version or 0
-
-
-def _step_user(key, pdfs, state):
-    if state.hasTimedOut:
-        state.remove()
-        return
-    draft, seen, version = _load(state)
-    pdf = pd.concat(list(pdfs), ignore_index=True)
-    last_seen = int(pd.Timestamp(pdf["received_at"].max()).value // 1_000_000)
-    ids, events, inputs, times = drafts.ordered_columns(pdf)
-    keep = []
-    for i, eid in enumerate(ids):
-        if eid not in seen:
-            seen.add(eid)
-            keep.append(i)
-    if not keep:
-        return
-    new, changed = drafts.fold(draft, [events[i] for i in keep], [inputs[i] for i in keep],
-                               [times[i] for i in keep])
-    if changed:
-        version += 1
-    base = new if (changed or draft is not None) else None
-    state.update((
-        None if base is None else base["fsm_state"], None if base is None else base["prev_state"],
-        *(None if base is None else base[f] for f in ("sku", "name", "category")),
-        None if base is None or base["price"] is None else str(base["price"]),
-        None if base is None else base["stock"], None if base is None else base["description"],
-        [] if base is None else base["specs"], [] if base is None else base["image_file_ids"],
-        None if base is None else base["updated_at"], sorted(seen), version))
-    state.setTimeoutTimestamp(max(last_seen, state.getCurrentWatermarkMs()) + LIFETIME_MS
-                              + REDELIVERY_HORIZON_MS)
-    if changed:
-        row = drafts.draft_row(int(key[0]), new)
-        row["version"] = version
-        yield pd.DataFrame([row])
+CHANGE_SCHEMA = drafts.OUTPUT_SCHEMA + ", version long"
+
+
+def _pack(draft: dict) -> str:
+    return json.dumps(draft, default=lambda v: v.isoformat() if isinstance(v, dt.datetime) else str(v))
+
+
+def _unpack(text: str) -> dict:
+    draft = json.loads(text)
+    if draft["price"] is not None:
+        draft["price"] = Decimal(draft["price"])
+    if draft["updated_at"] is not None:
+        draft["updated_at"] = dt.datetime.fromisoformat(draft["updated_at"])
+    return draft
+
+
+class DraftWorkflow(StatefulProcessor):
+    """Steps one user's draft through the events of a micro-batch that are new."""
+
+    def init(self, handle) -> None:
+        self.draft = handle.getValueState("draft", "draft string, version long")
+        self.applied = handle.getMapState("applied", "event_id long", "version long")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        stored = self.draft.get() if self.draft.exists() else None
+        draft, version = (_unpack(stored[0]), stored[1]) if stored else (drafts.fresh(), 0)
+        saved = []
+        for event_id, *event in zip(*drafts.ordered_columns(pd.concat(list(rows), ignore_index=True))):
+            if self.applied.containsKey((event_id,)):
+                continue
+            changed = drafts.step(draft, *event)
+            if changed is not None:
+                draft, version = changed, version + 1
+                saved.append(drafts.draft_row(int(key[0]), draft) | {"version": version})
+            self.applied.updateValue((event_id,), (version,))
+        if saved:
+            self.draft.update((_pack(draft), version))
+            yield pd.DataFrame(saved)
+
+    def close(self) -> None:
+        pass
 
 
 def start(spark: SparkSession, events: DataFrame, work_dir: str,
           available_now: bool = True) -> StreamingQuery:
     """Run the workflow on a stream of draft events; changes go under ``work_dir``."""
-    ev = (events.filter(F.col("session_type") == drafts.SESSION_TYPE)
-          .select("event_id", "user_id", "event", "input", "received_at")
-          .withWatermark("received_at", WATERMARK_DELAY))
-    out = ev.groupBy("user_id").applyInPandasWithState(
-        _step_user, OUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
-    writer = (out.writeStream.format("parquet").option("path", f"{work_dir}/changes")
-              .option("checkpointLocation", f"{work_dir}/checkpoint").outputMode("append"))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    changes = (events.filter(F.col("session_type") == drafts.SESSION_TYPE)
+               .select("event_id", "user_id", "event", "input", "received_at")
+               .groupBy("user_id").transformWithStateInPandas(DraftWorkflow(), CHANGE_SCHEMA, "Append", "None"))
+    return start_change_log(changes, work_dir, available_now)
 
 
 def current_states(spark: SparkSession, work_dir: str) -> DataFrame:
-    """Latest change per user from the change log (by change time, then version,
-    since a user's version counter restarts after its state was evicted)."""
-    changes = spark.read.schema(OUT_SCHEMA).parquet(f"{work_dir}/changes")
+    """Each user's latest saved state, ended drafts included."""
+    changes = spark.read.schema(CHANGE_SCHEMA).parquet(f"{work_dir}/changes")
     payload = [c for c in changes.columns if c not in ("user_id", "version")]
-    latest = first_by(changes, ["user_id"], [F.col("updated_at"), F.col("version")], payload,
-                      largest=True)
-    return latest.select(*[c.split(" ")[0] for c in drafts.OUTPUT_SCHEMA.split(", ")])
+    return first_by(changes, ["user_id"], [F.col("version")], payload, largest=True).select(drafts.OUTPUT_COLUMNS)
+
+
+def open_drafts(spark: SparkSession, work_dir: str) -> DataFrame:
+    """The drafts still in work: a completed or cancelled one has ended its session."""
+    return current_states(spark, work_dir).where(~F.col("fsm_state").isin(*drafts.TERMINAL))

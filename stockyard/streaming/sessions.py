@@ -1,72 +1,74 @@
 """Session table maintained from arriving chat events.
 
-A stateful step per (user_id, session_type) drops event ids it has already
-applied (redeliveries, also across restarts) and emits the key's latest
-write; each micro-batch then upserts those rows into the session table,
-written as a new table version per batch.
+The state store holds each session and one entry per applied event id, so a
+redelivered event counts once however late it comes, and no event is dropped
+for being old.  Each micro-batch appends the sessions it changed to a change
+log; the highest version of a session is its row in the table.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.streaming import StatefulProcessor, StreamingQuery
 
+from stockyard.functions.ranking import first_by
 from stockyard.operators import sessions
-from stockyard.streaming import batches
+from stockyard.streaming.keyed import start_change_log
 
-WRITE_SCHEMA = "user_id long, session_type string, chat_id long, created_at timestamp, updated_at timestamp"
-STATE_SCHEMA = "seen array<long>"
-SESSION_SCHEMA = T.StructType([
-    T.StructField("user_id", T.LongType()), T.StructField("session_type", T.StringType()),
-    T.StructField("chat_id", T.LongType()), T.StructField("created_at", T.TimestampType()),
-    T.StructField("updated_at", T.TimestampType()), T.StructField("expires_at", T.TimestampType())])
-# Applied event ids are remembered this long after a key's last write.
-REDELIVERY_HORIZON_MS = 8 * 24 * 3600 * 1000
-WATERMARK_DELAY = "2 days"
+CHANGE_SCHEMA = ("user_id long, session_type string, chat_id long, created_at timestamp, "
+                 "updated_at timestamp, version long")
 
 
-def _new_writes(key, pdfs, state):
-    if state.hasTimedOut:
-        state.remove()
-        return
-    seen = set(state.get[0] or []) if state.exists else set()
-    pdf = pd.concat(list(pdfs), ignore_index=True).sort_values(["received_at", "event_id"], kind="stable")
-    pdf = pdf.drop_duplicates("event_id", keep="first")
-    last_seen = int(pd.Timestamp(pdf["received_at"].max()).value // 1_000_000)
-    pdf = pdf[~pdf["event_id"].isin(seen)]
-    state.update((sorted(seen | {int(x) for x in pdf["event_id"]}),))
-    state.setTimeoutTimestamp(max(last_seen, state.getCurrentWatermarkMs()) + REDELIVERY_HORIZON_MS)
-    if pdf.empty:
-        return
-    last = pdf.iloc[-1]
-    yield pd.DataFrame([{"user_id": int(key[0]), "session_type": key[1], "chat_id": int(last["chat_id"]),
-                         "created_at": pdf["received_at"].iloc[0], "updated_at": last["received_at"]}])
+class SessionWrites(StatefulProcessor):
+    """Upserts one session with the events of a micro-batch that are new."""
 
+    def init(self, handle) -> None:
+        # times in nanoseconds, as pandas counts them
+        self.session = handle.getValueState(
+            "session", "chat_id long, created long, updated long, event_id long, version long")
+        self.applied = handle.getMapState("applied", "event_id long", "received long")
 
-def start(spark: SparkSession, events: DataFrame, work_dir: str,
-          available_now: bool = True) -> StreamingQuery:
-    writes = (events.select("event_id", "user_id", "session_type", "chat_id", "received_at")
-              .withWatermark("received_at", WATERMARK_DELAY)
-              .groupBy("user_id", "session_type").applyInPandasWithState(
-                  _new_writes, WRITE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout))
-    table_dir = f"{work_dir}/sessions"
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        events = pd.concat(list(rows), ignore_index=True).sort_values(["received_at", "event_id"])
+        new = []
+        for event_id, chat_id, at in zip(events["event_id"].tolist(), events["chat_id"].tolist(),
+                                         events["received_at"]):
+            if not self.applied.containsKey((event_id,)):
+                self.applied.updateValue((event_id,), (at.value,))
+                new.append((at.value, event_id, chat_id))
+        if not new:
+            return
+        (updated, event_id, chat_id), created, version = new[-1], new[0][0], 1
+        if self.session.exists():
+            old_chat, old_created, old_updated, old_event, old_version = self.session.get()
+            created, version = min(created, old_created), old_version + 1
+            if (old_updated, old_event) > (updated, event_id):
+                updated, event_id, chat_id = old_updated, old_event, old_chat
+        self.session.update((chat_id, created, updated, event_id, version))
+        yield pd.DataFrame([{"user_id": key[0], "session_type": key[1], "chat_id": chat_id,
+                             "created_at": pd.Timestamp(created), "updated_at": pd.Timestamp(updated),
+                             "version": version}])
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        agg = batch.groupBy("user_id", "session_type").agg(
-            F.max(F.struct("updated_at", "chat_id"))["chat_id"].alias("chat_id"),
-            F.min("created_at").alias("created_at"), F.max("updated_at").alias("updated_at"))
-        prev = batches.read_latest(spark, table_dir, SESSION_SCHEMA, before=batch_id)
-        batches.write_batch(sessions.upsert_sessions(prev, agg), table_dir, batch_id)
+    def close(self) -> None:
+        pass
 
-    writer = writes.writeStream.foreachBatch(upsert).option("checkpointLocation", f"{work_dir}/checkpoint")
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+
+def start(spark: SparkSession, events: DataFrame, work_dir: str,
+          available_now: bool = True) -> StreamingQuery:
+    """Upsert sessions from a stream of chat events; changes go under ``work_dir``."""
+    changes = (events.select("event_id", "user_id", "session_type", "chat_id", "received_at")
+               .groupBy("user_id", "session_type")
+               .transformWithStateInPandas(SessionWrites(), CHANGE_SCHEMA, "Append", "None"))
+    return start_change_log(changes, work_dir, available_now)
 
 
 def current_sessions(spark: SparkSession, work_dir: str) -> DataFrame:
-    latest = batches.read_latest(spark, f"{work_dir}/sessions", SESSION_SCHEMA)
-    return latest if latest is not None else spark.createDataFrame([], SESSION_SCHEMA)
+    changes = spark.read.schema(CHANGE_SCHEMA).parquet(f"{work_dir}/changes")
+    latest = first_by(changes, ["user_id", "session_type"], [F.col("version")],
+                      ["chat_id", "created_at", "updated_at"], largest=True)
+    return latest.withColumn("expires_at", F.col("updated_at") + F.make_dt_interval(
+        hours=F.lit(sessions.LIFETIME_HOURS))).select(sessions.SESSION_COLUMNS)

@@ -1,7 +1,7 @@
 import os
 
 import pyarrow.parquet as pq
-import pytest
+from pyspark.sql import functions as F
 
 from stockyard.operators import catalog, drafts, sessions, users
 from stockyard.sources.tables import Shop, stream_table
@@ -10,6 +10,7 @@ from stockyard.streaming import onboarding as onboarding_stream
 from stockyard.streaming import sessions as sessions_stream
 from stockyard.streaming import units_sold as units_stream
 from tests.compare import rows_of_spark
+from tests.conftest import data_dir
 
 AS_OF = "2026-07-01 00:00:00"
 
@@ -93,6 +94,35 @@ def test_sessions_stream_equals_batch(spark, sf_dir, scratch_dir):
     assert rows_of_spark(sessions_stream.current_sessions(spark, work)) == rows_of_spark(expected)
 
 
+def test_chat_streams_take_late_and_repeated_events(spark, scratch_dir):
+    # chat events made up for the test: three users, the oldest event in the last file, then a
+    # copy of user 1's first event two weeks on
+    schema = "event_id long, user_id long, chat_id long, session_type string, event string, input string, received_at string"
+    files = [[(1, 1, 7, "add_product", "start", None, "2026-03-20 10:00:00"),
+              (2, 1, 8, "add_product", "next", "SKU-1", "2026-03-20 10:05:00")],
+             [(3, 2, 7, "add_product", "start", None, "2026-04-02 10:00:00")],
+             [(1, 1, 7, "add_product", "start", None, "2026-04-03 10:00:00")],
+             [(4, 3, 7, "add_product", "start", None, "2026-01-01 10:00:00"),
+              (5, 3, 7, "add_product", "cancel", None, "2026-01-01 10:01:00")]]
+    live = os.path.join(scratch_dir, "live", "draft_events.parquet")
+    types = {f.name: f.dataType for f in stream_table(spark, data_dir(), "draft_events").schema}
+    for rows in files:
+        df = spark.createDataFrame(rows, schema)
+        df.select([F.col(c).cast(t) if c in df.columns else F.lit(None).cast(t).alias(c)
+                   for c, t in types.items()]).coalesce(1).write.mode("append").parquet(live)
+        events = stream_table(spark, os.path.dirname(live), "draft_events")
+        run(drafts_stream.start(spark, events, os.path.join(scratch_dir, "drafts")))
+        run(sessions_stream.start(spark, events, os.path.join(scratch_dir, "sessions")))
+    stored = spark.read.parquet(live)
+    states = drafts_stream.current_states(spark, os.path.join(scratch_dir, "drafts"))
+    assert rows_of_spark(states) == rows_of_spark(drafts.draft_states(stored))
+    assert {r.user_id: r.fsm_state for r in states.collect()} == {1: "name", 2: "sku", 3: "cancelled"}
+    still_open = drafts_stream.open_drafts(spark, os.path.join(scratch_dir, "drafts"))
+    assert {r.user_id for r in still_open.collect()} == {1, 2}
+    got = sessions_stream.current_sessions(spark, os.path.join(scratch_dir, "sessions"))
+    assert rows_of_spark(got) == rows_of_spark(sessions.upsert_sessions(None, sessions.session_writes(stored)))
+
+
 def test_onboarding_stream_equals_batch(spark, sf_dir, scratch_dir):
     live, files = staged(sf_dir, scratch_dir, "signup_events", 4, ["received_at", "delivery_id"])
     work = os.path.join(scratch_dir, "work")
