@@ -130,16 +130,28 @@ def hot_selling(cards: DataFrame, sales: DataFrame, k: int = 6) -> DataFrame:
         "primary_image_url", "created_at")
 
 
-def list_products(cards: DataFrame, page: int = 1, per_page: int = 15) -> DataFrame:
-    """One page of cards, newest first, with the row's rank in the whole listing."""
+def list_products(products: DataFrame, variants: DataFrame, links: DataFrame, images: DataFrame,
+                  page: int = 1, per_page: int = 15) -> DataFrame:
+    """One page of cards, newest first, with the row's rank in the whole listing.
+
+    The page is picked from the products alone; variants and image links are
+    cut to its few rows before they are counted or searched.
+    """
     if not isinstance(page, int) or page < 1:
         raise ValueError("page must be an integer >= 1")
     if not isinstance(per_page, int) or not 1 <= per_page <= 100:
         raise ValueError("per_page must be an integer between 1 and 100")
     skip = (page - 1) * per_page
     order = [F.desc("created_at"), F.asc("id")]
-    page_rows = cards.orderBy(*order).offset(skip).limit(per_page)
-    return page_rows.select(
+    chosen = sellable_products(products).orderBy(*order).offset(skip).limit(per_page)
+    keys = chosen.select("id")
+    cards = product_cards(
+        chosen,
+        variants.join(keys.withColumnRenamed("id", "product_id"), "product_id", "left_semi"),
+        links.filter(F.col("entity_type") == "product").join(
+            keys.withColumnRenamed("id", "entity_id"), "entity_id", "left_semi"),
+        images)
+    return cards.select(
         (F.row_number().over(Window.orderBy(*order)) + F.lit(skip)).cast("long").alias("position"),
         "id", "uuid", "sku", "name", "slug", "price", "original_price", "stock_count",
         "short_desc", "variant_count", "has_variant", "primary_image_url")

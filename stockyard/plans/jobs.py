@@ -103,7 +103,8 @@ def hot_selling(spark, root, as_of=None, days=30, k=6):
 
 
 def list_products(spark, root, page=1, per_page=15):
-    return catalog.list_products(product_cards(spark, root), page, per_page)
+    s = Shop(spark, root)
+    return catalog.list_products(s.products, s.product_variants, s.image_entities, s.images, page, per_page)
 
 
 def product_gallery(spark, root):

@@ -21,7 +21,11 @@ def con(sf_dir):
 
 
 def cards(shop):
-    return catalog.product_cards(shop.products, shop.product_variants, shop.image_entities, shop.images)
+    return catalog.product_cards(*card_tables(shop))
+
+
+def card_tables(shop):
+    return shop.products, shop.product_variants, shop.image_entities, shop.images
 
 
 def test_sellable(shop, con):
@@ -60,15 +64,15 @@ def test_hot_selling(shop, con):
 
 @pytest.mark.parametrize("page,per_page", [(1, 15), (3, 7), (1000, 100)])
 def test_list_products(shop, con, page, per_page):
-    df = catalog.list_products(cards(shop), page, per_page)
+    df = catalog.list_products(*card_tables(shop), page, per_page)
     assert_same(df, con, load("list_products", page=page, per_page=per_page))
 
 
 def test_list_products_rejects_bad_paging(shop):
     with pytest.raises(ValueError):
-        catalog.list_products(cards(shop), 0, 15)
+        catalog.list_products(*card_tables(shop), 0, 15)
     with pytest.raises(ValueError):
-        catalog.list_products(cards(shop), 1, 101)
+        catalog.list_products(*card_tables(shop), 1, 101)
 
 
 def test_gallery(shop, con):

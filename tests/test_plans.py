@@ -34,3 +34,9 @@ def test_sales_filters_reach_the_scan(spark, sf_dir):
 def test_partial_aggregation_before_shuffle(spark, sf_dir):
     text = plan_text(jobs.units_sold(spark, sf_dir, as_of=AS_OF))
     assert "partial_sum(quantity" in text
+
+
+def test_a_page_is_picked_before_variants_are_counted(spark, sf_dir):
+    plan = jobs.list_products(spark, sf_dir)._jdf.queryExecution().optimizedPlan().toString()
+    counted = plan[plan.index("count(1)"):]
+    assert "LeftSemi" in counted and "GlobalLimit 15" in counted[counted.index("LeftSemi"):]
