@@ -4,78 +4,42 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
+from stockyard.session import new_work_dir
 
-def _literal(value, dtype: T.DataType) -> Column:
-    if isinstance(dtype, T.StructType):
-        return F.struct(*[_literal(value[i], f.dataType).alias(f.name)
-                          for i, f in enumerate(dtype.fields)])
-    if isinstance(dtype, T.ArrayType):
-        if value is None:
-            return F.lit(None).cast(dtype)
-        return F.array(*[_literal(v, dtype.elementType) for v in value]).cast(dtype)
-    return F.lit(value).cast(dtype)
+# A row's monotonic id holds its partition above this bit and its place in the partition below.
+_PARTITION_BIT = 33
 
 
-# Groups up to this many rows are numbered by a plain window in one task.
-MAX_GROUP_ROWS = 2_000_000
-
-
-def rank_within(df: DataFrame, keys: list[str], order: list[Column], out: str,
-                slices: int | None = None, sample_per_slice: int = 20,
-                max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:
+def rank_within(df: DataFrame, keys: list[str], order: list[Column], out: str) -> DataFrame:
     """Add ``out`` = 1-based row number within each ``keys`` group.
 
     ``order`` lists ascending sort values (encode null placement with an
-    ``isNull`` flag) and must end in a unique tie-break.  A plain
-    ``row_number`` window sends each group to one task, so a group holding a
-    third of the rows becomes a straggler.  Here each row gets a slice number
-    from boundaries of a seeded sample of (keys, order): a large group spans
-    several contiguous slices, each (slice, group) numbers its own rows in
-    parallel, and a small table of per-slice counts turns local numbers into
-    group-wide ones.  The slice of a row depends only on its values, so a
-    recomputed partition lands in the same slice.
-
-    One partial aggregation first measures the largest group; when no group
-    exceeds ``max_group_rows`` the plain window is used, since then no task
-    can be overloaded.
+    ``isNull`` flag) and must end in a unique tie-break.  Rows are partitioned
+    by range of (keys, order), so a large group spans several partitions, and
+    written with their place; a row's number is its place less that of the
+    group's first row there, plus the group's rows in earlier partitions.
+    The written places also hold when executors are lost.
     """
     spark = df.sparkSession
-    sizes0 = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    largest, total = sizes0.agg(F.max("_n"), F.sum("_n")).first()
-    if not largest or largest <= max_group_rows:
-        w = Window.partitionBy(*keys).orderBy(*order)
-        return df.withColumn(out, F.row_number().over(w).cast("int"))
-    n = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sort_cols = [F.col(k) for k in keys] + list(order)
-    base = df.withColumn("_sk", F.struct(*[c.alias(f"k{i}") for i, c in enumerate(sort_cols)]))
-    sk_type = base.schema["_sk"].dataType
-    slice_col = F.lit(0)
-    if n > 1:
-        if total > 0:
-            fraction = min(1.0, sample_per_slice * n / total)
-            sample = [r[0] for r in base.select("_sk").sample(fraction=fraction, seed=17)
-                      .orderBy("_sk").collect()]
-            bounds = []
-            for i in range(1, n):
-                if sample:
-                    b = sample[min(len(sample) - 1, (len(sample) * i) // n)]
-                    if not bounds or b != bounds[-1]:
-                        bounds.append(b)
-            if bounds:
-                slice_col = sum((F.when(F.col("_sk") >= _literal(b, sk_type), 1).otherwise(0)
-                                 for b in bounds), F.lit(0))
-    local = base.withColumn("_slice", slice_col).withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_slice", *keys).orderBy("_sk")))
-    sizes = local.groupBy("_slice", *keys).agg(F.max("_local").alias("_n"))
-    before = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_slice", *keys,
-                           F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    joined = local.join(offsets, ["_slice", *keys], "inner")
-    return joined.withColumn(out, (F.col("_local") + F.col("_offset")).cast("int")).drop(
-        "_sk", "_slice", "_local", "_offset")
+    sort = [F.col(k) for k in keys] + list(order)
+    placed = (df.repartitionByRange(*sort).sortWithinPartitions(*sort)
+              .withColumn("_at", F.monotonically_increasing_id()))
+    path = new_work_dir(spark, "ranked")
+    placed.write.parquet(path)
+    placed = spark.read.schema(placed.schema).parquet(path).withColumn(
+        "_part", F.shiftright("_at", _PARTITION_BIT))
+    runs = placed.groupBy("_part", *keys).agg(F.min("_at").alias("_start"), F.count("*").alias("_rows"))
+    earlier = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    shifts = runs.select(
+        F.col("_part").alias("_run_part"), *[F.col(k).alias(f"_run_{k}") for k in keys],
+        (F.coalesce(F.sum("_rows").over(earlier), F.lit(0)) - F.col("_start") + 1).alias("_shift"))
+    same_run = F.col("_part") == F.col("_run_part")
+    for k in keys:
+        same_run &= F.col(k).eqNullSafe(F.col(f"_run_{k}"))
+    return placed.join(shifts, same_run).select(
+        *df.columns, (F.col("_at") + F.col("_shift")).cast("int").alias(out))
 
 
 def first_by(df: DataFrame, keys: list[str], order: list[Column], payload: list[str],

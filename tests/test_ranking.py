@@ -14,16 +14,21 @@ def _rows(n_hot=3000, n_cold=200, seed=3):
     return rows
 
 
-def test_sliced_rank_equals_window(spark):
-    df = spark.createDataFrame(_rows(), "g string, v int, id long")
+def test_rank_equals_window(spark):
+    rows = _rows() + [(None, 1, 20_001), (None, None, 20_000)]
+    df = spark.createDataFrame(rows, "g string, v int, id long")
     order = [F.col("v").isNull(), F.col("v"), F.col("id")]
     expected = df.withColumn("r", F.row_number().over(
         Window.partitionBy("g").orderBy(F.col("v").asc_nulls_last(), "id")))
-    # A tiny group limit forces the sliced path for the hot group.
-    got = rank_within(df, ["g"], order, "r", max_group_rows=100)
-    assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, expected.collect()), key=repr)
-    plain = rank_within(df, ["g"], order, "r")
-    assert sorted(map(tuple, plain.collect()), key=repr) == sorted(map(tuple, expected.collect()), key=repr)
+    whole = sorted(map(tuple, expected.collect()), key=repr)
+    assert sorted(map(tuple, rank_within(df, ["g"], order, "r").collect()), key=repr) == whole
+    # without merging of small partitions the hot group spans several
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        assert sorted(map(tuple, rank_within(df, ["g"], order, "r").collect()), key=repr) == whole
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert rank_within(df.limit(0), ["g"], order, "r").collect() == []
 
 
 def test_first_by_picks_min_and_max(spark):
