@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from stockyard.llm.common import stored, words_of
 
 MIN_LENGTH = 16
-VALUE = r"([A-Za-z0-9+/_.~-]{%d,}=*)" % MIN_LENGTH
+#: A name or a value; equals signs belong to it as padding, not between a name and its value.
+RUN = r"""[A-Za-z0-9+/_.~-]+(?:=++(?![A-Za-z0-9+/_.~"'-]))?"""
 
 #: Words beside a value that speak for a credential, and words that speak against one.
 SECRET_WORDS = ["password", "passwd", "pwd", "token", "secret", "key", "apikey", "auth", "bearer", "credential"]
@@ -25,26 +26,36 @@ DICTIONARY = ["your", "here", "example", "sample", "test", "dummy", "placeholder
               "image", "document", "data", "report", "final", "draft", "page", "http", "https", "www", "com", "org"]
 
 
+def _any_word(text: Column, words: list[str]) -> Column:
+    return text.rlike(r"(^|[^a-z0-9])(%s)([^a-z0-9]|$)" % "|".join(words))
+
+
 def candidates(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``word``, ``value``, ``before``, ``after`` for each long token that holds a digit and a letter."""
+    """``doc_id``, ``word``, ``value``, ``after``, ``before`` for each value that holds a digit and a letter.
+
+    A word may hold several values, as in links, settings and JSON.  ``before``
+    has the three words before it and the run just before the value, which is
+    its name in ``name=value``.  Values of fewer than ``MIN_LENGTH`` characters
+    count only where ``before`` speaks for a credential.
+    """
     words = F.col("_words")
-    long = F.transform(words, lambda w, i: F.when(
-        (F.char_length(w) >= MIN_LENGTH) & w.rlike("[0-9]") & w.rlike("[A-Za-z]"),
-        F.struct(i.alias("word"), w.alias("token"),
-                 F.concat_ws(" ", F.get(words, i - 3), F.get(words, i - 2), F.get(words, i - 1)).alias("before"),
+    mixed = lambda x: x.rlike("[0-9]") & x.rlike("[A-Za-z]")
+    before = lambda i: F.concat_ws(" ", F.get(words, i - 3), F.get(words, i - 2), F.get(words, i - 1))
+    tokens = F.transform(words, lambda w, i: F.when(
+        mixed(w) & ((F.char_length(w) >= MIN_LENGTH)
+                    | F.concat_ws(" ", before(i), w).rlike("(?i)" + "|".join(SECRET_WORDS))),
+        F.struct(i.alias("word"), w.alias("token"), before(i).alias("before"),
                  F.coalesce(F.get(words, i + 1), F.lit("")).alias("after"))))
-    token = F.regexp_replace("c.token", r"^\W*[A-Za-z_-]{2,20}[=:]", "")
-    value = F.regexp_extract(token, VALUE, 1)
+    runs = F.col("_runs")
+    values = F.transform(runs, lambda r, i: F.when(
+        mixed(r), F.struct(r.alias("value"), F.get(runs, i - 1).alias("name"))))
+    spaced = F.regexp_replace(F.concat_ws(" ", "c.before", "v.name"), "([a-z0-9])([A-Z])", "$1_$2")
     return (docs.select("doc_id", words_of(F.coalesce("text", F.lit(""))).alias("_words"))
-            .select("doc_id", F.explode(F.filter(long, lambda x: x.isNotNull())).alias("c"))
-            .select("doc_id", "c.word", value.alias("value"), "c.after",
-                    F.btrim(F.lower(F.concat_ws(" ", "c.before", F.regexp_extract("c.token", r"^\W*([A-Za-z_-]{2,20})[=:]", 1)))
-                            ).alias("before"))
-            .where((F.col("value") != "") & F.col("value").rlike("[0-9]") & F.col("value").rlike("[A-Za-z]")))
-
-
-def _any_word(text: Column, words: list[str]) -> Column:
-    return text.rlike(r"(^|[^a-z0-9])(%s)([^a-z0-9]|$)" % "|".join(words)).cast("double")
+            .select("doc_id", F.explode(F.filter(tokens, lambda x: x.isNotNull())).alias("c"))
+            .select("doc_id", "c", F.regexp_extract_all("c.token", F.lit(RUN), F.lit(0)).alias("_runs"))
+            .select("doc_id", "c", F.explode(F.filter(values, lambda x: x.isNotNull())).alias("v"))
+            .select("doc_id", "c.word", "v.value", "c.after", F.btrim(F.lower(spaced)).alias("before"))
+            .where((F.char_length("value") >= MIN_LENGTH) | _any_word(F.col("before"), SECRET_WORDS)))
 
 
 def _features() -> dict[str, Column]:
@@ -61,8 +72,8 @@ def _features() -> dict[str, Column]:
         "dictionary": known / size,
         "slashes": share("/"), "dots": share("[.]"), "dashes": share("[-_]"),
         "file_name": value.rlike(r"\.[a-z]{2,4}$").cast("double"),
-        "secret_words": _any_word(F.col("before"), SECRET_WORDS),
-        "harmless_words": _any_word(F.col("before"), HARMLESS_WORDS),
+        "secret_words": _any_word(F.col("before"), SECRET_WORDS).cast("double"),
+        "harmless_words": _any_word(F.col("before"), HARMLESS_WORDS).cast("double"),
     }
 
 
@@ -80,14 +91,16 @@ def fit_findings(labelled: DataFrame, max_rows: int = 20_000, seed: int = 17) ->
 def scan_secrets(docs: DataFrame, model: PipelineModel, threshold: float = 0.5) -> DataFrame:
     """``doc_id``, ``word``, ``masked`` value, ``length`` and ``probability`` of each likely credential.
 
-    Candidates are tokens of 16 characters or more with letters and digits.  The
+    Candidates are all values with letters and digits that have 16 characters or
+    more, or any length near a credential's name; a word can hold several.  The
     forest judges their length, character changes, known words, path marks and
     neighbouring words, and those below ``threshold`` are left out as false
     positives.  A null or empty text has none; repeated rows give repeated
     findings; extra columns are ignored.  One pass, no shuffle.
     """
+    shown = F.least(F.lit(4), F.floor(F.char_length("value") / 4).cast("int"))
     scored = model.transform(candidates(docs).withColumns(_features()))
     return (scored.withColumn("probability", vector_to_array("probability")[1])
             .where(F.col("probability") >= threshold)
-            .select("doc_id", "word", F.concat(F.substring("value", 1, 4), F.lit("...")).alias("masked"),
+            .select("doc_id", "word", F.concat(F.left("value", shown), F.lit("...")).alias("masked"),
                     F.char_length("value").alias("length"), "probability"))

@@ -224,6 +224,18 @@ def test_secret_candidates(spark):
         (1, "0a1b2c3d4e5f60718293", "say token ="), (2, "0a1b2c3d4e5f6071", "password")]
 
 
+def test_every_value_of_a_word_is_a_secret_candidate(spark):
+    # made-up credentials
+    key, short = "wJa1rXUtnFEMI/K7MDENG+bPxRfiCYz", "Ab3dEf6hIj"
+    rows = [(1, f"AWS_SECRET_ACCESS_KEY={key}=="), (2, f"https://host.example/callback?access_token={key}&state=on"),
+            (3, '{"description":"nothing-to-see-here","apiToken":"%s","dbPassword":"%s"}' % (key, short)),
+            (4, f"password={short}"), (5, f"password: {short}"), (6, f"chapter {short}")]
+    got = candidates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.value, r.before) for r in got) == [
+        (1, key + "==", "aws_secret_access_key"), (2, key, "access_token"), (3, short, "db_password"),
+        (3, key, "api_token"), (4, short, "password"), (5, short, "password:")]
+
+
 def test_components_of_a_long_chain(spark):
     edges = [(i, i + 1) for i in range(60)] + [(100, 101), (101, 100), (7, 7)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
