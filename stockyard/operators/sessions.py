@@ -93,26 +93,17 @@ def route_messages(events: DataFrame, known_commands: list[str] | None = None) -
                         "received_at", kind.alias("route"))
 
 
-def prompts_from_replies(events: DataFrame) -> DataFrame:
-    """Bot prompts evidenced by replies: (user_id, chat_id, session_type, prompt_message_id, shown_at).
+def set_expected_replies(sessions: DataFrame, prompts: DataFrame, as_of) -> DataFrame:
+    """Per live session, the latest bot prompt sent to that user in that chat and
+    session type: the message the next reply must answer, null if none was sent.
 
-    A reply names the prompt it answers, so that prompt was shown no later
-    than the reply's arrival.
+    Setting it counts as an update of the session but does not extend its lifetime.
     """
-    first = first_arrivals(events).filter(F.col("reply_to_message_id").isNotNull())
-    return first.groupBy("user_id", "chat_id", "session_type", F.col("reply_to_message_id").alias(
-        "prompt_message_id")).agg(F.min("received_at").alias("shown_at"))
-
-
-def set_expected_replies(sessions: DataFrame, prompts: DataFrame, as_of) -> DataFrame:
-    """Per live session, the latest prompt shown to that user in that chat and
-    session type: the message the next reply must answer."""
-    live = active_sessions(sessions, as_of)
-    latest = prompts.filter(F.col("shown_at") <= _ts(as_of)).groupBy("user_id", "chat_id", "session_type").agg(
-        F.max(F.struct("shown_at", "prompt_message_id"))["prompt_message_id"].alias(
-            "expected_reply_message_id"))
-    return live.join(latest, ["user_id", "chat_id", "session_type"], "left").select(
-        *SESSION_COLUMNS, "expected_reply_message_id")
+    latest = prompts.groupBy("user_id", "chat_id", "session_type").agg(
+        F.max(F.struct("sent_at", "prompt_id", "message_id")).alias("_prompt"))
+    return active_sessions(sessions, as_of).join(latest, ["user_id", "chat_id", "session_type"], "left").select(
+        "user_id", "session_type", "chat_id", F.col("_prompt.message_id").alias("expected_reply_message_id"),
+        F.greatest("updated_at", "_prompt.sent_at").alias("updated_at"), "expires_at")
 
 
 def match_replies(replies: DataFrame, expected: DataFrame, as_of) -> DataFrame:

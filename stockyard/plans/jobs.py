@@ -541,9 +541,8 @@ def route_messages(spark, root):
 
 
 def set_expected_replies(spark, root, as_of=None):
-    events = Shop(spark, root).draft_events
     t = latest_chat_time(spark, root) if as_of is None else as_of
-    return sess.set_expected_replies(upsert_sessions(spark, root), sess.prompts_from_replies(events), t)
+    return sess.set_expected_replies(upsert_sessions(spark, root), Shop(spark, root).bot_prompts, t)
 
 
 def match_replies(spark, root, as_of=None):

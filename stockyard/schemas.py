@@ -60,6 +60,9 @@ DRAFT_EVENTS = _struct(
     ("input", S), ("ts", TS), ("seq", L), ("message_id", L), ("reply_to_message_id", L),
     ("received_at", TS))
 
+BOT_PROMPTS = _struct(("prompt_id", L), ("user_id", L), ("chat_id", L), ("session_type", S),
+                      ("message_id", L), ("sent_at", TS))
+
 PRODUCT_SPECS = _struct(("id", L), ("product_id", L), ("spec_name", S), ("spec_value", S),
                         ("sort_order", I), ("created_at", TS), ("updated_at", TS))
 
@@ -76,6 +79,7 @@ TABLES: dict[str, T.StructType] = {
     "signup_events": SIGNUP_EVENTS,
     "media_files": MEDIA_FILES,
     "draft_events": DRAFT_EVENTS,
+    "bot_prompts": BOT_PROMPTS,
     "product_specs": PRODUCT_SPECS,
 }
 
