@@ -66,12 +66,17 @@ def regions(data: np.ndarray, at: np.ndarray, length: int) -> tuple[np.ndarray,
     return text[begin], begin, count, hashes.of(place, ANCHOR).view(np.int64), whole.view(np.int64)
 
 
+def _windows(at: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The region and the place in it of every window of regions that begin and end at ``at``."""
+    count = np.diff(at) - length + 1
+    region = np.repeat(np.arange(len(count)), count)
+    return region, np.arange(len(region)) - np.repeat(np.cumsum(count) - count, count)
+
+
 def _marked_windows(table: pa.Table, length: int) -> pa.Table:
     """Of windows given as regions' bytes, those that a smaller ``doc_id`` holds too, as runs."""
     data, at = utf8(pa.concat_arrays(table["bytes"].chunks))
-    count = np.diff(at) - length + 1
-    region = np.repeat(np.arange(len(count)), count)
-    start = np.arange(len(region)) - np.repeat(np.cumsum(count) - count, count)
+    region, start = _windows(at, length)
     code = _Hashes(data).of(at[region] + start, length)
     doc = table["doc_id"].to_numpy()[region]
     order = np.lexsort((doc, code))
@@ -104,7 +109,9 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 50, group_rows: int = 2
     Windows that share an anchor travel as one region.  A region that an
     earlier document holds whole is settled by its hash.  Only the first copy
     of a region whose anchor also has other surroundings is looked at byte by
-    byte, beside the regions of the same anchor.
+    byte, beside the regions of the same anchor.  Where more than ``group_rows``
+    regions share an anchor, each of their windows finds its first holder by a
+    128-bit hash instead, so that no task has to hold them together.
     """
     texts = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), "text")
 
@@ -124,8 +131,10 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 50, group_rows: int = 2
     found = (known.mapInArrow(cut, "row long, doc_id long, at int, windows int, anchor long, whole long")
              .withColumn("owner", F.min("doc_id").over(same))
              .withColumn("mixed", F.min("whole").over(near) < F.max("whole").over(near))
+             .withColumn("firsts", F.count_if(F.col("doc_id") == F.col("owner")).over(near))
              .where((F.col("doc_id") > F.col("owner")) | F.col("mixed"))
-             .select("row", "at", "windows", (F.col("doc_id") > F.col("owner")).alias("repeated"),
+             .select("row", "at", "windows", F.when(F.col("mixed") & (F.col("firsts") > group_rows), F.col("anchor")).alias("crowded"),
+                     (F.col("doc_id") > F.col("owner")).alias("repeated"),
                      F.col("whole").bitwiseXOR(F.col("doc_id")).bitwiseAND(F.lit((1 << FILTER_BITS) - 1)).alias("place")))
     found = stored(found, "repeated-regions")
     open_ = found.where("not repeated")
@@ -135,14 +144,17 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 50, group_rows: int = 2
               .agg(F.bitmap_construct_agg(F.bitmap_bit_position(F.col("place") + 1)).alias("bits")).toLocalIterator()):
         bits[r["part"] - 1] = np.frombuffer(r["bits"], np.uint8)
     bits = bits.ravel()
+    crowds = np.array([r[0] for r in found.where("crowded is not null").select("crowded").distinct().toLocalIterator()],
+                      np.int64)
 
-    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def fetch(batches: Iterator[pa.RecordBatch], crowded: bool = False) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in chunks(batch, "text"):
                 data, at = utf8(piece.column("text"))
                 text, begin, count, anchor, whole = regions(data, at, length)
                 place = (whole ^ piece.column("doc_id").to_numpy()[text]) & ((1 << FILTER_BITS) - 1)
                 use = np.flatnonzero((bits[place >> 3] >> (place & 7)) & 1)
+                use = use[np.isin(anchor[use], crowds) == crowded]
                 text, begin, count, anchor = text[use], begin[use], count[use], anchor[use]
                 size = count + length - 1
                 ends = np.concatenate([[0], np.cumsum(size)])
@@ -155,11 +167,29 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 50, group_rows: int = 2
                      pa.array((begin - at[text]).astype(np.int32)), pa.array(anchor), taken],
                     ["row", "doc_id", "at", "anchor", "bytes"])
 
+    def fetch_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in fetch(batches, crowded=True):
+            data, at = utf8(batch.column("bytes"))
+            region, start = _windows(at, length)
+            take = pa.array(region)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("row").take(take), batch.column("doc_id").take(take),
+                 pa.array(batch.column("at").to_numpy()[region] + start.astype(np.int32)),
+                 *(pa.array(_Hashes(x).of(at[region] + start, length).view(np.int64)) for x in (data, ~data))],
+                ["row", "doc_id", "at", "code", "code2"])
+
     groups = max(1, open_.count() // group_rows)
     closer = (known.mapInArrow(fetch, "row long, doc_id long, at int, anchor long, bytes binary")
               .groupBy(F.pmod("anchor", F.lit(groups)).alias("part"))
               .applyInArrow(lambda table: _marked_windows(table.drop(["anchor"]), length),
                             "row long, at int, windows int"))
+    if len(crowds):
+        windows = stored(known.mapInArrow(fetch_windows, "row long, doc_id long, at int, code long, code2 long"),
+                         "crowded-windows")
+        owners = (windows.groupBy("code", "code2").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last"))
+                  .where("owner < last").drop("last"))
+        closer = closer.unionByName(windows.join(owners, ["code", "code2"]).where("doc_id > owner")
+                                    .select("row", "at", F.lit(1).alias("windows")))
     marks = stored(found.where("repeated").select("row", "at", "windows").unionByName(closer)
                    .groupBy("row").agg(F.collect_list(F.struct("at", "windows")).alias("marks")), "marks")
 

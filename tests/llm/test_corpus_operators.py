@@ -8,6 +8,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from stockyard.llm import substrings
 from stockyard.llm.components import connected_components
 from stockyard.llm.decontaminate import contaminated, tile
 from stockyard.llm.language import fit_languages, label_languages
@@ -117,7 +118,8 @@ def test_near_duplicates(docs, texts, crowd):
     assert got == want
 
 
-def test_repeated_bytes(docs, texts):
+@pytest.mark.parametrize("group_rows", [1, 50])
+def test_repeated_bytes(docs, texts, group_rows):
     owner = {}
     for doc, text, *_ in sorted((t for t in texts if t[0] is not None), key=lambda t: t[0]):
         data = (text or "").encode()
@@ -132,10 +134,26 @@ def test_repeated_bytes(docs, texts):
                 gone[i:i + 50] = b"\1" * 50
         kept = bytes(b for b, g in zip(data, gone) if not g)
         want[(doc, len(data), sum(gone), len(re.findall(b"\1+", gone)), hashlib.sha256(kept).hexdigest())] += 1
-    got = remove_repeated_bytes(docs, group_rows=50).withColumn("kept", F.sha2("kept", 256))
+    got = remove_repeated_bytes(docs, group_rows=group_rows).withColumn("kept", F.sha2("kept", 256))
     assert collections.Counter(tuple(r) for r in got.collect()) == want
 
 
+def test_a_common_phrase_does_not_gather_in_one_group(spark, monkeypatch):
+    phrase = " this phrase of seventy bytes stands in every text, each time elsewhere "
+    around = lambda i: hashlib.sha512(b"%d" % i).hexdigest()
+    docs = spark.createDataFrame([(i, around(i) + phrase + around(-i - 1)) for i in range(400)], "doc_id long, text string")
+    look = substrings._marked_windows
+
+    def bounded(table, length):
+        assert table.num_rows <= 200, table.num_rows
+        return look(table, length)
+
+    monkeypatch.setattr(substrings, "_marked_windows", bounded)
+    removed = {r.doc_id: r.n_removed for r in remove_repeated_bytes(docs, group_rows=50).collect()}
+    assert removed.pop(0) == 0 and len(removed) == 399
+    assert all(len(phrase) <= n < len(phrase) + 20 for n in removed.values())
+
+
 def test_license_phrases_and_notices(spark):
     rows = [(1, "x Apache License. The MIT-license; cc by"), (2, None), (3, "released under MIT"), (3, ""),
             (4, "This program is free software: you can redistribute it or modify it under the terms of the new GNU"
