@@ -209,7 +209,7 @@ def replicate_media_links(plan: DataFrame, replica_products: DataFrame,
                           replica_variants: DataFrame) -> DataFrame:
     """Resolve published files' SKUs again in a second catalog.
 
-    (path, sku, entity_type, url, replica_entity_id, outcome): 'registered'
+    The plan's link columns with ``replica_entity_id`` and ``outcome``: 'registered'
     when the replica has the SKU for that entity type, else 'missing'.
     """
     keys = (first_by(replica_products, ["sku"], [F.col("id")], ["id"])
@@ -219,6 +219,6 @@ def replicate_media_links(plan: DataFrame, replica_products: DataFrame,
                                  F.col("id").alias("replica_entity_id"))))
     j = plan.select("path", "sku", "entity_type", "url", "sort_order", "is_primary", "alt_text").join(
         keys, ["entity_type", "sku"], "left")
-    return j.select("path", "sku", "entity_type", "url", "replica_entity_id",
+    return j.select("path", "sku", "entity_type", "url", "sort_order", "is_primary", "alt_text", "replica_entity_id",
                     F.when(F.col("replica_entity_id").isNull(), F.lit("missing"))
                     .otherwise(F.lit("registered")).alias("outcome"))

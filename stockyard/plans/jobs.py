@@ -25,7 +25,7 @@ from stockyard.session import new_work_dir, ship_package
 from stockyard.sources.media import scan_media as scan_media_files
 from stockyard.sources.sinks import write_json_lines, write_table
 from stockyard.sources.tables import Shop as ShopTables
-from stockyard.sources.tables import stream_table
+from stockyard.sources.tables import empty, stream_table
 from stockyard.streaming import drafts as drafts_stream
 from stockyard.streaming import onboarding as onboarding_stream
 from stockyard.streaming import sessions as sessions_stream
@@ -419,11 +419,26 @@ def purge_entity_images(spark, root, media_root=MEDIA_ROOT):
                                      s.image_entities)
 
 
-def replicate_media_links(spark, root, media_root=MEDIA_ROOT, base_url=media.DEFAULT_BASE_URL):
-    """Resolve the planned files again in a second catalog (here: the same folder's catalog)."""
+def replicate_media_links(spark, root, media_root=MEDIA_ROOT, base_url=media.DEFAULT_BASE_URL,
+                          as_of=None, out_dir=None):
+    """Publish the drop folder and register its images in the replica catalog too.
+
+    Writes the replica's new ``images`` and ``image_entities`` rows and returns
+    the outcome of each published file, with the number of misses in ``n_missing``.
+    """
     s = Shop(spark, root)
-    plan = ingest_media_dry_run(spark, root, media_root, base_url, clean_first=True)
-    return media.replicate_media_links(plan, s.products, s.product_variants)
+    t = _as_of(spark, root, as_of)
+    published = ingest_media(spark, root, media_root, base_url, clean_first=True, as_of=t)
+    out = out_dir or new_work_dir(spark, "media_replica")
+    write_table(media.replicate_media_links(published, s.replica_products, s.replica_variants), f"{out}/outcomes")
+    outcomes = spark.read.parquet(f"{out}/outcomes")
+    found = outcomes.filter(F.col("outcome") == "registered").withColumnRenamed("replica_entity_id", "entity_id")
+    images, links = media.register_images(found, found.select("path", F.lit("published").alias("status")),
+                                          empty(spark, "images"), empty(spark, "image_entities"), t)
+    write_table(images, f"{out}/images.parquet")
+    write_table(links, f"{out}/image_entities.parquet")
+    misses = outcomes.agg(F.count_if(F.col("outcome") == "missing").alias("n_missing"))
+    return outcomes.crossJoin(F.broadcast(misses))
 
 
 # Users -----------------------------------------------------------------------

@@ -81,6 +81,8 @@ TABLES: dict[str, T.StructType] = {
     "draft_events": DRAFT_EVENTS,
     "bot_prompts": BOT_PROMPTS,
     "product_specs": PRODUCT_SPECS,
+    "replica_products": PRODUCTS,
+    "replica_variants": PRODUCT_VARIANTS,
 }
 
 # Columns the shop schema declares NOT NULL, per table.

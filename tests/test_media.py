@@ -137,3 +137,21 @@ def test_purge_rows(spark):
     got = {(r.table_name, r.id) for r in media.purge_entity_images(resolved, images, links).collect()}
     assert got == {("image_entities", 1), ("image_entities", 2), ("image_entities", 4),
                    ("images", 100), ("images", 102)}
+
+
+def test_links_are_registered_in_the_replica_catalog(spark, sf_dir, scratch_dir):
+    from stockyard.plans import jobs
+    rows = jobs.replicate_media_links(spark, sf_dir, out_dir=f"{scratch_dir}/replica").collect()
+    read = lambda table: spark.read.parquet(f"{sf_dir}/{table}.parquet").select("id", "sku").collect()
+    known = {(kind, r.id, r.sku) for kind, table in [("product", "replica_products"), ("product_variant", "replica_variants")]
+             for r in read(table)}
+    skus = {(kind, sku) for kind, _, sku in known}
+    found = [r for r in rows if r.outcome == "registered"]
+    assert found and all((r.entity_type, r.replica_entity_id, r.sku) in known for r in found)
+    missing = [r for r in rows if r.outcome == "missing"]
+    assert missing and not any((r.entity_type, r.sku) in skus for r in missing)
+    assert {r.n_missing for r in rows} == {len(missing)}
+    links = spark.read.parquet(f"{scratch_dir}/replica/image_entities.parquet")
+    images = spark.read.parquet(f"{scratch_dir}/replica/images.parquet").withColumnRenamed("id", "image_id")
+    assert (sorted((r.entity_type, r.entity_id, r.url) for r in links.join(images, "image_id").collect())
+            == sorted((r.entity_type, r.replica_entity_id, r.url) for r in found))
