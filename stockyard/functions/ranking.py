@@ -12,8 +12,8 @@ from stockyard.session import new_work_dir
 _PARTITION_BIT = 33
 
 
-def rank_within(df: DataFrame, keys: list[str], order: list[Column], out: str) -> DataFrame:
-    """Add ``out`` = 1-based row number within each ``keys`` group.
+def rank_within(df: DataFrame, keys: list[str], order: list[Column], out: str, kind: str = "int") -> DataFrame:
+    """Add ``out`` = 1-based row number of type ``kind`` within each ``keys`` group.
 
     ``order`` lists ascending sort values (encode null placement with an
     ``isNull`` flag) and must end in a unique tie-break.  Rows are partitioned
@@ -39,7 +39,7 @@ def rank_within(df: DataFrame, keys: list[str], order: list[Column], out: str) -
     for k in keys:
         same_run &= F.col(k).eqNullSafe(F.col(f"_run_{k}"))
     return placed.join(shifts, same_run).select(
-        *df.columns, (F.col("_at") + F.col("_shift")).cast("int").alias(out))
+        *df.columns, (F.col("_at") + F.col("_shift")).cast(kind).alias(out))
 
 
 def first_by(df: DataFrame, keys: list[str], order: list[Column], payload: list[str],
