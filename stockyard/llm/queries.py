@@ -5,16 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockyard.llm.common import documents
+from stockyard.llm.common import documents, lower_ascii
 from stockyard.llm.decontaminate import contaminated
 from stockyard.llm.language import fit_languages, label_languages
 from stockyard.llm.licenses import scan_licenses
 from stockyard.llm.line_dedup import drop_repeated_lines
+from stockyard.llm.manifest import digest, fold, merkle_manifest, row_digest, siblings
 from stockyard.llm.mixing import mix_documents
 from stockyard.llm.near_duplicates import near_duplicates
+from stockyard.llm.personal_data import KINDS, find_personal_data, fit_personal_data
 from stockyard.llm.quality import quality_rules
 from stockyard.llm.substrings import remove_repeated_bytes
 from stockyard.llm.toxicity import fit_toxicity, score_toxicity
+from stockyard.llm.whitening import fit_whitening, whiten, whole_steps
+from stockyard.session import ship_package
 
 
 #: A fixed quarter of the ids is never learned from, so that held-out accuracy can be measured.
@@ -98,3 +102,41 @@ def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: bytes before, bytes and runs removed, and a digest of what is left."""
     return (remove_repeated_bytes(documents(spark, folder))
             .select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")))
+
+
+def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its digest, its source's, the dataset's, and whether its proof holds.
+
+    A fixed fifth of the documents is checked with its text in lower case, as
+    if somebody had changed it; their proofs fail where that alters the text.
+    """
+    fields = lambda text: [F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars"), text]
+    leaves = documents(spark, folder).select(
+        "doc_id", "source", row_digest(fields(F.col("text"))).alias("leaf"),
+        F.when(F.expr("crc32(cast(doc_id as string)) % 5 = 0"),
+               row_digest(fields(lower_ascii(F.col("text"))))).alias("tampered"))
+    folded = fold(F.coalesce("tampered", "leaf"), F.col("path"))
+    return (merkle_manifest(leaves, "source", [F.col("doc_id"), F.col("leaf")])
+            .select("doc_id", "leaf", "subroot", "root", digest(siblings(F.col("path"))).alias("proof_sha256"),
+                    folded.alias("folded_root"))
+            .withColumn("verified", F.col("folded_root") == F.col("root")))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: how much personal data the plain patterns find, and all spans as text."""
+    docs = documents(spark, folder).select("doc_id", "text")
+    spans = F.col("spans")
+    text = lambda found: F.array_join(F.transform(found, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    plain = F.filter(spans, lambda s: s["plain"])
+    kinds = F.transform(plain, lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in KINDS]
+    return (find_personal_data(docs, fit_personal_data(docs))
+            .select("doc_id", *counts, F.sha2(text(plain), 256).alias("base_sha256"), text(spans).alias("spans")))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Per vector and leading component: its whitened coordinate."""
+    ship_package(spark)
+    vectors = spark.read.parquet(f"{folder.rstrip('/')}/embeddings.parquet").select("vec_id", "embedding")
+    steps = whole_steps(vectors, "embedding")
+    return whiten(steps, "embedding", fit_whitening(steps, "embedding"), ["vec_id"])
