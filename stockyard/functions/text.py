@@ -80,15 +80,6 @@ def slugify_ascii(col) -> Column:
     return F.regexp_replace(s, "^-+|-+\\z", "")
 
 
-def slug_family(col) -> Column:
-    """A slug with every trailing '-<digits>' group removed.
-
-    Two slugs whose counter candidates (``base``, ``base-1``, ...) can meet
-    always share a family, so suffix assignment never looks across families.
-    """
-    return F.regexp_replace(_c(col), "(-[0-9]+)+\\z", "")
-
-
 def plain_decimal_text(col) -> Column:
     """Decimal as text without trailing fractional zeros: 980.00 -> '980', 19.90 -> '19.9'."""
     text = _c(col).cast("string")

@@ -118,6 +118,64 @@ def units_sold(items: DataFrame, orders: DataFrame, as_of, days: int = 30) -> Da
     return lines.groupBy("product_id").agg(F.sum("quantity").cast("long").alias("units"))
 
 
+#: Products of one order that one task pairs with as many others; larger orders are cut into such parts.
+PRODUCTS_PER_PART = 200
+
+
+def bought_together(items: DataFrame, orders: DataFrame, products: DataFrame, k: int = 6) -> DataFrame:
+    """(product_id, position, other_id, orders): per sellable product the ``k`` sellable products
+    most often in the same sold order, ties by smaller id.
+
+    Repeated lines of a product count once per order; lines without a positive
+    quantity don't count.  Every pair is counted once and then read both ways.
+    An order with many products is cut into parts, and each pair of parts is a
+    join key of its own, so no order has to fit one task.
+    """
+    sold = orders.where(F.col("status").isin(SOLD_STATUSES)).select(F.col("id").alias("order_id"))
+    sellable = products.where("ready_for_sale").select(F.col("id").alias("product_id"))
+    held = (items.where("quantity > 0").select("order_id", "product_id")
+            .join(sold, "order_id", "left_semi").join(sellable, "product_id", "left_semi").distinct())
+    parts = held.groupBy("order_id").agg(F.ceil(F.count("*") / PRODUCTS_PER_PART).alias("_parts"))
+    held = held.join(parts.where("_parts > 1"), "order_id", "left").withColumn(
+        "_parts", F.coalesce("_parts", F.lit(1)))
+    own = F.pmod(F.xxhash64("product_id"), F.col("_parts"))
+    every = F.explode(F.sequence(F.lit(0).cast("long"), F.col("_parts") - 1))
+    low = held.select("order_id", F.col("product_id").alias("_low"), own.alias("_a"), every.alias("_b"))
+    high = held.select("order_id", F.col("product_id").alias("_high"), own.alias("_b"), every.alias("_a"))
+    pairs = (low.join(high, ["order_id", "_a", "_b"]).where("_low < _high")
+             .groupBy("_low", "_high").agg(F.count("*").alias("orders")))
+    both = pairs.select(F.explode(F.array(
+        F.struct(F.col("_low").alias("product_id"), F.col("_high").alias("other_id")),
+        F.struct(F.col("_high").alias("product_id"), F.col("_low").alias("other_id")))).alias("p"), "orders")
+    # the limit on the rank lets Spark keep k rows per product and task before the shuffle
+    best = Window.partitionBy("product_id").orderBy(F.desc("orders"), "other_id")
+    return (both.select("p.product_id", "p.other_id", "orders")
+            .withColumn("position", F.row_number().over(best)).where(F.col("position") <= k)
+            .select("product_id", "position", "other_id", "orders"))
+
+
+def daily_sales(items: DataFrame, orders: DataFrame) -> DataFrame:
+    """(day, currency, orders, units, revenue) of sold orders by UTC day of creation.
+
+    Lines are summed per order first, so an order's total counts once.
+    """
+    total = F.col("subtotal") - F.col("discount_total") + F.col("shipping_total") + F.col("tax_total")
+    sold = orders.where(F.col("status").isin(SOLD_STATUSES) & F.col("created_at").isNotNull()).select(
+        F.col("id").alias("order_id"), F.to_date("created_at").alias("day"), "currency", total.alias("_total"))
+    units = items.groupBy("order_id").agg(F.sum("quantity").alias("_units"))
+    return (sold.join(units, "order_id", "left").groupBy("day", "currency")
+            .agg(F.count("*").alias("orders"), F.coalesce(F.sum("_units"), F.lit(0)).alias("units"),
+                 F.sum("_total").cast("decimal(22,2)").alias("revenue")))
+
+
+def restock_report(products: DataFrame, sales: DataFrame) -> DataFrame:
+    """Sellable products that sold more than is left: free stock, units sold and the difference."""
+    free = F.col("stock_count").cast("long") - F.col("reserved_count")
+    return (products.where("ready_for_sale").select(F.col("id").alias("product_id"), "sku", free.alias("available"))
+            .join(sales, "product_id").where("units > 0 and units > available")
+            .withColumn("shortfall", F.col("units") - F.col("available")))
+
+
 def hot_selling(cards: DataFrame, sales: DataFrame, k: int = 6) -> DataFrame:
     """Top ``k`` cards by units sold, then newest, then id; unsold cards fill the rest."""
     ranked = (cards.join(sales.withColumnRenamed("product_id", "id"), "id", "left")

@@ -1,4 +1,4 @@
-"""Cleaning spreadsheet feeds: typed rows, duplicates, parents, slugs and public ids.
+"""Cleaning spreadsheet feeds: typed rows, duplicates, parents, slug text and public ids.
 
 Row order matters in a sheet (duplicates, slug counters and patches all
 follow it), and Spark has no row order, so every feed row carries its sheet
@@ -11,9 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockyard.functions import ids
-from stockyard.functions.ordered import fold_batches, sorted_by_key
-from stockyard.functions.ranking import first_by, rank_within
-from stockyard.functions.text import lenient_int, lenient_money, slug_family, slugify, slugify_ascii, trim_ws
+from stockyard.functions.ranking import first_by
+from stockyard.functions.text import lenient_int, lenient_money, slugify, slugify_ascii, trim_ws
 
 HEADER_ROW = 1
 
@@ -136,57 +135,6 @@ def slugify_catalog_ascii(products: DataFrame) -> DataFrame:
     return products.select("id", slugify_ascii("name").alias("slug"))
 
 
-def _suffix(base, n):
-    return F.when(n == 0, base).otherwise(F.concat(base, F.lit("-"), n.cast("string")))
-
-
-SLUG_COLUMNS = ["sku", "first_row_no", "base_slug", "slug"]
-
-
-def _sequential_slugs(batches):
-    """Ordered pass over family-sorted rows: each row takes the first free candidate."""
-    def fold_rows(family, state, pdf, a, b):
-        taken, next_try = state if state is not None else (set(), {})
-        out = []
-        part = pdf.iloc[a:b]
-        for sku, first, base in zip(part["sku"], part["first_row_no"], part["base_slug"]):
-            j = next_try.get(base, 0)
-            while True:
-                cand = base if j == 0 else f"{base}-{j}"
-                if cand not in taken:
-                    break
-                j += 1
-            taken.add(cand)
-            next_try[base] = j + 1
-            out.append({"sku": sku, "first_row_no": int(first), "base_slug": base, "slug": cand})
-        return (taken, next_try), out
-
-    yield from fold_batches(batches, "_family", fold_rows, lambda family, state: [], SLUG_COLUMNS)
-
-
-def assign_unique_slugs(winners: DataFrame) -> DataFrame:
-    """Give each row, in ``first_row_no`` order, the first unused of base, base-1, base-2, ...
-
-    Candidates of two bases can only meet inside one *family* (the base with
-    trailing ``-<digits>`` groups removed).  Families with a single distinct
-    base need no ordered pass: the n-th row takes ``base-n``, computed with a
-    skew-safe rank.  Only families mixing several bases take an ordered pass
-    (family-partitioned, sorted by feed position, memory-bounded).
-    """
-    rows = winners.select("sku", "first_row_no", slugify("name").alias("base_slug")).withColumn(
-        "_family", slug_family(F.col("base_slug")))
-    fam = rows.groupBy("_family").agg(F.count_distinct("base_slug").alias("_bases"))
-    rows = rows.join(fam, "_family")
-    simple = rank_within(rows.filter(F.col("_bases") == 1), ["base_slug"],
-                         [F.col("first_row_no"), F.col("sku")], "_n")
-    simple = simple.select("sku", "first_row_no", "base_slug",
-                           _suffix(F.col("base_slug"), F.col("_n") - 1).alias("slug"))
-    mixed_rows = rows.filter(F.col("_bases") > 1).select("_family", "sku", "first_row_no", "base_slug")
-    mixed = sorted_by_key(mixed_rows, ["_family"], ["first_row_no", "sku"]).mapInPandas(
-        _sequential_slugs, "sku string, first_row_no long, base_slug string, slug string")
-    return simple.unionByName(mixed)
-
-
 def assign_public_ids(products: DataFrame, variants: DataFrame, product_feed: DataFrame,
                       variant_feed: DataFrame) -> DataFrame:
     """Public ids for SKUs a sync would insert: 16 characters for products, 12 for variants.

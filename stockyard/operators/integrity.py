@@ -150,33 +150,6 @@ def grand_totals(orders: DataFrame) -> DataFrame:
     return orders.select("id", total.try_cast("decimal(12,2)").alias("grand_total"))
 
 
-def cascade_delete_products(products: DataFrame, variants: DataFrame, items: DataFrame,
-                            requested: DataFrame) -> DataFrame:
-    """Outcome rows of deleting ``requested`` product ids under the schema's rules.
-
-    A product is blocked while an order line references it or one of its
-    variants; otherwise it is deleted with all its variants.
-    """
-    req = requested.select(F.col(requested.columns[0]).alias("id")).distinct()
-    req = req.join(products.select("id"), "id", "left_semi")
-    # Order lines are the largest table: reduce them to distinct referenced
-    # keys first (a map-side partial aggregation), then join small key sets.
-    by_product = items.select(F.col("product_id").alias("id")).distinct()
-    by_variant = (items.select(F.col("variant_id").alias("vid")).filter(F.col("vid").isNotNull()).distinct()
-                  .join(variants.select(F.col("id").alias("vid"), F.col("product_id").alias("id")), "vid")
-                  .select("id"))
-    blockers = by_product.unionByName(by_variant).distinct()
-    blocked = req.join(blockers, "id", "left_semi")
-    deleted = req.join(blockers, "id", "left_anti")
-    variant_rows = variants.select("id", F.col("product_id").alias("pid")).join(
-        deleted.select(F.col("id").alias("pid")), "pid", "left_semi")
-    return (deleted.select(F.lit("products").alias("table_name"), "id", F.lit("deleted").alias("outcome"))
-            .unionByName(blocked.select(F.lit("products").alias("table_name"), "id",
-                                        F.lit("blocked").alias("outcome")))
-            .unionByName(variant_rows.select(F.lit("product_variants").alias("table_name"), "id",
-                                             F.lit("deleted").alias("outcome"))))
-
-
 # Declared defaults per table (applied only to columns a row omits).
 def defaults(table: str, as_of) -> dict[str, Column]:
     ts = _ts(as_of)
@@ -200,9 +173,17 @@ def defaults(table: str, as_of) -> dict[str, Column]:
 
 def apply_defaults(df: DataFrame, table: str, as_of) -> DataFrame:
     """Complete rows that omit columns: declared defaults fill omitted columns,
-    other omitted columns are null, and an explicit null stays null."""
+    other omitted columns are null, and an explicit null stays null.
+
+    A product's omitted ``uuid`` derives from its other columns, so a repeated
+    run gives the same one; equal rows would share it.
+    """
     schema = schemas.TABLES[table]
     fills = defaults(table, as_of)
+    if table == "products":
+        digest = F.sha2(F.to_json(F.struct(*df.columns)), 256)
+        sizes = [(1, 8), (9, 4), (13, 4), (17, 4), (21, 12)]
+        fills["uuid"] = F.concat_ws("-", *[F.substring(digest, start, size) for start, size in sizes])
     cols = []
     for field in schema.fields:
         if field.name in df.columns:

@@ -112,3 +112,28 @@ def match_replies(replies: DataFrame, expected: DataFrame, as_of) -> DataFrame:
     keys = live.select("user_id", "chat_id", F.col("expected_reply_message_id").alias("reply_to_message_id"))
     return (replies.filter(F.col("reply_to_message_id").isNotNull())
             .join(keys, ["user_id", "chat_id", "reply_to_message_id"], "left_semi"))
+
+
+def open_drafts(users: DataFrame, drafts: DataFrame, as_of) -> DataFrame:
+    """The draft each of ``users`` (user_id) works on at ``as_of``: the live one, or a new empty one.
+
+    A draft is live until it is completed or cancelled or its lifetime ends.
+    Opening it changes nothing; a new draft lives for 24 hours.
+    """
+    t = _ts(as_of)
+    live = drafts.where((F.col("expires_at") > t) & ~F.col("fsm_state").isin("completed", "cancelled"))
+    kept = [f.name for f in live.schema.fields if f.name not in ("user_id", "session_type", "updated_at")]
+    fresh = {"fsm_state": F.lit("init"), "specs": F.array().cast("array<string>"),
+             "image_file_ids": F.array().cast("array<string>"),
+             "expires_at": t + F.make_dt_interval(hours=F.lit(LIFETIME_HOURS))}
+    is_new = F.col("session_type").isNull()
+    return users.select("user_id").distinct().join(live, "user_id", "left").select(
+        "user_id", is_new.alias("is_new"),
+        *[F.when(is_new, fresh.get(c, F.lit(None))).otherwise(F.col(c)).alias(c) for c in kept])
+
+
+def new_draft_writes(opened: DataFrame, sessions: DataFrame, as_of) -> DataFrame:
+    """Session writes for the new drafts, in the chat where the user was last seen."""
+    chats = sessions.where(F.col("session_type") == SESSION_TYPE).select("user_id", "session_type", "chat_id")
+    return opened.where("is_new").select("user_id").join(chats, "user_id").withColumns(
+        {"created_at": _ts(as_of), "updated_at": _ts(as_of)})

@@ -12,12 +12,17 @@ historical snapshot means "as of the end of the data" and is reproducible.
 
 from __future__ import annotations
 
+import logging
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockyard import schemas
 from stockyard.functions import ids
-from stockyard.operators import approx, catalog, drafts, feeds, integrity, inventory, media
+from stockyard.operators import (
+    approx, catalog, comparison, deletion, drafts, feeds, integrity, inventory, media, slugs,
+)
 from stockyard.operators import sessions as sess
 from stockyard.operators import users as users_ops
 from stockyard.plans import media_ingest, onboarding, sync
@@ -25,12 +30,14 @@ from stockyard.session import new_work_dir, ship_package
 from stockyard.sources.media import scan_media as scan_media_files
 from stockyard.sources.sinks import write_json_lines, write_table
 from stockyard.sources.tables import Shop as ShopTables
-from stockyard.sources.tables import empty, stream_table
+from stockyard.sources.tables import as_keys, empty, stream_table
 from stockyard.streaming import drafts as drafts_stream
 from stockyard.streaming import onboarding as onboarding_stream
 from stockyard.streaming import sessions as sessions_stream
 from stockyard.streaming import units_sold as units_stream
 
+log = logging.getLogger(__name__)
+
 MEDIA_ROOT = media.DEFAULT_ROOT
 SHOP_TABLES = ["products", "product_variants", "images", "image_entities", "shop_orders",
                "order_items", "users"]
@@ -102,6 +109,25 @@ def hot_selling(spark, root, as_of=None, days=30, k=6):
     return catalog.hot_selling(product_cards(spark, root), sales, k)
 
 
+def bought_together(spark, root, k=6):
+    s = Shop(spark, root)
+    return catalog.bought_together(s.order_items, s.shop_orders, s.products, k)
+
+
+def daily_sales(spark, root):
+    s = Shop(spark, root)
+    return catalog.daily_sales(s.order_items, s.shop_orders)
+
+
+def restock_report(spark, root, as_of=None, days=30):
+    return catalog.restock_report(Shop(spark, root).products, units_sold(spark, root, as_of, days))
+
+
+def compare_catalogs(spark, root):
+    s = Shop(spark, root)
+    return comparison.compare_catalogs(s.products, s.product_variants, s.replica_products, s.replica_variants)
+
+
 def list_products(spark, root, page=1, per_page=15):
     s = Shop(spark, root)
     return catalog.list_products(s.products, s.product_variants, s.image_entities, s.images, page, per_page)
@@ -206,7 +232,7 @@ def slugify_catalog_ascii(spark, root):
 
 
 def assign_unique_slugs(spark, root):
-    return feeds.assign_unique_slugs(dedupe_keep_last(spark, root))
+    return slugs.assign_unique_slugs(dedupe_keep_last(spark, root))
 
 
 def assign_public_ids(spark, root):
@@ -255,29 +281,54 @@ def sync_products(spark, root, as_of=None):
     return _sync_products(spark, root, as_of)["products"].select(*PRODUCT_SYNC_COLUMNS)
 
 
-def product_feed_writeback(spark, root, as_of=None):
-    return _sync_products(spark, root, as_of)["patches"]
+def product_feed_writeback(spark, root):
+    """The patches of a product sync, from its merge outcomes alone."""
+    s = Shop(spark, root)
+    winners = feeds.product_feed_winners(s.product_feed, s.variant_feed)
+    return inventory.product_feed_writeback(s.product_feed, inventory.merge_outcomes(s.products, winners))
 
 
 def sync_variants(spark, root, as_of=None):
     return _sync_variants(spark, root, as_of)["product_variants"].select(*VARIANT_SYNC_COLUMNS)
 
 
-def variant_feed_writeback(spark, root, as_of=None):
-    return _sync_variants(spark, root, as_of)["patches"]
+def _priced_variants(s: ShopTables) -> DataFrame:
+    return sync.variant_merge_inputs(s.products, s.variant_feed)[0]
+
 
+def variant_feed_writeback(spark, root):
+    """The patches of a variant sync, from its merge outcomes alone."""
+    s = Shop(spark, root)
+    return inventory.variant_feed_writeback(
+        s.variant_feed, inventory.merge_outcomes(s.product_variants, _priced_variants(s)))
 
-def parent_stock_rollup(spark, root, as_of=None):
-    return _sync_variants(spark, root, as_of)["rollup"].select("parent_sku", "product_id", "total_stock")
 
+def parent_stock_rollup(spark, root):
+    s = Shop(spark, root)
+    return inventory.touched_parent_stock(s.product_variants, _priced_variants(s))
 
-def parent_stock_writeback(spark, root, as_of=None):
-    return _sync_variants(spark, root, as_of)["parent_patches"]
 
+def parent_stock_writeback(spark, root):
+    return inventory.parent_stock_writeback(Shop(spark, root).product_feed, parent_stock_rollup(spark, root))
 
-def apply_parent_stock(spark, root, as_of=None):
-    return _sync_variants(spark, root, as_of)["products"].select(
-        "id", "sku", "stock_count", "updated_at", "action")
+
+def apply_parent_stock(spark, root, as_of=None, out_dir=None):
+    """Write the next ``products.parquet`` and its ``counts`` (updated, total); return the changed columns."""
+    out = out_dir or new_work_dir(spark, "parent_stock")
+    write_table(inventory.apply_parent_stock(Shop(spark, root).products, parent_stock_rollup(spark, root),
+                                             _as_of(spark, root, as_of)), f"{out}/products.parquet")
+    products = spark.read.parquet(f"{out}/products.parquet")
+    write_table(products.agg(F.count_if(F.col("action") == "updated").alias("updated"),
+                             F.count("*").alias("total")), f"{out}/counts")
+    return products.select("id", "sku", "stock_count", "updated_at", "action")
+
+
+def sync_rejects(spark, root, out_dir=None):
+    """Write the rows that both syncs reject to ``rejects`` and return them."""
+    s = Shop(spark, root)
+    out = out_dir or new_work_dir(spark, "sync_rejects")
+    write_table(sync.sync_rejects(s.products, s.product_variants, s.product_feed, s.variant_feed), f"{out}/rejects")
+    return spark.read.parquet(f"{out}/rejects")
 
 
 def sync_inventory_cycle(spark, root, as_of=None):
@@ -337,30 +388,73 @@ def integrity_audit(spark, root, provider="idp"):
     return spark.read.parquet(f"{out}/summary")
 
 
-def cascade_delete(spark, root):
-    """Delete unsellable products under the cascade rules; write next snapshots."""
-    s = Shop(spark, root)
-    requested = s.products.filter(~F.col("ready_for_sale")).select("id")
-    out = new_work_dir(spark, "cascade_delete")
-    write_table(integrity.cascade_delete_products(s.products, s.product_variants, s.order_items, requested),
-                f"{out}/outcomes")
+def _delete(spark, root, table, requested, out):
+    """Delete ids from ``table`` with all that depends on them: write the outcomes and the next snapshots."""
+    tables = _shop_tables(spark, root)
+    write_table(deletion.delete_rows(tables, table, requested), f"{out}/outcomes")
     outcomes = spark.read.parquet(f"{out}/outcomes")
-    deleted = outcomes.filter(F.col("outcome") == "deleted")
-    write_table(s.products.join(deleted.filter(F.col("table_name") == "products").select("id"), "id",
-                                "left_anti"), f"{out}/products.parquet")
-    write_table(s.product_variants.join(deleted.filter(F.col("table_name") == "product_variants")
-                                        .select("id"), "id", "left_anti"), f"{out}/product_variants.parquet")
+    deleted = outcomes.where(F.col("outcome") == "deleted")
+    for name in deletion.tables_reached(table):
+        write_table(deletion.without_rows(tables[name], name, deleted), f"{out}/{name}.parquet")
     return outcomes
 
 
-def apply_defaults(spark, root, as_of=None):
-    """Products as a sync would insert them (only the sheet's fields), completed with defaults."""
+def cascade_delete(spark, root, out_dir=None):
+    """Delete unsellable products and their variants, unless an order line names one of them."""
+    requested = Shop(spark, root).products.filter(~F.col("ready_for_sale")).select("id")
+    return _delete(spark, root, "products", requested, out_dir or new_work_dir(spark, "cascade_delete"))
+
+
+def delete_orders(spark, root, order_ids=None, out_dir=None):
+    """Delete orders (default: all canceled ones) with their lines."""
+    requested = as_keys(spark, order_ids, "id", "long")
+    if requested is None:
+        requested = Shop(spark, root).shop_orders.where(F.col("status") == "canceled").select("id")
+    out = out_dir or new_work_dir(spark, "delete_orders")
+    return _delete(spark, root, "shop_orders", requested, out).select("table_name", "id")
+
+
+def delete_images(spark, root, image_ids=None, out_dir=None):
+    """Delete images (default: all unused ones) with their links.
+
+    ``stale_files`` lists the URLs that no remaining image has, for the
+    store's owner to delete.
+    """
     s = Shop(spark, root)
-    winners = feeds.product_feed_winners(s.product_feed, s.variant_feed)
-    new = winners.join(s.products.select("sku"), "sku", "left_anti").select(
-        "sku", "name", "ready_for_sale", "short_desc", F.col("stock_adjust_count").alias("stock_count"),
-        "price")
-    return integrity.apply_defaults(new, "products", _as_of(spark, root, as_of))
+    requested = as_keys(spark, image_ids, "id", "long")
+    if requested is None:
+        requested = deletion.unused_images(s.images, s.image_entities, s.products, s.product_variants)
+    out = out_dir or new_work_dir(spark, "delete_images")
+    deleted = _delete(spark, root, "images", requested, out).select("table_name", "id")
+    write_table(deletion.stale_files(s.images, deleted), f"{out}/stale_files")
+    return deleted
+
+
+#: Columns that an insert names itself; the others are left to the schema's defaults.
+INSERTED_COLUMNS = {
+    "products": ["id", "sku", "name", "price", "category", "short_desc"],
+    "product_variants": ["id", "product_id", "name", "sku"],
+    "image_entities": ["id", "entity_id", "image_id", "alt_text"],
+    "shop_orders": ["id", "order_number", "subtotal", "email"],
+    "users": ["id", "name", "email", "auth_provider_id"],
+}
+
+
+def apply_defaults(spark, root, as_of=None, out_dir=None):
+    """Insert the rows of five tables anew with only the columns an insert names, completed with defaults.
+
+    Writes each completed table, ready to load, as ``<table>.parquet`` and
+    returns (table_name, id, completed), the completed row as JSON.
+    """
+    s, t = Shop(spark, root), _as_of(spark, root, as_of)
+    out = out_dir or new_work_dir(spark, "apply_defaults")
+    parts = []
+    for name, columns in INSERTED_COLUMNS.items():
+        write_table(integrity.apply_defaults(getattr(s, name).select(*columns), name, t), f"{out}/{name}.parquet")
+        rows = spark.read.parquet(f"{out}/{name}.parquet")
+        parts.append(rows.select(F.lit(name).alias("table_name"), "id", F.to_json(
+            F.struct(*rows.columns), {"ignoreNullFields": "false"}).alias("completed")))
+    return reduce(DataFrame.unionByName, parts)
 
 
 # Media -------------------------------------------------------------------------
@@ -389,10 +483,22 @@ def name_media_objects(spark, root, media_root=MEDIA_ROOT, base_url=media.DEFAUL
 
 
 def ingest_media_dry_run(spark, root, media_root=MEDIA_ROOT, base_url=media.DEFAULT_BASE_URL,
-                         clean_first=False):
+                         clean_first=False, store=None):
+    """The files an ingest would publish; writes nothing.
+
+    Logs the totals and, with ``clean_first``, the image rows and the objects
+    in ``store`` that it would purge.
+    """
     s = Shop(spark, root)
-    return media_ingest.dry_run(spark, s.media_files, s.products, s.product_variants, s.images,
-                                s.image_entities, media_root, base_url, clean_first)["plan"]
+    parts = media_ingest.dry_run(spark, s.media_files, s.products, s.product_variants, s.images,
+                                 s.image_entities, media_root, base_url, clean_first, store)
+    for row in parts["summary"].collect():
+        log.info("media dry run, %s: %d directories, %d images, %d skipped, %d bytes", *row)
+    for name in ("purge_rows", "purge_objects"):
+        if name in parts:
+            for row in parts[name].toLocalIterator():
+                log.info("media dry run, %s: %s", name.replace("_", " "), row.asDict())
+    return parts["plan"]
 
 
 def media_ingest_summary(spark, root, media_root=MEDIA_ROOT, base_url=media.DEFAULT_BASE_URL,
@@ -402,21 +508,45 @@ def media_ingest_summary(spark, root, media_root=MEDIA_ROOT, base_url=media.DEFA
                                 s.image_entities, media_root, base_url, clean_first)["summary"]
 
 
+def _ingest_media(spark, root, media_root, base_url, clean_first, as_of, store):
+    s = Shop(spark, root)
+    out = new_work_dir(spark, "media_ingest")
+    return media_ingest.ingest(spark, s.media_files, s.products, s.product_variants, s.images,
+                               s.image_entities, store or f"{out}/store", out,
+                               _as_of(spark, root, as_of), media_root, base_url, clean_first)
+
+
 def ingest_media(spark, root, media_root=MEDIA_ROOT, base_url=media.DEFAULT_BASE_URL,
                  clean_first=False, as_of=None, store=None):
     """Publish the drop folder to ``store`` (default: a new folder) and register the images."""
-    s = Shop(spark, root)
-    out = new_work_dir(spark, "media_ingest")
-    result = media_ingest.ingest(spark, s.media_files, s.products, s.product_variants, s.images,
-                                 s.image_entities, store or f"{out}/store", out,
-                                 _as_of(spark, root, as_of), media_root, base_url, clean_first)
-    return result["plan"]
+    return _ingest_media(spark, root, media_root, base_url, clean_first, as_of, store)["plan"]
+
 
+def media_publish_results(spark, root, media_root=MEDIA_ROOT, base_url=media.DEFAULT_BASE_URL,
+                          clean_first=False, as_of=None, store=None):
+    """The same run, reported per selected file: published, or failed with the error."""
+    results = _ingest_media(spark, root, media_root, base_url, clean_first, as_of, store)["results"]
+    counts = results.groupBy("status").count().collect()
+    log.info("media publishing: %s", {r["status"]: r["count"] for r in counts})
+    return results.select("path", "sku", "object_name", "length", "status", "error")
 
-def purge_entity_images(spark, root, media_root=MEDIA_ROOT):
+
+def purge_entity_images(spark, root, media_root=MEDIA_ROOT, out_dir=None):
+    """Remove the images of all entities in the drop folder; write the next image tables.
+
+    ``stale_files`` lists the URLs that no remaining image has, for the
+    store's owner to delete.
+    """
     s = Shop(spark, root)
-    return media.purge_entity_images(resolve_media_entities(spark, root, media_root), s.images,
-                                     s.image_entities)
+    out = out_dir or new_work_dir(spark, "purge_images")
+    write_table(media.purge_entity_images(resolve_media_entities(spark, root, media_root), s.images,
+                                          s.image_entities), f"{out}/removed")
+    removed = spark.read.parquet(f"{out}/removed")
+    write_table(deletion.without_rows(s.images, "images", removed), f"{out}/images.parquet")
+    write_table(deletion.without_rows(s.image_entities, "image_entities", removed),
+                f"{out}/image_entities.parquet")
+    write_table(deletion.stale_files(s.images, removed), f"{out}/stale_files")
+    return removed
 
 
 def replicate_media_links(spark, root, media_root=MEDIA_ROOT, base_url=media.DEFAULT_BASE_URL,
@@ -505,6 +635,19 @@ def active_sessions(spark, root, as_of=None):
                                 latest_chat_time(spark, root) if as_of is None else as_of)
 
 
+def open_sessions(spark, root, as_of=None, out_dir=None):
+    """Open every chat user's draft at ``as_of``; write the ``sessions`` table with the new ones."""
+    t = latest_chat_time(spark, root) if as_of is None else as_of
+    events = Shop(spark, root).draft_events.where(F.col("received_at") <= F.lit(str(t)).cast("timestamp"))
+    out = out_dir or new_work_dir(spark, "open_sessions")
+    write_table(sess.open_drafts(events.where(F.col("session_type") == drafts.SESSION_TYPE),
+                                 drafts.draft_states(events), t), f"{out}/drafts")
+    opened = spark.read.parquet(f"{out}/drafts")
+    known = sess.upsert_sessions(None, sess.session_writes(events))
+    write_table(sess.upsert_sessions(known, sess.new_draft_writes(opened, known, t)), f"{out}/sessions")
+    return opened
+
+
 def delete_sessions(spark, root):
     return sess.delete_sessions(upsert_sessions(spark, root), sess.ended_session_keys(draft_states(spark, root)))
 

@@ -80,7 +80,8 @@ def ingest(spark: SparkSession, files: DataFrame, products: DataFrame, variants:
             plan.select("object_name"), "object_name", "left_anti"), f"{out_dir}/stale_objects")
     with_content = plan.join(files.select("path", "content"), "path")
     write_table(media.publish_files(with_content, store), f"{out_dir}/publish_results")
-    results = spark.read.parquet(f"{out_dir}/publish_results")
+    results = spark.read.parquet(f"{out_dir}/publish_results").join(
+        plan.select("path", "sku"), "path").join(files.select("path", "length"), "path")
     new_images, new_links = media.register_images(plan, results, images, links, as_of)
     write_table(images.select(*schemas.IMAGES.fieldNames()).unionByName(new_images),
                 f"{out_dir}/images.parquet")

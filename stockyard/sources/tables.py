@@ -52,10 +52,10 @@ def empty(spark: SparkSession, table: str) -> DataFrame:
     return spark.createDataFrame([], schemas.TABLES[table])
 
 
-def as_keys(spark: SparkSession, values, column: str) -> DataFrame | None:
+def as_keys(spark: SparkSession, values, column: str, kind: str = "string") -> DataFrame | None:
     """Turn an optional list of key values into a one-column DataFrame."""
     if values is None:
         return None
     if isinstance(values, DataFrame):
         return values.select(F.col(values.columns[0]).alias(column))
-    return spark.createDataFrame([(v,) for v in values], f"{column} string")
+    return spark.createDataFrame([(v,) for v in values], f"{column} {kind}")

@@ -11,7 +11,7 @@ import pandas as pd
 
 TABLES = ["products", "product_variants", "images", "image_entities", "shop_orders",
           "order_items", "users", "product_feed", "variant_feed", "signup_events",
-          "media_files", "draft_events"]
+          "media_files", "draft_events", "replica_products", "replica_variants"]
 
 
 def duck(sf_dir: str) -> duckdb.DuckDBPyConnection:

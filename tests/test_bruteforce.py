@@ -3,7 +3,7 @@
 import pandas as pd
 import pytest
 
-from stockyard.operators import drafts, feeds
+from stockyard.operators import drafts, feeds, slugs
 from stockyard.sources.tables import Shop
 
 
@@ -18,7 +18,7 @@ def tiny_batches(spark):
 def test_slugs_equal_a_plain_sequential_pass(spark, sf_dir, tiny_batches):
     shop = Shop(spark, sf_dir)
     winners = feeds.product_feed_winners(shop.product_feed, shop.variant_feed)
-    got = {r.sku: r.slug for r in feeds.assign_unique_slugs(winners).collect()}
+    got = {r.sku: r.slug for r in slugs.assign_unique_slugs(winners).collect()}
     bases = feeds.slugify_catalog(winners.withColumnRenamed("sku", "id")).collect()
     order = {r.sku: r.first_row_no for r in winners.collect()}
     taken, expected = set(), {}

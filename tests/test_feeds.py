@@ -1,10 +1,11 @@
+import random
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from stockyard import schemas
-from stockyard.operators import feeds
+from stockyard.operators import feeds, slugs
 from stockyard.sources.tables import Shop
 
 
@@ -109,7 +110,7 @@ def _slugs(spark, names):
     df = spark.createDataFrame(rows, "sku string, row_no long, first_row_no long, name string, "
                                      "ready_for_sale boolean, short_desc string, "
                                      "stock_adjust_count int, price decimal(10,2)")
-    out = {r.sku: r.slug for r in feeds.assign_unique_slugs(df).collect()}
+    out = {r.sku: r.slug for r in slugs.assign_unique_slugs(df).collect()}
     return [out[f"S{i}"] for i in range(len(names))]
 
 
@@ -122,9 +123,28 @@ def test_unique_slugs_sequential(spark):
 def test_unique_slugs_whole_feed(spark, sf_dir):
     shop = Shop(spark, sf_dir)
     winners = feeds.product_feed_winners(shop.product_feed, shop.variant_feed)
-    slugs = feeds.assign_unique_slugs(winners)
-    assert slugs.count() == winners.count()
-    assert slugs.select("slug").distinct().count() == slugs.count()
+    out = slugs.assign_unique_slugs(winners)
+    assert out.count() == winners.count()
+    assert out.select("slug").distinct().count() == out.count()
+
+
+@pytest.mark.parametrize("kind", ["nested counters", "one base beside its numbers"])
+def test_unique_slugs_of_random_names(spark, kind):
+    rng = random.Random(7)
+    if kind == "nested counters":
+        names = [rng.choice("ab") + "".join(f"-{rng.randint(0, 6)}" for _ in range(rng.choice([0, 0, 1, 1, 2, 3])))
+                 for _ in range(1500)]
+    else:
+        names = [f"Item-{rng.randint(1, 3000)}" for _ in range(3000)] + ["Item"] * 800
+        rng.shuffle(names)
+    taken, expected = set(), []
+    for name in names:
+        n = 0
+        while (slug := name if n == 0 else f"{name}-{n}") in taken:
+            n += 1
+        taken.add(slug)
+        expected.append(slug)
+    assert _slugs(spark, names) == expected
 
 
 def test_public_ids(spark, sf_dir):

@@ -1,7 +1,9 @@
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
-from stockyard.operators import integrity
+from stockyard.operators import deletion, integrity
 from stockyard.operators.sql import load
 from stockyard.sources.tables import Shop
 from tests.compare import assert_same, duck
@@ -42,8 +44,7 @@ def test_totals(tables, folder):
 
 def test_cascade(tables, folder):
     p = tables["products"]
-    df = integrity.cascade_delete_products(p, tables["product_variants"], tables["order_items"],
-                                           p.filter(~F.col("ready_for_sale")).select("id"))
+    df = deletion.delete_rows(tables, "products", p.filter(~F.col("ready_for_sale")).select("id"))
     assert_same(df, duck(folder), load("cascade_delete"))
 
 
@@ -64,7 +65,8 @@ def test_defaults_fill_only_omitted(spark):
     df = spark.createDataFrame([("S1", "n", None)], "sku string, name string, short_desc string")
     row = integrity.apply_defaults(df, "products", "2026-07-01 00:00:00").first()
     assert row.stock_count == 0 and row.specs == "[]" and row.ready_for_sale is False
-    assert row.short_desc is None and row.uuid is None
+    assert row.short_desc is None
+    assert re.fullmatch("[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}", row.uuid)
     assert str(row.created_at) == "2026-07-01 00:00:00"
 
 
