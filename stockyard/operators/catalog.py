@@ -96,12 +96,15 @@ def variants_with_image(variants: DataFrame, links: DataFrame, images: DataFrame
         F.coalesce("image_url", F.lit("")).alias("image_url"))
 
 
+def sold_since(as_of, days: int = 30, statuses: list[str] | None = None) -> Column:
+    """Whether an order was created in ``[as_of - days, ...)`` and has a sold status (exact match)."""
+    start = _ts(as_of) - F.make_dt_interval(F.lit(days))
+    return F.col("status").isin(statuses or SOLD_STATUSES) & (F.col("created_at") >= start)
+
+
 def qualifying_orders(orders: DataFrame, as_of, days: int = 30,
                       statuses: list[str] | None = None) -> DataFrame:
-    """Orders created in ``[as_of - days, ...)`` with a sold status (exact match)."""
-    start = _ts(as_of) - F.make_dt_interval(F.lit(days))
-    return orders.filter(F.col("status").isin(statuses or SOLD_STATUSES)
-                         & (F.col("created_at") >= start))
+    return orders.filter(sold_since(as_of, days, statuses))
 
 
 def qualifying_lines(items: DataFrame, orders: DataFrame, as_of, days: int = 30,

@@ -32,6 +32,7 @@ from stockyard.sources.sinks import write_json_lines, write_table
 from stockyard.sources.tables import Shop as ShopTables
 from stockyard.sources.tables import as_keys, empty, stream_table
 from stockyard.streaming import drafts as drafts_stream
+from stockyard.streaming import hot_selling as hot_selling_stream
 from stockyard.streaming import onboarding as onboarding_stream
 from stockyard.streaming import sessions as sessions_stream
 from stockyard.streaming import units_sold as units_stream
@@ -175,6 +176,15 @@ def hot_selling_approx(spark, root, as_of=None, days=30, k=6):
                                      _as_of(spark, root, as_of), days, k)
 
 
+def hot_selling_approx_stream(spark, root, as_of=None, days=30, k=6, work_dir=None):
+    """Keep the ranking current over the folder's order lines until caught up."""
+    s = Shop(spark, root)
+    work = work_dir or new_work_dir(spark, "hot_selling_stream")
+    _run_stream(hot_selling_stream.start(spark, stream_table(spark, root, "order_items"), s.shop_orders, s.products,
+                                         _as_of(spark, root, as_of), work, days, k))
+    return hot_selling_stream.current_ranking(spark, work)
+
+
 def distinct_buyers_approx(spark, root, as_of=None, days=30):
     s = Shop(spark, root)
     return approx.distinct_buyers_approx(s.order_items, s.shop_orders, _as_of(spark, root, as_of), days)

@@ -1,46 +1,79 @@
 """Units sold kept current from two arriving streams: orders and order lines.
 
-A stream-stream inner join matches each line with its qualifying order
-whichever arrives first (Spark keeps both sides in the state store and emits
-each match once).  Matches are folded into a running per-product total per
-micro-batch; the join's checkpoint and the batch-keyed totals make a restart
-neither lose nor double-count a line.
+The state holds, per order, whether it counts and the lines that came before
+it.  When the order arrives, its waiting lines are counted or dropped at once;
+later lines are settled as they come.  So only lines of unknown orders wait.
+Each micro-batch appends what it adds per product, under its batch id: a batch
+that runs again after a failure counts once.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StatefulProcessor, StreamingQuery
 
-from stockyard.operators.catalog import qualifying_orders
+from stockyard.operators.catalog import sold_since
 from stockyard.streaming import batches
+from stockyard.streaming.keyed import start_with_map_state
 
 TOTALS = T.StructType([T.StructField("product_id", T.LongType()), T.StructField("units", T.LongType())])
 
 
+class LinesOfOrders(StatefulProcessor):
+    """Passes on the lines of one order once the order is known to count."""
+
+    def init(self, handle) -> None:
+        self.counts = handle.getValueState("counts", "counts boolean")
+        self.waiting = handle.getListState("waiting", "product_id long, units long")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        batch = pd.concat(list(rows), ignore_index=True)
+        is_order = batch["counts"].notna()
+        lines = batch.loc[~is_order, ["product_id", "units"]].astype("int64")
+        if is_order.any():
+            counts = bool(batch.loc[is_order, "counts"].iloc[0])
+            self.counts.update((counts,))
+            earlier = list(self.waiting.get()) if self.waiting.exists() else []
+            if earlier:
+                self.waiting.clear()
+                lines = pd.concat([lines, pd.DataFrame(earlier, columns=lines.columns)])
+        else:
+            known = self.counts.get()
+            if known is None:
+                self.waiting.appendList(list(lines.itertuples(index=False, name=None)))
+                return
+            counts = known[0]
+        if counts and len(lines):
+            yield lines
+
+    def close(self) -> None:
+        pass
+
+
 def start(spark: SparkSession, orders: DataFrame, items: DataFrame, as_of, work_dir: str,
           days: int = 30, available_now: bool = True) -> StreamingQuery:
-    """Start the job on streaming ``orders`` and ``items``; totals go under ``work_dir``."""
-    q = qualifying_orders(orders, as_of, days).select(F.col("id").alias("order_id"))
-    lines = items.select(F.col("id").alias("line_id"), "order_id", "product_id", "quantity")
-    matched = lines.join(q, "order_id", "inner")
-    totals_dir = f"{work_dir}/totals"
+    """Start the job on streaming ``orders`` and ``items``; changes go under ``work_dir``."""
+    known = orders.select(F.col("id").alias("order_id"),
+                          F.coalesce(sold_since(as_of, days), F.lit(False)).alias("counts"),
+                          F.lit(None).cast("long").alias("product_id"), F.lit(None).cast("long").alias("units"))
+    lines = items.select("order_id", F.lit(None).cast("boolean").alias("counts"), "product_id",
+                         F.col("quantity").cast("long").alias("units"))
+    settled = known.unionByName(lines).groupBy("order_id").transformWithStateInPandas(
+        LinesOfOrders(), TOTALS, "Append", "None")
 
-    def fold(batch: DataFrame, batch_id: int) -> None:
-        delta = batch.groupBy("product_id").agg(F.sum("quantity").cast("long").alias("units"))
-        prev = batches.read_latest(spark, totals_dir, TOTALS, before=batch_id)
-        merged = delta if prev is None else prev.unionByName(delta)
-        merged = merged.groupBy("product_id").agg(F.sum("units").cast("long").alias("units"))
-        batches.write_batch(merged, totals_dir, batch_id)
+    def add(batch: DataFrame, batch_id: int) -> None:
+        batches.write_batch(batch.groupBy("product_id").agg(F.sum("units").alias("units")),
+                            f"{work_dir}/changes", batch_id)
 
-    writer = (matched.writeStream.foreachBatch(fold)
-              .option("checkpointLocation", f"{work_dir}/checkpoint"))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return start_with_map_state(settled.writeStream.foreachBatch(add), spark, work_dir, available_now)
 
 
 def current_totals(spark: SparkSession, work_dir: str) -> DataFrame:
-    latest = batches.read_latest(spark, f"{work_dir}/totals", TOTALS)
-    return latest if latest is not None else spark.createDataFrame([], TOTALS)
+    """Units per product over all committed batches."""
+    return (batches.read_all(spark, f"{work_dir}/changes", TOTALS)
+            .groupBy("product_id").agg(F.sum("units").alias("units")))

@@ -3,9 +3,10 @@ import os
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from stockyard.operators import catalog, drafts, sessions, users
+from stockyard.operators import approx, catalog, drafts, sessions, users
 from stockyard.sources.tables import Shop, stream_table
 from stockyard.streaming import drafts as drafts_stream
+from stockyard.streaming import hot_selling as hot_selling_stream
 from stockyard.streaming import onboarding as onboarding_stream
 from stockyard.streaming import sessions as sessions_stream
 from stockyard.streaming import units_sold as units_stream
@@ -71,6 +72,45 @@ def test_units_sold_stream_equals_batch(spark, sf_dir, scratch_dir):
     assert rows_of_spark(units_stream.current_totals(spark, work)) == rows_of_spark(expected)
 
 
+def test_only_lines_of_unknown_orders_wait(spark, sf_dir, scratch_dir):
+    live, order_files = staged(sf_dir, scratch_dir, "shop_orders", 2)
+    _, item_files = staged(sf_dir, scratch_dir, "order_items", 1)
+    work = os.path.join(scratch_dir, "work")
+    release(item_files, live)
+    release(order_files[:1], live)
+
+    def waiting():
+        run(units_stream.start(spark, stream_table(spark, live, "shop_orders", 1),
+                               stream_table(spark, live, "order_items", 1), AS_OF, work))
+        state = (spark.read.format("statestore").option("stateVarName", "waiting")
+                 .load(os.path.join(work, "checkpoint")))
+        return {r[0] for r in state.select("key.order_id").distinct().collect()}
+
+    known = {r.id for r in spark.read.parquet(os.path.join(live, "shop_orders-0000.parquet")).collect()}
+    ordered = {r.order_id for r in Shop(spark, sf_dir).order_items.select("order_id").distinct().collect()}
+    assert waiting() == ordered - known
+    release(order_files[1:], live)
+    assert waiting() == ordered - {r.id for r in Shop(spark, sf_dir).shop_orders.select("id").collect()}
+
+
+def test_approximate_best_sellers_over_batches_and_a_restart(spark, sf_dir, scratch_dir):
+    live, files = staged(sf_dir, scratch_dir, "order_items", 5)
+    shop, work, k = Shop(spark, sf_dir), os.path.join(scratch_dir, "work"), 6
+    for part in (files[:2], files[2:]):
+        release(part, live)
+        run(hot_selling_stream.start(spark, stream_table(spark, live, "order_items", 1), shop.shop_orders,
+                                     shop.products, AS_OF, work, k=k, capacity=150))
+    lines = approx.sellable_lines(shop.order_items, shop.shop_orders, shop.products, AS_OF)
+    exact = {r[0]: r[1] for r in lines.groupBy("product_id").agg(F.sum("quantity")).collect()}
+    n = lines.agg(F.sum(F.abs("quantity"))).first()[0]
+    rows = hot_selling_stream.current_ranking(spark, work).orderBy("position").collect()
+    assert [r.position for r in rows] == list(range(1, k + 1))
+    assert all(abs(r.units_estimate - exact.get(r.id, 0)) <= n / 150 for r in rows)
+    least = sorted(exact.values())[-k]
+    assert {i for i, units in exact.items() if units > least + 2 * n / 150} <= {r.id for r in rows}
+    assert len(os.listdir(os.path.join(work, "summary"))) == 5
+
+
 def test_draft_states_stream_equals_batch(spark, sf_dir, scratch_dir):
     live, files = staged(sf_dir, scratch_dir, "draft_events", 5, ["received_at", "event_id"])
     work = os.path.join(scratch_dir, "work")
