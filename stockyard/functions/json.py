@@ -8,22 +8,35 @@ VARIANT and every present field's JSON type is checked natively.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SPEC_TYPE = "array<struct<name:string,value:string>>"
 
 
-def parse_one_value(column: str) -> Column:
-    """The one JSON value that a text column holds, as VARIANT; null where text follows it.
+def once(df: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a column that is computed once per row, however often it is read or filtered on.
+
+    Spark copies the expression of a plain column into filters above it, which
+    would parse the same text again and again; it doesn't look into an explode.
+    """
+    return df.select("*", F.explode(F.array(value)).alias(name))
+
+
+def with_json_value(df: DataFrame, column: str, name: str) -> DataFrame:
+    """Add the one JSON value that a text column holds, as VARIANT; null where the text is anything else.
 
     The parser stops after the first value, so the text is read as the first
-    element of an array whose second one must be the end mark.
+    element of an array whose second one must be the end mark, a digest of the
+    text that it cannot contain.  Of a repeated key the last value counts.
     """
-    listed = f"try_parse_json(concat('[', {column}, ',\"#end#\"]'))"
-    return F.expr(f"CASE WHEN size(try_variant_get({listed}, '$', 'array<variant>')) = 2 "
-                  f"AND try_variant_get({listed}, '$[1]', 'string') = '#end#' "
-                  f"THEN try_variant_get({listed}, '$[0]', 'variant') END")
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    mark = f"sha2({column}, 256)"
+    listed = once(df, "_listed", F.expr(
+        f"try_variant_get(try_parse_json(concat('[', {column}, ',\"', {mark}, '\"]')), '$', 'array<variant>')"))
+    return once(listed, name, F.expr(
+        f"CASE WHEN size(_listed) = 2 AND try_variant_get(_listed[1], '$', 'string') = {mark} "
+        "THEN _listed[0] END")).drop("_listed")
 
 
 def _kind(expr: str) -> str:
@@ -33,7 +46,7 @@ def _kind(expr: str) -> str:
 def specs_struct(col: str, parsed: str) -> Column:
     """struct(valid boolean, specs array<struct<name, value>>) of a specs text column.
 
-    ``parsed`` names a column holding ``parse_one_value(col)``, computed once.
+    ``parsed`` names the column that ``with_json_value`` adds for it.
 
     Null text gives ([] , valid).  Otherwise the text must be one JSON array
     whose elements are objects or null; in an object the keys ``spec_name``
@@ -88,7 +101,7 @@ def _is_array(path_expr: str) -> str:
 def signup_envelope(parsed: str) -> Column:
     """Decode a sign-up webhook body into a typed struct, or null if it does not decode.
 
-    ``parsed`` names a column holding ``parse_one_value(body)``, computed once.
+    ``parsed`` names the column that ``with_json_value`` adds for the body.
 
     The body must be one JSON object; present fields must have the envelope's
     JSON types (null allowed anywhere); unknown keys are ignored.

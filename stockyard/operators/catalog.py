@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from stockyard.functions.json import parse_one_value, specs_struct
+from stockyard.functions.json import once, specs_struct, with_json_value
 from stockyard.functions.ranking import first_by, rank_within
 from stockyard.sources.tables import as_keys
 
@@ -179,13 +179,25 @@ def restock_report(products: DataFrame, sales: DataFrame) -> DataFrame:
             .withColumn("shortfall", F.col("units") - F.col("available")))
 
 
-def hot_selling(cards: DataFrame, sales: DataFrame, k: int = 6) -> DataFrame:
-    """Top ``k`` cards by units sold, then newest, then id; unsold cards fill the rest."""
-    ranked = (cards.join(sales.withColumnRenamed("product_id", "id"), "id", "left")
-              .withColumn("units", F.coalesce("units", F.lit(0)).cast("long")))
+def _cards_of(chosen: DataFrame, variants: DataFrame, links: DataFrame, images: DataFrame) -> DataFrame:
+    """Cards of a few chosen products: variants and links are cut to them before they are counted or searched."""
+    keys = chosen.select("id")
+    return product_cards(
+        chosen,
+        variants.join(keys.withColumnRenamed("id", "product_id"), "product_id", "left_semi"),
+        links.filter(F.col("entity_type") == "product").join(
+            keys.withColumnRenamed("id", "entity_id"), "entity_id", "left_semi"),
+        images)
+
+
+def hot_selling(products: DataFrame, variants: DataFrame, links: DataFrame, images: DataFrame,
+                sales: DataFrame, k: int = 6) -> DataFrame:
+    """Top ``k`` cards by units sold, then newest, then id; unsold products fill the rest."""
     order = [F.desc("units"), F.desc("created_at"), F.asc("id")]
-    top = ranked.orderBy(*order).limit(k)
-    return top.select(
+    top = (sellable_products(products).join(sales.withColumnRenamed("product_id", "id"), "id", "left")
+           .withColumn("units", F.coalesce("units", F.lit(0)).cast("long")).orderBy(*order).limit(k))
+    cards = _cards_of(top.drop("units"), variants, links, images).join(top.select("id", "units"), "id")
+    return cards.select(
         F.row_number().over(Window.orderBy(*order)).cast("int").alias("position"),
         "id", "uuid", "sku", "name", "price", "units", "variant_count", "has_variant",
         "primary_image_url", "created_at")
@@ -205,13 +217,7 @@ def list_products(products: DataFrame, variants: DataFrame, links: DataFrame, im
     skip = (page - 1) * per_page
     order = [F.desc("created_at"), F.asc("id")]
     chosen = sellable_products(products).orderBy(*order).offset(skip).limit(per_page)
-    keys = chosen.select("id")
-    cards = product_cards(
-        chosen,
-        variants.join(keys.withColumnRenamed("id", "product_id"), "product_id", "left_semi"),
-        links.filter(F.col("entity_type") == "product").join(
-            keys.withColumnRenamed("id", "entity_id"), "entity_id", "left_semi"),
-        images)
+    cards = _cards_of(chosen, variants, links, images)
     return cards.select(
         (F.row_number().over(Window.orderBy(*order)) + F.lit(skip)).cast("long").alias("position"),
         "id", "uuid", "sku", "name", "slug", "price", "original_price", "stock_count",
@@ -245,8 +251,8 @@ def list_variants(products: DataFrame, variants_img: DataFrame,
 
 def parse_product_specs(products: DataFrame) -> DataFrame:
     """(id, valid, specs) per product; see ``functions.json.specs_struct``."""
-    parsed = products.select("id", "specs", parse_one_value("specs").alias("_specs_v"))
-    return parsed.select("id", specs_struct("specs", "_specs_v").alias("_s")).select(
+    parsed = with_json_value(products.select("id", "specs"), "specs", "_specs_v")
+    return once(parsed, "_s", specs_struct("specs", "_specs_v")).select(
         "id", F.col("_s.valid").alias("valid"), F.col("_s.specs").alias("specs"))
 
 

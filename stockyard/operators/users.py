@@ -7,10 +7,10 @@ quarantined rather than dropped.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockyard.functions.json import parse_one_value, signup_envelope
+from stockyard.functions.json import once, signup_envelope, with_json_value
 from stockyard.functions.ranking import first_by
 
 USER_CREATED = "user.created"
@@ -18,18 +18,28 @@ USER_CREATED = "user.created"
 
 def decode_user_events(events: DataFrame) -> DataFrame:
     """Add ``env`` (typed envelope, null when the body does not decode) to each delivery."""
-    parsed = events.withColumn("_body_v", parse_one_value("body"))
-    return parsed.withColumn("env", signup_envelope("_body_v")).drop("_body_v")
+    return once(with_json_value(events, "body", "_body_v"), "env", signup_envelope("_body_v")).drop("_body_v")
+
+
+def reject_reason() -> Column:
+    """The first test that a decoded delivery fails; null if it is accepted."""
+    env = F.col("env")
+    return (F.when(env.isNull(), F.lit("undecodable"))
+            .when(env["type"].isNull() | (env["type"] != USER_CREATED), F.lit("wrong_type"))
+            .when(env["data"]["id"].isNull() | (env["data"]["id"] == ""), F.lit("missing_id")))
+
+
+def quarantined(decoded: DataFrame) -> DataFrame:
+    """Rejected deliveries with their reason and body."""
+    return decoded.withColumn("reject_reason", reject_reason()).where(F.col("reject_reason").isNotNull()).select(
+        "delivery_id", "received_at", "reject_reason", "body")
 
 
 def validate_user_events(decoded: DataFrame) -> DataFrame:
     """(delivery_id, event_type, user_ref, reject_reason) by the first failing test."""
     env = F.col("env")
-    reason = (F.when(env.isNull(), F.lit("undecodable"))
-              .when(env["type"].isNull() | (env["type"] != USER_CREATED), F.lit("wrong_type"))
-              .when(env["data"]["id"].isNull() | (env["data"]["id"] == ""), F.lit("missing_id")))
     return decoded.select("delivery_id", env["type"].alias("event_type"),
-                          env["data"]["id"].alias("user_ref"), reason.alias("reject_reason"))
+                          env["data"]["id"].alias("user_ref"), reject_reason().alias("reject_reason"))
 
 
 def primary_email_expr():
@@ -77,9 +87,7 @@ def deciding_events(decoded: DataFrame) -> DataFrame:
     Expressed as a min over a struct, so an identity redelivered a million
     times is reduced on the map side.
     """
-    labels = validate_user_events(decoded).select("delivery_id", "reject_reason")
-    accepted = decoded.join(labels, "delivery_id").filter(F.col("reject_reason").isNull())
-    cand = accepted.select(
+    cand = decoded.where(reject_reason().isNull()).select(
         F.col("env.data.id").alias("auth_provider_id"), "received_at", "delivery_id",
         display_name_expr().alias("name"), primary_email_expr().alias("email"),
         _millis(F.col("env.timestamp")).alias("event_time"))
@@ -102,14 +110,15 @@ def onboard_decisions(deciding: DataFrame, users: DataFrame, provider: str = "id
     existing = F.col("_existing").isNotNull()
     stored_emails = (users.select("email").filter(F.col("email").isNotNull()).distinct()
                      .withColumn("_stored", F.lit(True)))
-    fresh = d.filter(~existing).join(stored_emails, "email", "left")
-    firsts = (fresh.filter(F.col("email").isNotNull() & F.col("_stored").isNull())
+    # rows without an email never clash; they stay out of the joins on it
+    nameless = d.filter(~existing & F.col("email").isNull())
+    fresh = d.filter(~existing & F.col("email").isNotNull()).join(stored_emails, "email", "left")
+    firsts = (fresh.filter(F.col("_stored").isNull())
               .groupBy("email").agg(F.min(F.struct("received_at", "delivery_id")).alias("_first")))
     fresh = fresh.join(firsts, "email", "left")
     is_first = (F.col("_first.received_at") == F.col("received_at")) & (
         F.col("_first.delivery_id") == F.col("delivery_id"))
-    outcome = (F.when(F.col("email").isNull(), F.lit("created"))
-               .when(F.col("_stored").isNotNull(), F.lit("email_taken"))
+    outcome = (F.when(F.col("_stored").isNotNull(), F.lit("email_taken"))
                .when(is_first, F.lit("created")).otherwise(F.lit("email_taken")))
     created_or_taken = fresh.select(
         "auth_provider_id", outcome.alias("outcome"), "name", "email", "event_time",
@@ -117,7 +126,9 @@ def onboard_decisions(deciding: DataFrame, users: DataFrame, provider: str = "id
     existing_rows = d.filter(existing).select(
         "auth_provider_id", F.lit("existing").alias("outcome"), "name", "email", "event_time",
         "received_at", "delivery_id")
-    both = created_or_taken.unionByName(existing_rows)
+    both = created_or_taken.unionByName(existing_rows).unionByName(nameless.select(
+        "auth_provider_id", F.lit("created").alias("outcome"), "name", "email", "event_time",
+        "received_at", "delivery_id"))
     created = F.col("outcome") == "created"
     return both.select(
         "auth_provider_id", "outcome",

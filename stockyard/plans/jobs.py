@@ -107,7 +107,7 @@ def units_sold(spark, root, as_of=None, days=30):
 def hot_selling(spark, root, as_of=None, days=30, k=6):
     s = Shop(spark, root)
     sales = catalog.units_sold(s.order_items, s.shop_orders, _as_of(spark, root, as_of), days)
-    return catalog.hot_selling(product_cards(spark, root), sales, k)
+    return catalog.hot_selling(s.products, s.product_variants, s.image_entities, s.images, sales, k)
 
 
 def bought_together(spark, root, k=6):

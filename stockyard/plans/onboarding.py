@@ -32,10 +32,7 @@ def onboard_users_job(spark: SparkSession, events: DataFrame, users: DataFrame,
     user: every identity is then 'existing'.
     """
     decoded = users_ops.decode_user_events(events)
-    labels = users_ops.validate_user_events(decoded)
-    quarantine = (events.join(labels.filter(F.col("reject_reason").isNotNull()), "delivery_id")
-                  .select("delivery_id", "received_at", "reject_reason", "body"))
-    write_table(quarantine, f"{out_dir}/signup_quarantine")
+    write_table(users_ops.quarantined(decoded), f"{out_dir}/signup_quarantine")
     decisions = users_ops.onboard_decisions(users_ops.deciding_events(decoded), users, provider)
     write_table(decisions, f"{out_dir}/onboard_decisions")
     decisions = spark.read.parquet(f"{out_dir}/onboard_decisions")

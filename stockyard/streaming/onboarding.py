@@ -11,7 +11,6 @@ created twice.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
@@ -34,10 +33,7 @@ def start(spark: SparkSession, events: DataFrame, users: DataFrame, work_dir: st
 
     def process(batch: DataFrame, batch_id: int) -> None:
         decoded = users_ops.decode_user_events(batch)
-        labels = users_ops.validate_user_events(decoded)
-        batches.write_batch(
-            batch.join(labels.filter(F.col("reject_reason").isNotNull()), "delivery_id")
-            .select("delivery_id", "received_at", "reject_reason", "body"), quarantine_dir, batch_id)
+        batches.write_batch(users_ops.quarantined(decoded), quarantine_dir, batch_id)
         decided = batches.read_all(spark, dec_dir, DECISIONS, before=batch_id)
         created = batches.read_all(spark, users_dir, schemas.USERS, before=batch_id).drop("batch_id")
         known = users.select(*schemas.USERS.fieldNames()).unionByName(created)

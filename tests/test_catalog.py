@@ -2,8 +2,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from stockyard.operators import catalog
+from stockyard.operators.integrity import apply_defaults
 from stockyard.operators.sql import load
-from stockyard.sources.tables import Shop
+from stockyard.sources.tables import Shop, empty
 from tests.compare import assert_same, duck
 
 AS_OF = "2026-07-01 00:00:00"
@@ -57,7 +58,7 @@ def test_units_sold(shop, con):
 
 def test_hot_selling(shop, con):
     sales = catalog.units_sold(shop.order_items, shop.shop_orders, AS_OF, 30)
-    df = catalog.hot_selling(cards(shop), sales, 6)
+    df = catalog.hot_selling(*card_tables(shop), sales, 6)
     assert_same(df, con, load("hot_selling", as_of=AS_OF_SQL, days=30, k=6))
     assert [r.position for r in df.orderBy("position").collect()] == [1, 2, 3, 4, 5, 6]
 
@@ -93,12 +94,12 @@ def test_list_variants_unknown_uuid_is_empty(spark, shop):
 def test_hot_selling_ties_and_fill(spark):
     import datetime as dt
     base = dt.datetime(2025, 1, 1)
-    cards = spark.createDataFrame(
-        [(i, f"u{i}", f"s{i}", "n", None, base + dt.timedelta(days=d), 0, False, None)
-         for i, d in [(1, 1), (2, 5), (3, 5), (4, 9), (5, 2), (6, 0), (7, 3)]],
-        "id long, uuid string, sku string, name string, price decimal(10,2), created_at timestamp, "
-        "variant_count long, has_variant boolean, primary_image_url string")
+    rows = [(i, f"s{i}", base + dt.timedelta(days=d), True)
+            for i, d in [(1, 1), (2, 5), (3, 5), (4, 9), (5, 2), (6, 0), (7, 3)]]
+    products = apply_defaults(spark.createDataFrame(
+        rows, "id long, sku string, created_at timestamp, ready_for_sale boolean"), "products", base)
+    tables = products, *(empty(spark, t) for t in ("product_variants", "image_entities", "images"))
     sales = spark.createDataFrame([(1, 10), (2, 10), (3, 10), (5, -2), (99, 50)], "product_id long, units long")
-    got = [(r.position, r.id, r.units) for r in catalog.hot_selling(cards, sales, 6).orderBy("position").collect()]
+    got = [(r.position, r.id, r.units) for r in catalog.hot_selling(*tables, sales, 6).orderBy("position").collect()]
     assert got == [(1, 2, 10), (2, 3, 10), (3, 1, 10), (4, 4, 0), (5, 7, 0), (6, 6, 0)]
-    assert catalog.hot_selling(cards, sales, 20).count() == 7
+    assert catalog.hot_selling(*tables, sales, 20).count() == 7

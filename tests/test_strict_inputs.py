@@ -6,7 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from stockyard.functions.json import parse_one_value, specs_struct
+from stockyard.functions.json import specs_struct, with_json_value
 from stockyard.operators import drafts, users
 from stockyard.plans import jobs
 from stockyard.sources.tables import Shop, stream_table
@@ -18,16 +18,24 @@ def test_text_after_a_json_value_is_refused(spark):
     # made-up cell texts
     good, bad = ["[]", " [] ", '[{"spec_name":"a","spec_value":"b"}]'], ["[] x", "[]]", "[], []", "[][]", ""]
     rows = spark.createDataFrame([(i, t) for i, t in enumerate(good + bad)], "id long, specs string")
-    parsed = (rows.withColumn("v", parse_one_value("specs"))
+    parsed = (with_json_value(rows, "specs", "v")
               .select("id", specs_struct("specs", "v")["valid"].alias("valid")))
     assert [r.valid for r in parsed.orderBy("id").collect()] == [True] * 3 + [False] * 5
 
 
 def test_a_second_object_in_a_signup_is_undecodable(spark):
     body = '{"type":"user.created","data":{"id":"user_made_up"}}'
-    rows = spark.createDataFrame([(1, body), (2, body + " trailing"), (3, body + body)], "delivery_id long, body string")
+    rows = spark.createDataFrame([(1, body), (2, body + " trailing"), (3, body + body),
+                                  (4, body + ',"#end#"] x'), (5, '{"type":"session.created",' + body[1:])], "delivery_id long, body string")
     got = users.validate_user_events(users.decode_user_events(rows)).orderBy("delivery_id").collect()
-    assert [r.reject_reason for r in got] == [None, "undecodable", "undecodable"]
+    assert [r.reject_reason for r in got] == [
+        None, "undecodable", "undecodable", "undecodable", None]  # of a repeated key the last value counts
+
+
+def test_each_body_is_parsed_once(spark, sf_dir):
+    for job in (jobs.user_primary_emails, jobs.user_event_times, jobs.validate_user_events, jobs.parse_product_specs):
+        plan = job(spark, sf_dir)._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.lower().count("parsejson") + plan.lower().count("parse_json") == 1, job
 
 
 @pytest.mark.parametrize("ended, by", [("completed", "confirm"), ("cancelled", "cancel")])
