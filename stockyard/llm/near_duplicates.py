@@ -172,8 +172,8 @@ def _bitmap(members: DataFrame) -> np.ndarray:
     return out.ravel()
 
 
-def _links(members: DataFrame, docs: DataFrame, k: int, percent: int) -> DataFrame:
-    """For each set its number of similar texts and the smallest set reachable within a block pair."""
+def _sets(members: DataFrame, docs: DataFrame, k: int) -> DataFrame:
+    """The shingle set of each member, written once for all comparisons."""
     bits = _bitmap(members)
 
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -187,44 +187,97 @@ def _links(members: DataFrame, docs: DataFrame, k: int, percent: int) -> DataFra
                 yield pa.RecordBatch.from_arrays(
                     [piece.column("doc_id"), sets], ["doc_id", "grams"])
 
-    sets = (docs.where("doc_id is not null").select("doc_id", "text", _place("doc_id").alias("place"))
-            .mapInArrow(expand, "doc_id long, grams array<long>").join(members, "doc_id"))
-    block, partner = F.col("block"), F.col("partner")
-    met = (sets.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-           .select("doc_id", "copies", "cluster", "block", "blocks", "grams",
-                   F.least(block, partner).alias("low"), F.greatest(block, partner).alias("high")))
+    return stored(docs.where("doc_id is not null").select("doc_id", "text", _place("doc_id").alias("place"))
+                  .mapInArrow(expand, "doc_id long, grams array<long>").join(members, "doc_id"), "sets")
 
+
+def _linked(sets: DataFrame, percent: int, *group: str) -> DataFrame:
+    """For each set of a group the best-linked of all sets reachable by links inside the group."""
     def product(table: pa.Table) -> pa.Table:
         grams = pa.concat_arrays(table["grams"].chunks)
         total = np.add.reduceat(grams.flatten().to_numpy(), grams.offsets.to_numpy()[:-1] - grams.offsets[0].as_py())
         # repeated rows of a document are one row of the product
         once = np.unique(np.column_stack([table["doc_id"].to_numpy(), total]), axis=0, return_index=True)[1]
-        table, grams = table.take(pa.array(once)), grams.take(pa.array(once))
-        doc, block = table["doc_id"].to_numpy(), table["block"].to_numpy()
+        doc, grams = table["doc_id"].to_numpy()[once], grams.take(pa.array(once))
         start = grams.offsets.to_numpy()
         link = similar(grams.values.to_numpy()[start[0]: start[-1]], start - start[0], percent)
-        if table["low"][0] != table["high"][0]:
-            link &= block[:, None] != block[None, :]
+        order = np.argsort(-link.sum(1), kind="stable")  # best-linked first
+        doc, link = doc[order], link[order][:, order]
         label = np.arange(len(doc))
         while True:
             reach = np.minimum(label, np.where(link, label[None, :], len(doc)).min(1))
             if (reach == label).all():
                 break
             label = reach
-        return pa.table({"a": doc, "b": doc[label], "links": link @ table["copies"].to_numpy(),
-                         "whole": table["blocks"].to_numpy() == 1})
+        return pa.table({"doc_id": doc, "head": doc[label]})
+
+    return sets.select("doc_id", "grams", *group).groupBy(*group).applyInArrow(product, "doc_id long, head long")
+
+
+def _in_blocks(heads: DataFrame, salt: int) -> DataFrame:
+    """Deal the sets of each cluster into blocks at random; ``blocks`` is their number."""
+    sizes = heads.groupBy("cluster").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    return heads.join(stored(sizes, "sizes"), "cluster").withColumn(
+        "block", F.pmod(F.xxhash64("doc_id", F.lit(salt)), F.col("blocks")))
 
-    return met.groupBy("cluster", "low", "high").applyInArrow(
-        product, "a long, b long, links long, whole boolean")
+
+def _groups(members: DataFrame, docs: DataFrame, k: int, percent: int) -> DataFrame:
+    """``node`` and ``component`` for every member: any set of its group of linked sets, the same for all of them.
+
+    Clusters of one block are settled by its product.  In larger ones the
+    blocks come first, then the best-linked sets of what they found, which
+    unites most of a crowd of near copies.  What is still apart is compared in
+    full, but no two blocks of the cluster's largest group are: these are
+    linked already.  So a crowd costs a few copies of each set, not one per block.
+    """
+    sets = _sets(members, docs, k)
+    first = stored(_in_blocks(members, 0), "blocks")
+    by_id = ["doc_id", "cluster"]
+    found = stored(_linked(sets.join(first, by_id), percent, "cluster", "block").distinct(), "linked")
+    named = first.select(*by_id, "blocks").distinct().join(found, "doc_id")
+    settled = named.where("blocks = 1").select(F.col("doc_id").alias("node"), F.col("head").alias("component"))
+    named = stored(named.where("blocks > 1").drop("blocks"), "named")
+    if named.isEmpty():
+        return settled
+    for salt in (1, 2):
+        heads = _in_blocks(named.select(F.col("head").alias("doc_id"), "cluster").distinct(), salt)
+        higher = _linked(sets.join(heads, by_id), percent, "cluster", "block").distinct()
+        named = stored(named.join(higher.select(F.col("doc_id").alias("head"), F.col("head").alias("_up")), "head")
+                       .select(*by_id, F.col("_up").alias("head")), "named")
+    # the rest of each cluster against all of it
+    counts = stored(named.groupBy("cluster", "head").agg(F.count("*").alias("n")), "group-sizes")
+    open_ = stored(counts.groupBy("cluster").agg(
+        F.max(F.struct("n", "head")).alias("largest"), F.sum("n").alias("n"), F.count("*").alias("groups"))
+        .where("groups > 1").select(
+            "cluster", F.col("largest.head").alias("largest"),
+            F.ceil((F.col("n") - F.col("largest.n")) / BLOCK).cast("int").alias("rest"),
+            F.ceil(F.col("largest.n") / BLOCK).cast("int").alias("main")), "open-clusters")
+    inside = F.col("head") == F.col("largest")
+    draw = F.xxhash64("doc_id", F.lit(3))
+    last = F.when(inside, F.col("rest")).otherwise(F.col("rest") + F.col("main")) - 1
+    met = (named.join(open_, "cluster")
+           .withColumn("block", F.when(inside, F.col("rest") + F.pmod(draw, F.col("main")))
+                       .otherwise(F.pmod(draw, F.col("rest"))))
+           .withColumn("partner", F.explode(F.sequence(F.lit(0), last)))
+           .select(*by_id, F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high")))
+    late = _linked(sets.join(met, by_id), percent, "cluster", "low", "high").where("doc_id <> head").distinct()
+    head_of = named.select(F.col("doc_id").alias("head"), F.col("head").alias("b"))
+    edges = stored(late.join(head_of, "head").drop("head").join(named.select("doc_id", F.col("head").alias("a")), "doc_id")
+                   .where("a <> b").select("a", "b").distinct(), "late-links")
+    named = named.select(F.col("doc_id").alias("node"), F.col("head").alias("component"))
+    if not edges.isEmpty():
+        united = connected_components(edges).select(F.col("node").alias("component"), F.col("component").alias("_up"))
+        named = named.join(united, "component", "left").select("node", F.coalesce("_up", "component").alias("component"))
+    return settled.unionByName(named)
 
 
 def near_duplicates(docs: DataFrame, k: int = 5, percent: int = 75, crowd: int = 32) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``component_id`` and ``n_links`` for every row of ``docs``.
+    """``doc_id``, ``n_shingles`` and ``component_id`` for every row of ``docs``.
 
     A text's set holds its distinct ``k``-word shingles, A-Z lower-cased; a
     shorter text is one shingle.  Texts are linked when their sets overlap in
     ``percent`` of the union or more.  ``component_id`` is the smallest
-    ``doc_id`` reachable by links, ``n_links`` counts the linked rows.  A null,
+    ``doc_id`` reachable by links.  A null,
     empty or blank text is linked with nothing.  Rows that share a ``doc_id``
     should hold equal texts, or else their links are pooled; a row without one takes part in no link, and
     its component is that of equal texts, or null.  Extra columns are ignored.
@@ -245,21 +298,11 @@ def near_duplicates(docs: DataFrame, k: int = 5, percent: int = 75, crowd: int =
     copied = stored(classes.where("copies > 1").select(*key, "rep"), "copied-classes")
     reps = (signed.where("n_shingles > 0 and doc_id is not null").join(copied, key, "left")
             .where("rep is null or rep = doc_id"))
-    clusters = stored(connected_components(_candidates(reps, percent, crowd)), "clusters")
-    blocks = clusters.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    members = (clusters.join(stored(blocks, "blocks"), "component")
-               .join(classes.groupBy(F.col("rep").alias("node")).agg(F.max("copies").alias("copies")), "node")
-               .select(F.col("node").alias("doc_id"), "copies", F.col("component").alias("cluster"),
-                       F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int").alias("block"), "blocks"))
-    links = stored(_links(stored(members, "members"), docs, k, percent), "links")
-    found = links.where("whole").select(F.col("a").alias("node"), F.col("b").alias("component"))
-    split = links.where("not whole").select("a", "b")
-    if not split.isEmpty():
-        found = found.unionByName(connected_components(split))
-    counted = links.groupBy(F.col("a").alias("rep")).agg(F.sum("links").alias("others"))
-    named = stored(classes.join(found.withColumnRenamed("node", "rep"), "rep", "left").join(counted, "rep", "left")
-                   .select(*key, F.coalesce("component", "rep").alias("component"),
-                           (F.coalesce("others", F.lit(0)) + F.col("copies") - 1).alias("n_links")), "named-classes")
+    members = stored(connected_components(_candidates(reps, percent, crowd))
+                     .select(F.col("node").alias("doc_id"), F.col("component").alias("cluster")), "clusters")
+    found = stored(_groups(members, docs, k, percent), "groups")
+    least = found.groupBy("component").agg(F.min("node").alias("least"))
+    named = stored(classes.join(found.join(least, "component").select(F.col("node").alias("rep"), "least"), "rep", "left")
+                   .select(*key, F.coalesce("least", "rep").alias("component")), "named-classes")
     return (signed.drop("rare").join(named, key, "left")
-            .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"),
-                    F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links")))
+            .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")))
