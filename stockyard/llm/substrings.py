@@ -85,14 +85,14 @@ def _marked_windows(table: pa.Table, length: int) -> pa.Table:
     group[1:] = code[1:] != code[:-1]
     owner = doc[np.flatnonzero(group)][np.cumsum(group) - 1]
     again = np.flatnonzero(doc > owner)
-    row = table["row"].to_numpy()[region[again]]
+    row, doc = table["row"].to_numpy()[region[again]], doc[again]
     place = table["at"].to_numpy()[region[again]] + start[again]
     order = np.lexsort((place, row))
-    row, place = row[order], place[order]
+    row, doc, place = row[order], doc[order], place[order]
     new = np.ones(len(row), bool)
     new[1:] = (row[1:] != row[:-1]) | (place[1:] != place[:-1] + 1)
     first = np.flatnonzero(new)
-    return pa.table({"row": row[first], "at": place[first].astype(np.int32),
+    return pa.table({"row": row[first], "doc_id": doc[first], "at": place[first].astype(np.int32),
                      "windows": np.diff(np.append(first, len(row))).astype(np.int32)})
 
 
@@ -113,7 +113,8 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 50, group_rows: int = 2
     regions share an anchor, each of their windows finds its first holder by a
     128-bit hash instead, so that no task has to hold them together.
     """
-    texts = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), "text")
+    doc_id = F.col("doc_id").cast("long")
+    texts = docs.select(F.xxhash64(doc_id, "text").alias("row"), doc_id.alias("doc_id"), "text")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -133,7 +134,7 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 50, group_rows: int = 2
              .withColumn("mixed", F.min("whole").over(near) < F.max("whole").over(near))
              .withColumn("firsts", F.count_if(F.col("doc_id") == F.col("owner")).over(near))
              .where((F.col("doc_id") > F.col("owner")) | F.col("mixed"))
-             .select("row", "at", "windows", F.when(F.col("mixed") & (F.col("firsts") > group_rows), F.col("anchor")).alias("crowded"),
+             .select("row", "doc_id", "at", "windows", F.when(F.col("mixed") & (F.col("firsts") > group_rows), F.col("anchor")).alias("crowded"),
                      (F.col("doc_id") > F.col("owner")).alias("repeated"),
                      F.col("whole").bitwiseXOR(F.col("doc_id")).bitwiseAND(F.lit((1 << FILTER_BITS) - 1)).alias("place")))
     found = stored(found, "repeated-regions")
@@ -182,16 +183,16 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 50, group_rows: int = 2
     closer = (known.mapInArrow(fetch, "row long, doc_id long, at int, anchor long, bytes binary")
               .groupBy(F.pmod("anchor", F.lit(groups)).alias("part"))
               .applyInArrow(lambda table: _marked_windows(table.drop(["anchor"]), length),
-                            "row long, at int, windows int"))
+                            "row long, doc_id long, at int, windows int"))
     if len(crowds):
         windows = stored(known.mapInArrow(fetch_windows, "row long, doc_id long, at int, code long, code2 long"),
                          "crowded-windows")
         owners = (windows.groupBy("code", "code2").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last"))
                   .where("owner < last").drop("last"))
         closer = closer.unionByName(windows.join(owners, ["code", "code2"]).where("doc_id > owner")
-                                    .select("row", "at", F.lit(1).alias("windows")))
-    marks = stored(found.where("repeated").select("row", "at", "windows").unionByName(closer)
-                   .groupBy("row").agg(F.collect_list(F.struct("at", "windows")).alias("marks")), "marks")
+                                    .select("row", "doc_id", "at", F.lit(1).alias("windows")))
+    marks = stored(found.where("repeated").select("row", "doc_id", "at", "windows").unionByName(closer)
+                   .groupBy("row", "doc_id").agg(F.collect_list(F.struct("at", "windows")).alias("marks")), "marks")
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -219,5 +220,5 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 50, group_rows: int = 2
                     [piece.column("doc_id"), pa.array(np.diff(at)), pa.array(removed), pa.array(total(opens)), kept],
                     ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    return texts.join(marks, "row", "left").select("doc_id", "text", "marks").mapInArrow(
+    return texts.join(marks, ["row", "doc_id"], "left").select("doc_id", "text", "marks").mapInArrow(
         remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")

@@ -8,6 +8,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from stockyard.llm import near_duplicates as near_dups
 from stockyard.llm import substrings
 from stockyard.llm.components import connected_components
 from stockyard.llm.decontaminate import contaminated, tile
@@ -89,14 +90,14 @@ def test_line_dedup(docs, texts):
     assert collections.Counter((r.doc_id, r.text, r.n_lines, r.n_dropped) for r in got.collect()) == want
 
 
-@pytest.mark.parametrize("crowd", [2, 32])
-def test_near_duplicates(docs, texts, crowd):
+@pytest.mark.parametrize(("crowd", "block"), [(2, 100), (32, 100), (32, 4)])
+def test_near_duplicates(docs, texts, monkeypatch, crowd, block):
+    monkeypatch.setattr(near_dups, "BLOCK", block)
     sets = {}
     for n, (doc, text, *_) in enumerate(texts):
         words = split_words(lower(text))
         sets[n] = {tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
     parent = {n: n for n in sets}
-    links = collections.Counter()
 
     def root(n):
         while parent[n] != n:
@@ -107,13 +108,11 @@ def test_near_duplicates(docs, texts, crowd):
         for b in range(a):
             both = len(sets[a] & sets[b])
             if both and 100 * both >= 75 * len(sets[a] | sets[b]):
-                links[a] += 1
-                links[b] += 1
                 parent[root(a)] = root(b)
     smallest = {}
     for n, (doc, *_) in enumerate(texts):
         smallest[root(n)] = min([x for x in (smallest.get(root(n)), doc) if x is not None], default=None)
-    want = collections.Counter((doc, len(sets[n]), smallest[root(n)], links[n]) for n, (doc, *_) in enumerate(texts))
+    want = collections.Counter((doc, len(sets[n]), smallest[root(n)]) for n, (doc, *_) in enumerate(texts))
     got = collections.Counter(tuple(r) for r in near_duplicates(docs, crowd=crowd).collect())
     assert got == want
 
@@ -138,6 +137,26 @@ def test_repeated_bytes(docs, texts, group_rows):
     assert collections.Counter(tuple(r) for r in got.collect()) == want
 
 
+def test_repeated_bytes_when_rows_move_between_passes(spark, texts, tmp_path, monkeypatch):
+    rows = [t for t in texts if t[0] is not None] * 3
+    path = str(tmp_path / "docs")
+    spark.createDataFrame([(i, *r[1:]) for i, r in enumerate(rows)], SCHEMA).repartition(6).write.parquet(path)
+    digest = lambda df: sorted((r.doc_id, r.n_removed, bytes(r.kept)) for r in df.collect())
+    want = digest(remove_repeated_bytes(spark.read.parquet(path)))
+    keep = substrings.stored
+
+    def moved(df, name, files=None):  # as if the cluster got more cores after each written step
+        out = keep(df, name, files)
+        spark.conf.set("spark.sql.files.maxPartitionBytes", {"repeated-regions": "20k", "marks": "3k"}.get(name, "128m"))
+        return out
+
+    monkeypatch.setattr(substrings, "stored", moved)
+    try:
+        assert digest(remove_repeated_bytes(spark.read.parquet(path))) == want
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "128m")
+
+
 def test_a_common_phrase_does_not_gather_in_one_group(spark, monkeypatch):
     phrase = " this phrase of seventy bytes stands in every text, each time elsewhere "
     around = lambda i: hashlib.sha512(b"%d" % i).hexdigest()
