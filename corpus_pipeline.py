@@ -5,13 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockyard.llm import queries
 from stockyard.llm.common import documents, stored
 from stockyard.llm.decontaminate import contaminated
 from stockyard.llm.line_dedup import drop_repeated_lines
-from stockyard.llm.mixing import mix_documents
 from stockyard.llm.near_duplicates import near_duplicates
 from stockyard.llm.quality import quality_rules
-from stockyard.llm.queries import LANGUAGE_TARGETS, reviewed_languages
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,7 +42,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that the mix uses, each with its number of ``copies``."""
-    return mix_documents(docs, reviewed_languages(spark, sf_dir), LANGUAGE_TARGETS).where("copies > 0")
+    return queries.mix_languages(docs, queries.reviewed_languages(spark, sf_dir)).where("copies > 0")
 
 
 STAGES = [

@@ -50,16 +50,31 @@ def tile(item_at: np.ndarray, doc_at: np.ndarray, k: int) -> list[tuple[int, int
     return tiles
 
 
+def _whole_items(docs: DataFrame, benchmark: DataFrame, sizes: range, tiled: DataFrame) -> DataFrame:
+    """``tiled`` and the documents that hold an item of one of these few ``sizes`` word for word."""
+    counted = stored(word_grams(benchmark.where("item_id is not null"), 1, "item_id").groupBy("row", "item_id")
+                     .agg(F.count("*").alias("n")).where(F.col("n").isin(*sizes)), "short-items")
+    for n in sorted(r["n"] for r in counted.select("n").distinct().collect()):
+        whole = (word_grams(benchmark.where("item_id is not null"), n, "item_id")
+                 .join(counted.where(F.col("n") == n), ["row", "item_id"]).select("gram", "item_id").distinct())
+        same = [F.lit(value).cast("int").alias(name) for name, value in
+                (("item_words", n), ("tiled_words", n), ("n_tiles", 1), ("longest", n))]
+        tiled = tiled.unionByName(word_grams(docs.where("doc_id is not null"), n).select("doc_id", "gram")
+                                  .join(whole, "gram").select("doc_id", "item_id", *same).distinct())
+    return tiled
+
+
 def contaminated(docs: DataFrame, benchmark: DataFrame, seed_words: int = 3,
-                 coverage: float = 0.5, min_words: int = 8) -> DataFrame:
+                 coverage: float = 0.5, min_words: int = 8, least_words: int = 3) -> DataFrame:
     """Documents that hold a benchmark text, whole or in reordered pieces.
 
     Returns ``doc_id``, ``item_id``, ``item_words``, ``tiled_words``,
     ``coverage`` (share of the item's words in tiles), ``n_tiles`` and
     ``longest`` (words), one row for each pair at or above ``coverage``.  Words
-    are compared without case and punctuation.  Items of fewer than
-    ``min_words`` words are left out, since such texts occur by chance; so are
-    rows without text or id.  Repeated document rows give one result, the best.
+    are compared without case and punctuation.  An item of fewer than
+    ``min_words`` words counts only where all its words stand together, since
+    parts of it occur by chance; one of fewer than ``least_words`` cannot be
+    told from prose and is left out, as are rows without text or id.  Repeated document rows give one result, the best.
     Extra columns of the inputs are ignored.
 
     The documents' rolling hashes meet the benchmark's in a join, which
@@ -98,6 +113,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, seed_words: int = 3,
 
     tiled = pairs.mapInArrow(tiles, "doc_id long, item_id long, item_words int, tiled_words int,"
                                     " n_tiles int, longest int")
+    tiled = _whole_items(docs, benchmark, range(least_words, min_words), tiled)
     best = F.max(F.struct((F.col("tiled_words") / F.col("item_words")).alias("coverage"),
                           "item_words", "tiled_words", "n_tiles", "longest"))
     return (tiled.where(F.col("tiled_words") >= F.col("item_words") * coverage)

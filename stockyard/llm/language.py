@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockyard.llm.tokens import LETTERS, Words, chunks
+from stockyard.session import ship_package
 
 BUCKETS = 1 << 15
 
@@ -84,6 +85,8 @@ def fit_languages(labelled: DataFrame, max_rows: int = 8000, seed: int = 11) ->
             .mapInArrow(count, "lang string, feature long, n long")
             .groupBy("lang", "feature").agg(F.sum("n").alias("n")).toPandas())
     languages = sorted(rows["lang"].unique())
+    if not languages:
+        return LanguageModel([], np.zeros((BUCKETS, 0), np.float32), np.zeros((len(_NAMES), 0), bool))
     table = np.zeros((2 * BUCKETS, len(languages)))
     table[rows["feature"], [languages.index(x) for x in rows["lang"]]] = rows["n"]
     grams = table[:BUCKETS] + 0.5
@@ -138,15 +141,20 @@ def label_languages(docs: DataFrame, model: LanguageModel, penalty: float = 8.0)
 
     Adds ``lang_pred``, ``score`` (share of the letters in that language) and
     ``spans``, an array of (``lang``, ``first_word``, ``n_words``).  A text that
-    is null or holds no letter gets ``und``, 0 and no spans.  Rows are judged
+    is null or holds no letter gets ``und``, 0 and no spans, and so does every
+    text if the model has learned no language.  Rows are judged
     one by one, so repeated rows get equal results.  Columns of ``docs`` with
     the added names are replaced.
 
     The scripts of a word leave only languages seen in that script; trigram
     scores and a switching ``penalty`` then give the best sequence.
     """
+    ship_package(docs.sparkSession)
     names = np.array(model.languages, object)
     docs = docs.drop("lang_pred", "score", "spans")
+    if not model.languages:
+        return docs.withColumns({"lang_pred": F.lit("und"), "score": F.lit(0.0), "spans": F.array().cast(
+            "array<struct<lang:string,first_word:int,n_words:int>>")})
     sent = docs.withColumn("_letters", F.when(F.col("text").rlike(r"\p{L}"), F.lower("text")))
     span_type = pa.struct([("lang", pa.string()), ("first_word", pa.int32()), ("n_words", pa.int32())])
 

@@ -31,6 +31,10 @@ PHRASES = [
     Template("mit", "mit license", True),
 ]
 
+#: What the Creative Commons licenses add to attribution.
+CC_TERMS = {"nc": "NonCommercial", "sa": "ShareAlike", "nd": "NoDerivatives",
+            "nc-sa": "NonCommercial-ShareAlike", "nc-nd": "NonCommercial-NoDerivatives"}
+
 #: Opening sentences of common licenses and their usual short notices.
 NOTICES = [
     Template("apache", "Licensed under the Apache License, Version 2.0 (the License); you may not use"
@@ -38,10 +42,14 @@ NOTICES = [
     Template("bsd", "Redistribution and use in source and binary forms, with or without modification,"
                     " are permitted provided that the following conditions are met"),
     Template("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
-    Template("cc-by-nc", "licensed under CC BY-NC 4.0"),
-    Template("cc-by-sa", "licensed under CC BY-SA 4.0"),
+    *[Template(f"cc-by-{code}", f"This work is licensed under a Creative Commons Attribution-{name} 4.0"
+                                " International License") for code, name in CC_TERMS.items()],
+    *[Template(f"cc-by-{code}", f"licensed under CC BY-{code.upper()} 4.0") for code in CC_TERMS],
     Template("gpl", "This program is free software: you can redistribute it and/or modify it under the"
                     " terms of the GNU General Public License as published by the Free Software Foundation"),
+    *[Template(label, f"This program is free software: you can redistribute it and/or modify it under the"
+                      f" terms of the GNU {name} General Public License as published by the Free Software Foundation")
+      for label, name in (("agpl", "Affero"), ("lgpl", "Lesser"))],
     Template("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with"
                     " or without fee is hereby granted"),
     Template("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this"
@@ -79,7 +87,8 @@ def scan_licenses(docs: DataFrame, templates: list[Template] | None = None, cove
     the same alignment.  Diagonals up to ``slack`` words apart, as dropped or
     inserted words leave them, are merged.  An exact template needs all its
     votes on one diagonal; another needs the share ``coverage`` of them, within
-    a span not much longer than itself.
+    a span not much longer than itself.  Notices that differ in a word or two
+    can all match one place; the best match stays.
     """
     if templates is None:
         templates = PHRASES + NOTICES
@@ -105,7 +114,14 @@ def scan_licenses(docs: DataFrame, templates: list[Template] | None = None, cove
     pairs = F.col("template_words") - GRAM_WORDS + 1
     near = (merged.where((F.col("votes") >= pairs * coverage)
                          & (F.col("high") - F.col("low") < pairs + 2 * slack))
-            .select("row", "label", "exact", F.col("low").alias("first_word"),
+            .select("row", "label", "exact", "template_words", F.col("low").alias("first_word"),
                     (F.col("high") + GRAM_WORDS - 1).alias("last_word"),
                     F.least(F.lit(1.0), F.col("votes") / pairs).alias("score")))
+    in_text = Window.partitionBy("row").orderBy("first_word", "last_word")
+    furthest = F.max("last_word").over(in_text.rowsBetween(Window.unboundedPreceding, -1))
+    best = F.max(F.struct("score", "template_words", "label", "exact", "first_word", "last_word"))
+    near = (near.withColumn("new", F.coalesce(F.col("first_word") > furthest, F.lit(True)).cast("int"))
+            .withColumn("place", F.sum("new").over(in_text))
+            .groupBy("row", "place").agg(best.alias("best"))
+            .select("row", "best.label", "best.exact", "best.first_word", "best.last_word", "best.score"))
     return texts, exact.unionByName(near)

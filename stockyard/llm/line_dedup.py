@@ -17,7 +17,8 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 10, min_docs: int = 2)
     its lines.  The other lines keep their order.
 
     Adds ``n_lines`` and ``n_dropped``; other columns pass through, save that
-    a column with one of these names is replaced.  A null text counts as one
+    a column with one of these names is replaced;
+    any other name is free.  A null text counts as one
     empty line and comes back as an empty text.  Rows that share a ``doc_id``
     are one document in the counts and are each cleaned on their own.  Rows
     without a ``doc_id`` keep all lines and are not counted.
@@ -44,16 +45,16 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 10, min_docs: int = 2)
                   .where(F.col("holders") >= min_docs).drop("holders"))
     shared = stored(shared, "shared-lines")
     dropped = (lines.join(shared, ["key", "key2"]).where("doc_id > owner")
-               .groupBy("doc_id", "version").agg(F.collect_set("place").alias("places"))
-               .select(F.col("doc_id").alias("_doc"), F.col("version").alias("_version"), "places"))
+               .groupBy("doc_id", "version").agg(F.collect_set("place").alias("_places"))
+               .select(F.col("doc_id").alias("_doc"), F.col("version").alias("_version"), "_places"))
     kept = F.transform(
-        F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), F.col("places")),
+        F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), F.col("_places")),
         lambda i: F.col("_lines")[i])
     return (docs.join(dropped, (F.col("doc_id") == F.col("_doc"))
                       & (F.xxhash64(text) == F.col("_version")), "left")
             .withColumn("_lines", F.split(text, "\n", -1))
             .withColumn("n_lines", F.size("_lines").cast("long"))
-            .withColumn("n_dropped", F.coalesce(F.size("places"), F.lit(0)).cast("long"))
-            .withColumn("text", F.when(F.col("places").isNull(), text)
+            .withColumn("n_dropped", F.coalesce(F.size("_places"), F.lit(0)).cast("long"))
+            .withColumn("text", F.when(F.col("_places").isNull(), text)
                         .otherwise(F.array_join(kept, "\n")))
-            .drop("_doc", "_version", "_lines", "places"))
+            .drop("_doc", "_version", "_lines", "_places"))

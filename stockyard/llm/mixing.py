@@ -58,7 +58,8 @@ def mix_documents(docs: DataFrame, labelled: DataFrame, targets: dict[str, float
     """Add ``tokens``, ``posterior`` (by domain), ``rate`` and ``copies`` to ``docs``.
 
     ``targets`` gives each domain's wanted share of the tokens; a domain that it
-    leaves out gets none.  The rates are nonnegative and start at 1.  Projected
+    leaves out gets none, and one without labelled rows is an error, as are
+    fewer than two labelled domains.  The rates are nonnegative and start at 1.  Projected
     gradient steps bring the expected tokens of each domain, summed over its
     soft members, towards its share of the present total.  A step needs one
     aggregation over token counts and posteriors; the rates follow from the few
@@ -74,6 +75,8 @@ def mix_documents(docs: DataFrame, labelled: DataFrame, targets: dict[str, float
         return docs.withColumns({"tokens": F.lit(0).cast("long"), "posterior": F.create_map().cast("map<string,double>"),
                                  "rate": F.lit(1.0), "copies": F.lit(1)})
     scored, domains = domain_posteriors(docs, labelled)
+    if unknown := [d for d, share in targets.items() if share > 0 and d not in domains]:
+        raise ValueError(f"no labelled documents of the target domains {', '.join(sorted(unknown))}")
     scored = stored(scored, "domain-posteriors")
     n = len(domains)
     p = [F.col("posterior")[i] for i in range(n)]

@@ -57,6 +57,10 @@ def base_measures(docs: DataFrame) -> DataFrame:
             .withColumn("n_repeat_words", _repeated_words(F.col("_words"))))
 
 
+def base_failed() -> Column:
+    return (F.col("n_words") < 10) | (F.col("n_repeat_words") * 100 > F.col("n_words") * 20)
+
+
 @dataclass(frozen=True)
 class Rule:
     """``rejects`` is true for a bad text.  It may read ``text``, ``_words`` and the base measures."""
@@ -89,12 +93,17 @@ def default_rules() -> list[Rule]:
 def order_rules(measured: DataFrame, rules: list[Rule]) -> list[Rule]:
     """Rules by rejected rows per second, measured on the given sample, best first.
 
+    Each rule is timed three times and its fastest run counts.
+
     The order changes which work is skipped, never which texts are kept.
     """
     def seconds(rejects: Column) -> tuple[float, int]:
-        start = time.perf_counter()
-        hits = measured.agg(F.count(F.when(rejects, 1)).alias("n")).first()["n"]
-        return time.perf_counter() - start, hits
+        count, took = measured.agg(F.count(F.when(rejects, 1)).alias("n")), []
+        for _ in range(3):
+            start = time.perf_counter()
+            hits = count.first()["n"]
+            took.append(time.perf_counter() - start)
+        return min(took), hits
 
     seconds(F.col("n_words") < 0)
     idle = seconds(F.col("n_words") < 0)[0]
@@ -128,13 +137,12 @@ def quality_rules(docs: DataFrame, rules: list[Rule] | None = None,
         total = docs.count()
         part = min(1.0, sample_rows / max(total, 1))
         sample = stored(base_measures(docs.select("text").sample(part, seed)).coalesce(8),
-                        "quality-sample")
+                        "quality-sample").where(~base_failed())  # what the rules will meet
         rules = order_rules(sample, rules)
-    failed = (F.col("n_words") < 10) | (F.col("n_repeat_words") * 100 > F.col("n_words") * 20)
     verdict = F.when(F.col("base_failed"), F.lit("base"))
     for rule in rules:
         verdict = verdict.when(rule.rejects, F.lit(rule.name))
-    return (measured.withColumn("base_failed", failed)
+    return (measured.withColumn("base_failed", base_failed())
             .withColumn("rejected_by", verdict)
             .withColumn("kept", F.col("rejected_by").isNull())
             .drop("_words"))

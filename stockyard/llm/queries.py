@@ -33,7 +33,7 @@ def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: word counts, whether the base rules fail, and the cascade's verdict."""
-    return quality_rules(documents(spark, folder).select("doc_id", "text"))
+    return quality_rules(documents(spark, folder).select("doc_id", "text")).drop("text")
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,9 +81,20 @@ LANGUAGE_TARGETS = {"en": 0.5, "de": 0.2, "fr": 0.2, "es": 0.1}
 
 def language_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: how often to use it so that the languages reach their target shares."""
-    docs = documents(spark, folder)
-    return (mix_documents(docs.select("doc_id", "text"), reviewed_languages(spark, folder), LANGUAGE_TARGETS)
-            .drop("text"))
+    return mix_languages(documents(spark, folder).select("doc_id", "text"), reviewed_languages(spark, folder)).drop("text")
+
+
+def mix_languages(docs: DataFrame, reviewed: DataFrame) -> DataFrame:
+    """``docs`` with the ``copies`` that bring the languages to ``LANGUAGE_TARGETS``.
+
+    Languages without a reviewed document get no share; with fewer than two
+    there is nothing to weigh and each document is used once.
+    """
+    known = {r["domain"] for r in docs.select("doc_id").join(reviewed, "doc_id").select("domain").distinct().collect()}
+    targets = {name: share for name, share in LANGUAGE_TARGETS.items() if name in known}
+    if len(known - {None}) < 2 or not targets:
+        return docs.withColumn("copies", F.lit(1))
+    return mix_documents(docs, reviewed, targets)
 
 
 def reviewed_languages(spark: SparkSession, folder: str) -> DataFrame:
@@ -94,7 +105,7 @@ def reviewed_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document: its shingles, its group of near duplicates and its number of links."""
+    """Per document: its number of shingles and its group of near duplicates."""
     return near_duplicates(documents(spark, folder))
 
 

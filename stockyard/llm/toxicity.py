@@ -8,11 +8,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockyard.llm.common import labelled_sample, stored
 from stockyard.llm.tokens import LETTERS, Words, chunks
+from stockyard.session import ship_package
 
 OTHER, INSULT, THREAT, TARGET, NEGATION, REPORT = range(6)
 
@@ -21,7 +22,7 @@ WORD_CLASSES = {
     THREAT: "kill hurt murder strangle umbringen töten verletzen tuer frapper matar golpear",
     TARGET: "you your they them he she him her du dich dir ihr euch sie tu te toi vous ils elles eux"
             " usted ustedes ellos ellas",
-    NEGATION: "not never isn aren nicht kein keine nie pas jamais nunca jamás",
+    NEGATION: "not never cannot without nicht kein keine nie pas jamais nunca jamás",
     REPORT: "said says called wrote quoted sagte schrieb nannte dit écrit appelé dijo llamó escribió",
 }
 FEATURES = ["insult", "insult_at_target", "negated_insult", "reported_insult", "threat"]
@@ -40,20 +41,21 @@ def _seen(wanted: int):
 
 
 #: Transducers that read the same clause in step; together they are the composed grammar.
-GRAMMAR = {"negated": _negation, "reported": _seen(REPORT), "target": _seen(TARGET), "threat": _seen(THREAT)}
+GRAMMAR = {"negated": _negation, "reported": _seen(REPORT), "target": _seen(TARGET)}
 
 
 def clause_feature(symbols: list[int]) -> int | None:
     """Index in ``FEATURES`` of what a clause says, or None for a harmless one."""
     state = dict.fromkeys(GRAMMAR, 0)
-    insults, negated, threat = 0, 0, False
+    insults, negated, aimed, threat = 0, 0, False, False
     for symbol in symbols:
         before = state
         state = {name: step(state[name], symbol) for name, step in GRAMMAR.items()}
         if symbol == INSULT:
             insults += 1
             negated += before["negated"] > 0
-        threat = threat or (symbol == TARGET and before["threat"] and not before["negated"])
+        threat = threat or (symbol == TARGET and aimed)
+        aimed = aimed or (symbol == THREAT and not before["negated"])
     if insults:
         if state["reported"]:
             return 3
@@ -78,6 +80,10 @@ def _classes(words: Words, terms: list[str]) -> np.ndarray:
     single |= {t[:-1]: INSULT for t in terms if t.endswith(" ")}
     for kind in sorted(set(single.values()), reverse=True):
         symbol[np.isin(words.code, _codes([w for w, c in single.items() if c == kind]))] = kind
+    # the "t" of "won't" negates what follows, however its apostrophe is written
+    ends = np.flatnonzero((words.end - words.start == 1) & (words.start >= 2))
+    at = words.start[ends]
+    symbol[ends[(words.data[at] == ord("t")) & (words.data[at - 1] == ord("'")) & (words.data[at - 2] == ord("n"))]] = NEGATION
     begins = [t for t in terms if not t.endswith(" ")]
     for size in sorted({len(t.encode()) for t in begins}):
         symbol[np.isin(words.prefix(size), _codes([t for t in begins if len(t.encode()) == size]))] = INSULT
@@ -106,6 +112,11 @@ def text_features(texts: pa.Array, terms: list[str]) -> np.ndarray:
     return np.log1p(out)
 
 
+def _plain(text: str) -> Column:
+    """Lower case, with one kind of apostrophe."""
+    return F.translate(F.lower(text), "’", "'")
+
+
 def word_beginnings(sample: DataFrame) -> DataFrame:
     """Each text's words, marked by a space, and beginnings of words."""
     word = F.explode(F.array_distinct(F.split("text", r"[^\p{L}]+")))
@@ -169,7 +180,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 10_000, see
     rare_word = F.coalesce(F.array_min(F.transform(
         F.filter(F.split("text", r"[^\p{L}]+"), lambda w: F.char_length(w) >= 6),
         lambda w: F.xxhash64(w))), F.xxhash64("text"))
-    sample = stored(labelled.select(F.lower("text").alias("text"), F.col("toxic").cast("int"))
+    sample = stored(labelled.select(_plain("text").alias("text"), F.col("toxic").cast("int"))
                     .groupBy(rare_word.alias("like")).agg(F.max("toxic").alias("toxic"), F.first("text").alias("text"))
                     .withColumn("id", F.monotonically_increasing_id()), "toxicity-sample")
     half = F.pmod(F.xxhash64("text"), F.lit(2))
@@ -214,5 +225,6 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(piece.columns[:-1] + [pa.array(1 / (1 + np.exp(-z)))],
                                                  piece.schema.names[:-1] + ["score"])
 
-    return docs.withColumn("_lower", F.lower("text")).mapInArrow(
+    ship_package(docs.sparkSession)
+    return docs.withColumn("_lower", _plain("text")).mapInArrow(
         score, docs.withColumn("score", F.lit(0.0)).schema)
