@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,6 +24,13 @@ SHARED = 4
 FILTER_BITS = 23
 #: Rows of one block of the product.
 BLOCK = 100
+#: Keys up to this number go to every task (under 100 bytes each), so that the long shingle lists stay where they are.
+BROADCAST_ROWS = 2_000_000
+
+
+def _keys(df: DataFrame) -> DataFrame:
+    """A written table of short rows, marked for broadcast while it is small."""
+    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
 
 
 def shingles(texts: pa.Array, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -188,11 +196,14 @@ def _sets(members: DataFrame, docs: DataFrame, k: int) -> DataFrame:
                     [piece.column("doc_id"), sets], ["doc_id", "grams"])
 
     return stored(docs.where("doc_id is not null").select("doc_id", "text", _place("doc_id").alias("place"))
-                  .mapInArrow(expand, "doc_id long, grams array<long>").join(members, "doc_id"), "sets")
+                  .mapInArrow(expand, "doc_id long, grams array<long>").join(_keys(members), "doc_id"), "sets")
 
 
 def _linked(sets: DataFrame, percent: int, *group: str) -> DataFrame:
-    """For each set of a group the best-linked of all sets reachable by links inside the group."""
+    """For each set of a group its ``head``, the best-linked of all sets reachable by links inside the group.
+
+    A head's own row keeps its shingles, for comparisons between heads.
+    """
     def product(table: pa.Table) -> pa.Table:
         grams = pa.concat_arrays(table["grams"].chunks)
         total = np.add.reduceat(grams.flatten().to_numpy(), grams.offsets.to_numpy()[:-1] - grams.offsets[0].as_py())
@@ -202,16 +213,19 @@ def _linked(sets: DataFrame, percent: int, *group: str) -> DataFrame:
         start = grams.offsets.to_numpy()
         link = similar(grams.values.to_numpy()[start[0]: start[-1]], start - start[0], percent)
         order = np.argsort(-link.sum(1), kind="stable")  # best-linked first
-        doc, link = doc[order], link[order][:, order]
+        doc, link, grams = doc[order], link[order][:, order], grams.take(pa.array(order))
         label = np.arange(len(doc))
         while True:
             reach = np.minimum(label, np.where(link, label[None, :], len(doc)).min(1))
             if (reach == label).all():
                 break
             label = reach
-        return pa.table({"doc_id": doc, "head": doc[label]})
+        own = pa.array(np.where(label == np.arange(len(doc)), label, -1))
+        return pa.table({"cluster": pa.array(np.full(len(doc), table["cluster"][0].as_py())), "doc_id": doc,
+                         "head": doc[label], "grams": grams.take(pc.if_else(pc.less(own, 0), None, own))})
 
-    return sets.select("doc_id", "grams", *group).groupBy(*group).applyInArrow(product, "doc_id long, head long")
+    return sets.select("doc_id", "grams", *group).groupBy(*group).applyInArrow(
+        product, "cluster long, doc_id long, head long, grams array<long>")
 
 
 def _in_blocks(heads: DataFrame, salt: int) -> DataFrame:
@@ -230,19 +244,19 @@ def _groups(members: DataFrame, docs: DataFrame, k: int, percent: int) -> DataFr
     full, but no two blocks of the cluster's largest group are: these are
     linked already.  So a crowd costs a few copies of each set, not one per block.
     """
-    sets = _sets(members, docs, k)
-    first = stored(_in_blocks(members, 0), "blocks")
     by_id = ["doc_id", "cluster"]
-    found = stored(_linked(sets.join(first, by_id), percent, "cluster", "block").distinct(), "linked")
-    named = first.select(*by_id, "blocks").distinct().join(found, "doc_id")
-    settled = named.where("blocks = 1").select(F.col("doc_id").alias("node"), F.col("head").alias("component"))
-    named = stored(named.where("blocks > 1").drop("blocks"), "named")
-    if named.isEmpty():
+    sets = _sets(stored(_in_blocks(members, 0), "blocks"), docs, k)
+    node, group = F.col("doc_id").alias("node"), F.col("head").alias("component")
+    settled = _linked(sets.where("blocks = 1"), percent, "cluster", "block").select(node, group)
+    sets = sets.where("blocks > 1")
+    if sets.isEmpty():
         return settled
+    level = stored(_linked(sets, percent, "cluster", "block"), "linked")
+    named = level.select(*by_id, "head")
     for salt in (1, 2):
-        heads = _in_blocks(named.select(F.col("head").alias("doc_id"), "cluster").distinct(), salt)
-        higher = _linked(sets.join(heads, by_id), percent, "cluster", "block").distinct()
-        named = stored(named.join(higher.select(F.col("doc_id").alias("head"), F.col("head").alias("_up")), "head")
+        heads = _in_blocks(level.where("doc_id = head").drop("head"), salt)
+        level = stored(_linked(heads, percent, "cluster", "block"), "linked")
+        named = stored(named.join(level.select(F.col("doc_id").alias("head"), F.col("head").alias("_up")), "head")
                        .select(*by_id, F.col("_up").alias("head")), "named")
     # the rest of each cluster against all of it
     counts = stored(named.groupBy("cluster", "head").agg(F.count("*").alias("n")), "group-sizes")
@@ -260,7 +274,8 @@ def _groups(members: DataFrame, docs: DataFrame, k: int, percent: int) -> DataFr
                        .otherwise(F.pmod(draw, F.col("rest"))))
            .withColumn("partner", F.explode(F.sequence(F.lit(0), last)))
            .select(*by_id, F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high")))
-    late = _linked(sets.join(met, by_id), percent, "cluster", "low", "high").where("doc_id <> head").distinct()
+    late = (_linked(sets.select(*by_id, "grams").join(_keys(stored(met, "meetings")), by_id), percent, "cluster", "low", "high")
+            .where("doc_id <> head").select("doc_id", "head").distinct())
     head_of = named.select(F.col("doc_id").alias("head"), F.col("head").alias("b"))
     edges = stored(late.join(head_of, "head").drop("head").join(named.select("doc_id", F.col("head").alias("a")), "doc_id")
                    .where("a <> b").select("a", "b").distinct(), "late-links")
@@ -279,7 +294,7 @@ def near_duplicates(docs: DataFrame, k: int = 5, percent: int = 75, crowd: int =
     ``percent`` of the union or more.  ``component_id`` is the smallest
     ``doc_id`` reachable by links.  A null,
     empty or blank text is linked with nothing.  Rows that share a ``doc_id``
-    should hold equal texts, or else their links are pooled; a row without one takes part in no link, and
+    should hold equal texts, or else one of them decides their group; a row without one takes part in no link, and
     its component is that of equal texts, or null.  Extra columns are ignored.
 
     Equal sets become one row of the product.  Sets meet only if they share
@@ -296,11 +311,11 @@ def near_duplicates(docs: DataFrame, k: int = 5, percent: int = 75, crowd: int =
                      .agg(F.min("doc_id").alias("rep"), F.count("*").alias("copies")), "classes")
     # only classes with copies are looked up: a small table, so the shingle lists seldom move
     copied = stored(classes.where("copies > 1").select(*key, "rep"), "copied-classes")
-    reps = (signed.where("n_shingles > 0 and doc_id is not null").join(copied, key, "left")
+    reps = (signed.where("n_shingles > 0 and doc_id is not null").join(_keys(copied), key, "left")
             .where("rep is null or rep = doc_id"))
     members = stored(connected_components(_candidates(reps, percent, crowd))
                      .select(F.col("node").alias("doc_id"), F.col("component").alias("cluster")), "clusters")
-    found = stored(_groups(members, docs, k, percent), "groups")
+    found = stored(_groups(members, docs, k, percent).groupBy("node").agg(F.min("component").alias("component")), "groups")
     least = found.groupBy("component").agg(F.min("node").alias("least"))
     named = stored(classes.join(found.join(least, "component").select(F.col("node").alias("rep"), "least"), "rep", "left")
                    .select(*key, F.coalesce("least", "rep").alias("component")), "named-classes")
