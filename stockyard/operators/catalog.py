@@ -171,6 +171,22 @@ def daily_sales(items: DataFrame, orders: DataFrame) -> DataFrame:
                  F.sum("_total").cast("decimal(22,2)").alias("revenue")))
 
 
+def customer_retention(orders: DataFrame) -> DataFrame:
+    """(cohort, months_later, cohort_size, customers): how many of each month's new customers buy again.
+
+    A customer is an email; the cohort is the month of the first sold order.
+    Each customer is reduced to the set of months with an order, which the
+    length of the history bounds, however many orders they place.
+    """
+    sold = orders.where(F.col("status").isin(SOLD_STATUSES) & F.col("created_at").isNotNull())
+    months = sold.groupBy("email").agg(F.collect_set(F.trunc("created_at", "month")).alias("months"))
+    active = (months.select(F.array_min("months").alias("cohort"), F.explode("months").alias("month"))
+              .groupBy("cohort", "month").agg(F.count("*").alias("customers")))
+    size = F.max(F.when(F.col("month") == F.col("cohort"), F.col("customers"))).over(Window.partitionBy("cohort"))
+    return active.select("cohort", F.months_between("month", "cohort").cast("int").alias("months_later"),
+                         size.alias("cohort_size"), "customers")
+
+
 def restock_report(products: DataFrame, sales: DataFrame) -> DataFrame:
     """Sellable products that sold more than is left: free stock, units sold and the difference."""
     free = F.col("stock_count").cast("long") - F.col("reserved_count")

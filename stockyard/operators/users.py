@@ -10,10 +10,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stockyard.functions.components import connected_components
 from stockyard.functions.json import once, signup_envelope, with_json_value
 from stockyard.functions.ranking import first_by
+from stockyard.operators.integrity import EMAIL_PATTERN
 
 USER_CREATED = "user.created"
+USER_DELETED = "user.deleted"
+#: Deliveries that a full sync of the users follows.
+SYNCED_TYPES = (USER_CREATED, "user.updated", USER_DELETED)
 
 
 def decode_user_events(events: DataFrame) -> DataFrame:
@@ -21,17 +26,17 @@ def decode_user_events(events: DataFrame) -> DataFrame:
     return once(with_json_value(events, "body", "_body_v"), "env", signup_envelope("_body_v")).drop("_body_v")
 
 
-def reject_reason() -> Column:
+def reject_reason(types: tuple[str, ...] = (USER_CREATED,)) -> Column:
     """The first test that a decoded delivery fails; null if it is accepted."""
     env = F.col("env")
     return (F.when(env.isNull(), F.lit("undecodable"))
-            .when(env["type"].isNull() | (env["type"] != USER_CREATED), F.lit("wrong_type"))
+            .when(env["type"].isNull() | ~env["type"].isin(*types), F.lit("wrong_type"))
             .when(env["data"]["id"].isNull() | (env["data"]["id"] == ""), F.lit("missing_id")))
 
 
-def quarantined(decoded: DataFrame) -> DataFrame:
+def quarantined(decoded: DataFrame, types: tuple[str, ...] = (USER_CREATED,)) -> DataFrame:
     """Rejected deliveries with their reason and body."""
-    return decoded.withColumn("reject_reason", reject_reason()).where(F.col("reject_reason").isNotNull()).select(
+    return decoded.withColumn("reject_reason", reject_reason(types)).where(F.col("reject_reason").isNotNull()).select(
         "delivery_id", "received_at", "reject_reason", "body")
 
 
@@ -140,3 +145,94 @@ def onboard_users(events: DataFrame, users: DataFrame, provider: str = "idp") ->
     """(auth_provider_id, outcome, name, email, event_time) per identity with an accepted delivery."""
     decided = onboard_decisions(deciding_events(decode_user_events(events)), users, provider)
     return decided.select("auth_provider_id", "outcome", "name", "email", "event_time")
+
+
+def _stored_identities(users: DataFrame, provider: str) -> DataFrame:
+    """The user row of each identity of ``provider``; of several, the one with the smallest id."""
+    linked = users.where((F.col("auth_provider") == provider) & F.col("auth_provider_id").isNotNull())
+    return linked.groupBy("auth_provider_id").agg(
+        F.min(F.struct("id", "name", "email", "deleted_at")).alias("stored"))
+
+
+def sync_decisions(decoded: DataFrame, users: DataFrame, provider: str = "idp") -> DataFrame:
+    """What all deliveries so far make of each identity, in whatever order they came.
+
+    Returns ``auth_provider_id``, ``outcome`` (created, updated or deleted),
+    ``name``, ``email``, ``deleted_at``, the stored row's ``id`` (null for new
+    users), ``event_time`` of the deciding delivery, and ``withheld``, an email
+    that the identity asked for but another user has.
+
+    A deletion is final.  Otherwise the delivery with the latest event time
+    decides.  An email belongs to a user that this sync leaves as it is, else
+    to the identity whose deciding delivery is the earliest.  Each identity is
+    reduced by map-side aggregates, so frequent redeliveries cost nothing.
+    """
+    order = ["event_time", "received_at", "delivery_id"]
+    accepted = decoded.where(reject_reason(SYNCED_TYPES).isNull()).select(
+        F.col("env.data.id").alias("auth_provider_id"), F.col("env.type").alias("type"),
+        _millis(F.col("env.timestamp")).alias("event_time"), "received_at", "delivery_id",
+        display_name_expr().alias("name"), primary_email_expr().alias("email"))
+    latest = accepted.groupBy("auth_provider_id").agg(
+        F.min(F.when(F.col("type") == USER_DELETED, F.col("event_time"))).alias("removed_at"),
+        F.max(F.struct(*order, "name", "email")).alias("last"))
+    known = latest.join(_stored_identities(users, provider), "auth_provider_id", "left")
+    deleted_at = F.coalesce("stored.deleted_at", "removed_at")
+    decided = known.where(deleted_at.isNull() | F.col("stored").isNotNull()).select(
+        "auth_provider_id", F.col("stored.id").alias("id"), deleted_at.alias("deleted_at"), "last", "stored",
+        F.when(deleted_at.isNotNull(), F.lit("deleted"))
+        .when(F.col("stored").isNotNull(), F.lit("updated")).otherwise(F.lit("created")).alias("outcome"))
+
+    gone = F.col("outcome") == "deleted"
+    updated = decided.where("outcome = 'updated'").select("id")
+    held = (users.where("email is not null").join(updated, "id", "left_anti")
+            .select("email").distinct().withColumn("_held", F.lit(True)))
+    place = F.struct(*[F.col(f"last.{c}") for c in order])
+    asking = decided.where(~gone & F.col("last.email").isNotNull()).select("*", F.col("last.email").alias("email"))
+    first = asking.groupBy("email").agg(F.min(place).alias("_first"))
+    asking = asking.join(held, "email", "left").join(first, "email")
+    wins = F.col("_held").isNull() & (F.col("_first") == place)
+    columns = ["auth_provider_id", "outcome", "name", "email", "deleted_at", "id", "event_time", "withheld"]
+    with_email = asking.withColumns({
+        "withheld": F.when(~wins, F.col("email")), "email": F.when(wins, F.col("email"))})
+    others = decided.where(gone | F.col("last.email").isNull()).withColumns({
+        "withheld": F.lit(None).cast("string"), "email": F.when(gone, F.col("stored.email"))})
+    return with_email.select(decided.columns + ["email", "withheld"]).unionByName(others).withColumns({
+        "name": F.when(gone, F.col("stored.name")).otherwise(F.col("last.name")),
+        "event_time": F.col("last.event_time")}).select(columns)
+
+
+def verified_addresses(decoded: DataFrame) -> DataFrame:
+    """``auth_provider_id`` and ``email`` for every verified email of an accepted delivery."""
+    return (decoded.where(reject_reason().isNull())
+            .select(F.col("env.data.id").alias("auth_provider_id"), F.explode("env.data.email_addresses").alias("e"))
+            .where("e.verification.status = 'verified'").select("auth_provider_id", F.col("e.email_address").alias("email")))
+
+
+def address(email: Column) -> Column:
+    """The address an email stands for: no spaces at its ends, lower case; null if it is malformed."""
+    plain = F.lower(F.trim(email))
+    return F.when(plain.rlike(EMAIL_PATTERN), plain)
+
+
+def link_customers(decoded: DataFrame, users: DataFrame, orders: DataFrame, provider: str = "idp") -> DataFrame:
+    """``address``, ``customer`` and its number of ``orders`` for every known email address.
+
+    Addresses that one sign-up identity has used belong to the same customer,
+    also through a chain of identities; the customer is named by the smallest
+    of them.  Unverified emails of sign-ups link nothing.
+    """
+    signed_up = verified_addresses(decoded).select("auth_provider_id", address(F.col("email")).alias("address"))
+    accounts = users.select("auth_provider", "auth_provider_id", address(F.col("email")).alias("address"))
+    ordered = (orders.select(address(F.col("email")).alias("address")).groupBy("address")
+               .agg(F.count("*").alias("orders")))
+    owned = signed_up.unionByName(accounts.where(
+        (F.col("auth_provider") == provider) & F.col("auth_provider_id").isNotNull()).drop("auth_provider"))
+    owned = owned.where("address is not null").distinct()
+    centre = owned.groupBy("auth_provider_id").agg(F.min("address").alias("b"))
+    edges = owned.join(centre, "auth_provider_id").select(F.col("address").alias("a"), "b").where("a <> b")
+    groups = connected_components(edges).select(F.col("node").alias("address"), F.col("component").alias("customer"))
+    known = (signed_up.select("address", F.lit(0).cast("long").alias("orders"))
+             .unionByName(accounts.select("address", F.lit(0).cast("long").alias("orders")))
+             .unionByName(ordered).where("address is not null").groupBy("address").agg(F.sum("orders").alias("orders")))
+    return known.join(groups, "address", "left").select(
+        "address", F.coalesce("customer", "address").alias("customer"), "orders")

@@ -120,6 +120,10 @@ def daily_sales(spark, root):
     return catalog.daily_sales(s.order_items, s.shop_orders)
 
 
+def customer_retention(spark, root):
+    return catalog.customer_retention(Shop(spark, root).shop_orders)
+
+
 def restock_report(spark, root, as_of=None, days=30):
     return catalog.restock_report(Shop(spark, root).products, units_sold(spark, root, as_of, days))
 
@@ -610,6 +614,19 @@ def onboard_users(spark, root, provider="idp"):
     return out["decisions"]
 
 
+def sync_users(spark, root, provider="idp", out_dir=None):
+    s = Shop(spark, root)
+    out = onboarding.sync_users_job(spark, s.signup_events, s.users, out_dir or new_work_dir(spark, "sync_users"),
+                                    provider)
+    return out["decisions"]
+
+
+def link_customers(spark, root, provider="idp", out_dir=None):
+    s = Shop(spark, root)
+    return onboarding.link_customers_job(spark, s.signup_events, s.users, s.shop_orders,
+                                         out_dir or new_work_dir(spark, "customers"), provider)
+
+
 def onboard_users_stream(spark, root, provider="idp", work_dir=None):
     work = work_dir or new_work_dir(spark, "onboarding_stream")
     q = onboarding_stream.start(spark, stream_table(spark, root, "signup_events"), Shop(spark, root).users,

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job in the library assumes: UTC wall time, adaptive
 # execution (runtime coalescing and skew-join splitting) and ANSI arithmetic.
@@ -59,6 +59,17 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, name: str, files: int | None = None) -> DataFrame:
+    """Write ``df`` to a fresh folder of the shared checkpoint storage and read it back.
+
+    Later steps then start from the files, whatever executors are lost.
+    ``files`` bounds their number where the rows are known to be few.
+    """
+    path = new_work_dir(df.sparkSession, name)
+    (df.coalesce(files) if files else df).write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers on every executor.
 

@@ -14,7 +14,8 @@ from tests.compare import assert_same, duck
 
 ORDERS = "(SELECT max(created_at) FROM shop_orders)"
 CASES = {
-    "delete_orders": {}, "delete_images": {}, "bought_together": {"k": 6}, "daily_sales": {},
+    "delete_orders": {}, "delete_images": {}, "bought_together": {"k": 6}, "daily_sales": {}, "customer_retention": {},
+    "sync_users": {"provider": "idp"}, "link_customers": {"provider": "idp"},
     "restock_report": {"as_of": ORDERS, "days": 30}, "compare_catalogs": {},
     "open_sessions": {"as_of": "(SELECT max(received_at) FROM draft_events)"},
 }

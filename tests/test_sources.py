@@ -1,10 +1,14 @@
+import csv
 import datetime as dt
 import os
+from random import Random
+
+import pytest
 
 from stockyard import schemas
 from stockyard.operators import feeds
 from stockyard.plans import media_ingest
-from stockyard.sources.feeds import scan_product_feed
+from stockyard.sources.feeds import import_sheet, scan_product_feed
 
 
 def test_csv_export_keeps_sheet_rows(spark, scratch_dir):
@@ -24,6 +28,27 @@ def test_csv_export_keeps_sheet_rows(spark, scratch_dir):
     assert clean[4].stock_adjust_count == 5 and str(clean[4].price) == "19.90"
 
 
+@pytest.mark.parametrize("piece", ["128m", "400b"])
+def test_csv_cells_are_kept_exactly(spark, scratch_dir, piece):
+    # Made-up cells: every kind of line break, quotes, marks, commas and escapes, also in files read by many tasks.
+    odd = ["", " ", "a,b", '"', '""', 'say "hi"', "two\nlines", "\n", "\r", "x\r\ny\n\n", "\ufeffmark", "\\c", "\\b,\\", "茶🍵", '",\n"']
+    random = Random(5)
+    rows = [["\ufefffirst", "b", ""]] + [[random.choice(odd) for _ in range(3)] for _ in range(300)] + [["", "", ""]] * 2
+    spark.conf.set("spark.sql.files.maxPartitionBytes", piece)
+    spark.conf.set("spark.sql.files.openCostInBytes", "1b")
+    try:
+        for end in ("\n", "\r\n"):
+            path = os.path.join(scratch_dir, f"{len(end)}.csv")
+            with open(path, "w", encoding="utf-8", newline="") as fh:
+                csv.writer(fh, lineterminator=end).writerows(rows)
+            got = import_sheet(spark, path, 3).orderBy("row_no").collect()
+            assert [r.row_no for r in got] == list(range(1, len(rows) + 1))
+            assert [r.cells for r in got] == rows
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+
+
 def test_dry_run_lists_objects_to_purge(spark, scratch_dir):
     store = os.path.join(scratch_dir, "store")
     for rel in ("P1/old.jpg", "P1/older.png", "P2/keep.jpg"):

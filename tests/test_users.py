@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from stockyard import schemas
 from stockyard.operators import users
-from stockyard.plans.onboarding import onboard_users_job
+from stockyard.plans.onboarding import onboard_users_job, sync_users_job
 from stockyard.sources.tables import Shop
 
 T0 = dt.datetime(2025, 3, 1)
@@ -90,3 +90,24 @@ def test_onboarding_on_shop_tables(spark, sf_dir):
     assert df.count() == df.select("auth_provider_id").distinct().count() > 0
     created = df.filter(F.col("outcome") == "created").filter(F.col("email").isNotNull())
     assert created.count() == created.select("email").distinct().count()
+
+
+def test_sync_follows_late_and_repeated_deliveries(spark, scratch_dir):
+    stored = spark.createDataFrame(
+        [(1, "Old", "old@x", None, "idp", "user_old", T0, T0), (2, "Kept", "kept@x", None, None, None, T0, T0),
+         (3, "Left", "left@x", None, "idp", "user_left", T0, T0)], schemas.USERS)
+    bodies = [body(uid="user_new", type_="user.updated", first="Second", emails=[em("n@x")], ts=2000),
+              body(uid="user_new", first="First", emails=[em("m@x")], ts=1000),
+              body(uid="user_left", type_="user.deleted", ts=5000), body(uid="user_left", ts=9000),
+              body(uid="user_never", type_="user.deleted"),
+              body(uid="user_old", type_="user.updated", first="Renamed", emails=[em("kept@x")], ts=3000),
+              body(uid="user_late", emails=[em("n@x")], ts=4000), body(uid="user_late", type_="session.created")]
+    out = sync_users_job(spark, events(spark, bodies), stored, f"{scratch_dir}/o")
+    got = {r.auth_provider_id: (r.outcome, r.name, r.email) for r in out["decisions"].collect()}
+    assert got == {"user_new": ("created", "Second Doe", "n@x"), "user_left": ("deleted", "Left", "left@x"),
+                   "user_old": ("updated", "Renamed Doe", None), "user_late": ("created", "John Doe", None)}
+    assert {tuple(r) for r in out["withheld"].collect()} == {("user_old", "kept@x"), ("user_late", "n@x")}
+    assert out["quarantine"].count() == 1
+    again = sync_users_job(spark, events(spark, bodies), out["users"], f"{scratch_dir}/o2")
+    assert out["users"].count() == 5
+    assert again["users"].exceptAll(out["users"]).isEmpty() and out["users"].exceptAll(again["users"]).isEmpty()
