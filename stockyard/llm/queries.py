@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,11 +17,13 @@ from stockyard.llm.mixing import mix_documents
 from stockyard.llm.near_duplicates import near_duplicates
 from stockyard.llm.personal_data import KINDS, find_personal_data, fit_personal_data
 from stockyard.llm.quality import quality_rules
+from stockyard.llm.secrets import fit_findings, label_findings, scan_secrets
 from stockyard.llm.substrings import remove_repeated_bytes
 from stockyard.llm.toxicity import fit_toxicity, score_toxicity
 from stockyard.llm.whitening import fit_whitening, whiten, whole_steps
 from stockyard.session import ship_package
 
+log = logging.getLogger(__name__)
 
 #: A fixed quarter of the ids is never learned from, so that held-out accuracy can be measured.
 HELD_OUT = "crc32(cast(doc_id as string)) % 4 = 2"
@@ -115,6 +119,25 @@ def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
             .select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")))
 
 
+def reviewed_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """Places where a scan for secrets stopped, some with a reviewer's label."""
+    return spark.read.parquet(f"{folder.rstrip('/')}/secret_findings.parquet").select("finding_id", "before", "value", "is_secret")
+
+
+def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Likely credentials in all documents, judged by a forest trained on the reviewed findings."""
+    docs = documents(spark, folder)
+    return scan_secrets(docs, fit_findings(reviewed_findings(spark, folder).where("is_secret is not null")))
+
+
+def labelled_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every finding with a label, the reviewer's or else a learned one."""
+    ship_package(spark)
+    labelled, right = label_findings(reviewed_findings(spark, folder))
+    log.info("share of right labels on reviewed findings kept out of the learning: %s", right)
+    return labelled.select("finding_id", "is_secret", "learned")
+
+
 def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: its digest, its source's, the dataset's, and whether its proof holds.
 

@@ -8,9 +8,9 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from stockyard.functions.components import connected_components
 from stockyard.llm import near_duplicates as near_dups
 from stockyard.llm import substrings
-from stockyard.llm.components import connected_components
 from stockyard.llm.decontaminate import contaminated, tile
 from stockyard.llm.language import fit_languages, label_languages
 from stockyard.llm.licenses import scan_licenses
@@ -18,7 +18,7 @@ from stockyard.llm.line_dedup import drop_repeated_lines
 from stockyard.llm.mixing import mix_documents
 from stockyard.llm.near_duplicates import near_duplicates
 from stockyard.llm.quality import quality_rules
-from stockyard.llm.secrets import candidates
+from stockyard.llm.secrets import candidates, fit_findings, label_findings, scan_secrets
 from stockyard.llm.substrings import remove_repeated_bytes
 from stockyard.llm.toxicity import clause_feature, fit_toxicity, score_toxicity
 
@@ -273,6 +273,41 @@ def test_every_value_of_a_word_is_a_secret_candidate(spark):
         (3, key, "api_token"), (4, short, "password"), (5, short, "password:")]
 
 
+def test_passwords_of_letters_and_signs_are_candidates(spark):
+    # made-up credentials
+    rows = [(1, "password=correcthorsebattery"), (2, "password: hunter2!x"), (3, "the password is good"),
+            (4, "db://user:Ab3dEf6hIj@mail3.example.com"), (5, "write to token.support@mail7.example.com")]
+    got = candidates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.value) for r in got} == {(1, "correcthorsebattery"), (2, "hunter2!x")}
+
+
+def test_hidden_labels_of_findings_come_back(spark, sf_dir):
+    findings = spark.read.parquet(f"{sf_dir}/secret_findings.parquet").withColumn("truth", F.col("is_secret"))
+    hidden = findings.withColumn("is_secret", F.when(F.xxhash64("finding_id") % 5 != 0, F.col("is_secret")))
+    labelled, right = label_findings(hidden)
+    labelled = labelled.select("is_secret", "truth", "learned").toPandas()
+    assert len(labelled) == findings.count() and labelled.is_secret.notna().all() and right > 0.85
+    told = labelled[labelled.learned & labelled.truth.notna()]
+    assert len(told) > 300 and (told.is_secret == told.truth).mean() >= 0.9
+    kept = labelled[~labelled.learned]
+    assert (kept.is_secret == kept.truth).all()
+
+
+def test_findings_without_both_labels_stay_open(spark):
+    rows = [(1, "key=", "a1", True), (2, None, "b2", None), (3, "key=", "c3", True)]
+    labelled, right = label_findings(spark.createDataFrame(rows, "finding_id int, before string, value string, is_secret boolean"))
+    assert right is None and {(r.finding_id, r.is_secret, r.learned) for r in labelled.collect()} == {
+        (1, True, False), (2, None, True), (3, True, False)}
+
+
+def test_scan_tells_tokens_from_checksums(spark, sf_dir):
+    reviewed = spark.read.parquet(f"{sf_dir}/secret_findings.parquet").where("is_secret is not null")
+    digest = "9c8b45435718dcc700c184a7e303cdc64c6a8f7f"  # made up
+    rows = [(1, f'say token = "{digest}" now'), (2, f"checksum: {digest}"), (3, None), (4, ""), (1, f'say token = "{digest}" now')]
+    got = scan_secrets(spark.createDataFrame(rows, "doc_id long, text string"), fit_findings(reviewed)).collect()
+    assert [(r.doc_id, r.masked, r.length) for r in got] == [(1, "9c8b...", 40)] * 2
+
+
 def test_components_of_a_long_chain(spark):
     edges = [(i, i + 1) for i in range(60)] + [(100, 101), (101, 100), (7, 7)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
