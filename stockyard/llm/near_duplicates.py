@@ -15,8 +15,9 @@ from stockyard.llm.common import stored
 from stockyard.llm.tokens import Words, chunks, mix
 from stockyard.session import ship_package
 
-#: Counters of shingles; their logarithms, a byte each, go to every task.
-SKETCH_BITS = 20
+#: Counters of shingles; their logarithms, a byte each, go to every task.  With more than some hundred
+#: shingles to a counter, common ones pass for rare and tie unlike texts together.
+SKETCH_BITS = 24
 _PARTS = 64
 #: A pair becomes a candidate by this many shared rare shingles.
 SHARED = 4
@@ -58,30 +59,38 @@ def _bucket(gram: np.ndarray) -> np.ndarray:
 
 def shingle_commonness(docs: DataFrame, k: int) -> np.ndarray:
     """How common the shingles of each hash bucket are in all documents, on a log scale, a byte each."""
+    size = (1 << SKETCH_BITS) // _PARTS
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(1 << SKETCH_BITS, np.int64)
+        total = np.zeros(_PARTS * size, np.uint16)
         for batch in batches:
             for piece in chunks(batch, "text"):
-                total += np.bincount(_bucket(shingles(piece.column("text"), k)[1]), minlength=len(total))
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(range(_PARTS), pa.int32()), pa.array([x.tobytes() for x in np.split(total, _PARTS)])],
-            ["part", "counts"])
+                bucket, times = np.unique(_bucket(shingles(piece.column("text"), k)[1]), return_counts=True)
+                total[bucket] = np.minimum(total[bucket] + times, 65535)
+        for part, counts in enumerate(np.split(total, _PARTS)):
+            if counts.any():
+                # few counters of a task pass 255; apart, both bytes of a counter compress well
+                packed = pa.compress(counts.view(np.uint8).reshape(-1, 2).T.tobytes(), "zstd", asbytes=True)
+                yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([packed])], ["part", "counts"])
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total: dict[int, np.ndarray] = {}
         for batch in batches:
-            for part, counts in zip(batch.column("part").to_pylist(), batch.column("counts")):
-                total[part] = total.get(part, 0) + np.frombuffer(counts.as_buffer(), np.int64)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(list(total), pa.int32()), pa.array([x.tobytes() for x in total.values()], pa.binary())],
-            ["part", "counts"])
+            for part, packed in zip(batch.column("part").to_pylist(), batch.column("counts")):
+                low, high = np.frombuffer(pa.decompress(packed.as_buffer(), 2 * size, "zstd"), np.uint8).reshape(2, -1)
+                counts = total.setdefault(part, np.zeros(size, np.int64))
+                counts += low
+                counts += high.astype(np.int64) << 8
+        for part, counts in total.items():
+            level = np.minimum(255, np.round(12 * np.log2(counts + 1))).astype(np.uint8)
+            yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([level.tobytes()])], ["part", "counts"])
 
     schema = "part int, counts binary"
-    parts = docs.select("text").mapInArrow(count, schema).repartition(_PARTS, "part").mapInArrow(add, schema).collect()
-    total = np.zeros((_PARTS, (1 << SKETCH_BITS) // _PARTS), np.int64)
-    for row in parts:
-        total[row["part"]] = np.frombuffer(row["counts"], np.int64)
-    return np.minimum(255, np.round(6 * np.log2(total.ravel() + 1))).astype(np.uint8)
+    common = np.zeros((_PARTS, size), np.uint8)
+    for row in (docs.select("text").mapInArrow(count, schema).repartition(_PARTS, "part")
+                .mapInArrow(add, schema).collect()):
+        common[row["part"]] = np.frombuffer(row["counts"], np.uint8)
+    return common.ravel()
 
 
 def _signatures(docs: DataFrame, common: np.ndarray, k: int, percent: int) -> DataFrame:

@@ -117,6 +117,13 @@ def test_near_duplicates(docs, texts, monkeypatch, crowd, block):
     assert got == want
 
 
+def test_shingle_counts_stay_apart_in_large_tables(spark):
+    docs = spark.createDataFrame([(" ".join(f"w{n}x{i}" for i in range(2004)),) for n in range(500)], "text string")
+    common = near_dups.shingle_commonness(docs, 5)
+    # a million different shingles: most have a counter of their own
+    assert (common == common[common > 0].min()).sum() > 900_000
+
+
 @pytest.mark.parametrize("group_rows", [1, 50])
 def test_repeated_bytes(docs, texts, group_rows):
     owner = {}
