@@ -84,7 +84,7 @@ def test_only_lines_of_unknown_orders_wait(spark, sf_dir, scratch_dir):
                                stream_table(spark, live, "order_items", 1), AS_OF, work))
         state = (spark.read.format("statestore").option("stateVarName", "waiting")
                  .load(os.path.join(work, "checkpoint")))
-        return {r[0] for r in state.select("key.order_id").distinct().collect()}
+        return {r[0] for r in state.select("list_element.order_id").distinct().collect()}
 
     known = {r.id for r in spark.read.parquet(os.path.join(live, "shop_orders-0000.parquet")).collect()}
     ordered = {r.order_id for r in Shop(spark, sf_dir).order_items.select("order_id").distinct().collect()}
@@ -93,6 +93,20 @@ def test_only_lines_of_unknown_orders_wait(spark, sf_dir, scratch_dir):
     assert waiting() == ordered - {r.id for r in Shop(spark, sf_dir).shop_orders.select("id").collect()}
 
 
+def test_orders_share_state_by_bucket(spark, sf_dir, scratch_dir, monkeypatch):
+    monkeypatch.setattr(units_stream, "BUCKETS", 3)
+    live, order_files = staged(sf_dir, scratch_dir, "shop_orders", 2)
+    work = os.path.join(scratch_dir, "work")
+    release(staged(sf_dir, scratch_dir, "order_items", 1)[1] + order_files, live)
+    run(units_stream.start(spark, stream_table(spark, live, "shop_orders", 1),
+                           stream_table(spark, live, "order_items", 1), AS_OF, work))
+    state = spark.read.format("statestore").option("stateVarName", "orders").load(os.path.join(work, "checkpoint"))
+    assert state.count() == 3
+    shop = Shop(spark, sf_dir)
+    assert rows_of_spark(units_stream.current_totals(spark, work)) == rows_of_spark(
+        catalog.units_sold(shop.order_items, shop.shop_orders, AS_OF))
+
+
 def test_approximate_best_sellers_over_batches_and_a_restart(spark, sf_dir, scratch_dir):
     live, files = staged(sf_dir, scratch_dir, "order_items", 5)
     shop, work, k = Shop(spark, sf_dir), os.path.join(scratch_dir, "work"), 6
