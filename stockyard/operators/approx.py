@@ -10,6 +10,8 @@ summary of their own, filled in the same pass.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -101,7 +103,13 @@ def hot_selling_approx(items: DataFrame, orders: DataFrame, products: DataFrame,
 
 def distinct_buyers_approx(items: DataFrame, orders: DataFrame, as_of, days: int = 30,
                            rsd: float = 0.01) -> DataFrame:
-    """(product_id, buyers_estimate): HyperLogLog++ count of distinct order emails per product."""
+    """(product_id, buyers_estimate): HyperLogLog count of distinct order emails per product.
+
+    ``rsd`` is the largest standard error.  A sketch grows with its buyers up to
+    a fixed size, so the many products with few buyers take few bytes.
+    """
+    log_registers = math.ceil(2 * math.log2(1.04 / rsd))
     lines = qualifying_lines(items.select("order_id", "product_id"), orders, as_of, days, ["email"])
-    return lines.groupBy("product_id").agg(
-        F.approx_count_distinct("email", rsd).cast("double").alias("buyers_estimate"))
+    buyer = F.when(F.col("email").isNotNull(), F.xxhash64("email"))
+    return lines.select("product_id", buyer.alias("buyer")).groupBy("product_id").agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("buyer", log_registers)).cast("double").alias("buyers_estimate"))

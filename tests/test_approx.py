@@ -49,3 +49,9 @@ def test_distinct_buyers(shop):
     assert set(est) == set(exact)
     for pid, n in exact.items():
         assert abs(est[pid] - n) <= (1 if n < 20 else 0.05 * n)
+
+
+def test_buyers_of_small_products_take_no_fixed_buffer(shop):
+    few = approx.distinct_buyers_approx(shop.order_items, shop.shop_orders, AS_OF)
+    plan = few._jdf.queryExecution().executedPlan().toString()
+    assert "hll_sketch_agg" in plan and "approx_count_distinct" not in plan
