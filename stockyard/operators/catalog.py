@@ -16,6 +16,7 @@ from pyspark.sql.window import Window
 
 from stockyard.functions.json import once, specs_struct, with_json_value
 from stockyard.functions.ranking import first_by, rank_within
+from stockyard.session import stored
 from stockyard.sources.tables import as_keys
 
 # Order statuses that count as sold: paid or being fulfilled.
@@ -123,6 +124,10 @@ def units_sold(items: DataFrame, orders: DataFrame, as_of, days: int = 30) -> Da
 
 #: Products of one order that one task pairs with as many others; larger orders are cut into such parts.
 PRODUCTS_PER_PART = 200
+#: Pairs that one task finds and counts, about 100 bytes of memory each.
+PAIRS_PER_TASK = 1_000_000
+#: Order lines that one task sorts and frees of repeats.
+LINES_PER_TASK = 1_000_000
 
 
 def bought_together(items: DataFrame, orders: DataFrame, products: DataFrame, k: int = 6) -> DataFrame:
@@ -132,21 +137,27 @@ def bought_together(items: DataFrame, orders: DataFrame, products: DataFrame, k:
     Repeated lines of a product count once per order; lines without a positive
     quantity don't count.  Every pair is counted once and then read both ways.
     An order with many products is cut into parts, and each pair of parts is a
-    join key of its own, so no order has to fit one task.
+    join key of its own, so no order has to fit one task.  The products of an
+    order are few bytes but many pairs, so the number of tasks follows the pairs.
     """
     sold = orders.where(F.col("status").isin(SOLD_STATUSES)).select(F.col("id").alias("order_id"))
     sellable = products.where("ready_for_sale").select(F.col("id").alias("product_id"))
-    held = (items.where("quantity > 0").select("order_id", "product_id")
-            .join(sold, "order_id", "left_semi").join(sellable, "product_id", "left_semi").distinct())
-    parts = held.groupBy("order_id").agg(F.ceil(F.count("*") / PRODUCTS_PER_PART).alias("_parts"))
+    held = stored(items.where("quantity > 0").select("order_id", "product_id").join(sellable, "product_id", "left_semi")
+                  .repartition(items.count() // LINES_PER_TASK + 1, "order_id")
+                  .join(sold, "order_id", "left_semi").distinct(), "bought")
+    sizes = held.groupBy("order_id").agg(F.count("*").alias("_n"))
+    expected = sizes.agg(F.sum(F.col("_n") * (F.col("_n") - 1) / 2)).first()[0] or 0
+    tasks = int(expected // PAIRS_PER_TASK) + 1
+    parts = sizes.select("order_id", F.ceil(F.col("_n") / PRODUCTS_PER_PART).alias("_parts"))
     held = held.join(parts.where("_parts > 1"), "order_id", "left").withColumn(
         "_parts", F.coalesce("_parts", F.lit(1)))
     own = F.pmod(F.xxhash64("product_id"), F.col("_parts"))
     every = F.explode(F.sequence(F.lit(0).cast("long"), F.col("_parts") - 1))
     low = held.select("order_id", F.col("product_id").alias("_low"), own.alias("_a"), every.alias("_b"))
     high = held.select("order_id", F.col("product_id").alias("_high"), own.alias("_b"), every.alias("_a"))
-    pairs = (low.join(high, ["order_id", "_a", "_b"]).where("_low < _high")
-             .groupBy("_low", "_high").agg(F.count("*").alias("orders")))
+    by_part = ["order_id", "_a", "_b"]
+    pairs = (low.repartition(tasks, *by_part).join(high.repartition(tasks, *by_part), by_part).where("_low < _high")
+             .select("_low", "_high").repartition(tasks, "_low", "_high").groupBy("_low", "_high").agg(F.count("*").alias("orders")))
     both = pairs.select(F.explode(F.array(
         F.struct(F.col("_low").alias("product_id"), F.col("_high").alias("other_id")),
         F.struct(F.col("_high").alias("product_id"), F.col("_low").alias("other_id")))).alias("p"), "orders")

@@ -1,3 +1,5 @@
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -103,3 +105,16 @@ def test_hot_selling_ties_and_fill(spark):
     got = [(r.position, r.id, r.units) for r in catalog.hot_selling(*tables, sales, 6).orderBy("position").collect()]
     assert got == [(1, 2, 10), (2, 3, 10), (3, 1, 10), (4, 4, 0), (5, 7, 0), (6, 6, 0)]
     assert catalog.hot_selling(*tables, sales, 20).count() == 7
+
+
+def test_products_bought_together_take_more_tasks_for_more_pairs(spark, monkeypatch):
+    monkeypatch.setattr(catalog, "PAIRS_PER_TASK", 100)
+    items = spark.createDataFrame([(o, p, 1) for o in range(10) for p in range(10)],
+                                  "order_id long, product_id long, quantity int")
+    orders = spark.createDataFrame([(o, "paid") for o in range(10)], "id long, status string")
+    products = spark.createDataFrame([(p, True) for p in range(10)], "id long, ready_for_sale boolean")
+    found = catalog.bought_together(items, orders, products, k=2)
+    plan = found._jdf.queryExecution().executedPlan().toString()  # 10 orders of 45 pairs each
+    assert re.search(r"hashpartitioning\(_low#\d+L, _high#\d+L, 5\)", plan)
+    assert {tuple(r) for r in found.where("product_id < 2").collect()} == {
+        (0, 1, 1, 10), (0, 2, 2, 10), (1, 1, 0, 10), (1, 2, 2, 10)}
