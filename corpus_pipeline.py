@@ -6,23 +6,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockyard.llm import queries
-from stockyard.llm.common import documents, stored
+from stockyard.llm.common import documents, rows_where, stored, written
 from stockyard.llm.decontaminate import contaminated
 from stockyard.llm.line_dedup import drop_repeated_lines
 from stockyard.llm.near_duplicates import near_duplicates
 from stockyard.llm.quality import quality_rules
+from stockyard.session import new_work_dir
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality rules reject."""
-    judged = stored(quality_rules(docs).select(*docs.columns, "kept"), "judged")
-    return judged.where("kept").select(docs.columns)
+    return rows_where(quality_rules(docs), F.col("kept"), docs.columns)
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove lines that earlier documents hold; documents left without text go."""
-    cleaned = stored(drop_repeated_lines(docs), "cleaned")
-    return (cleaned.where((F.col("n_dropped") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
+    has_text = (F.col("n_dropped") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]")
+    return (rows_where(drop_repeated_lines(docs), has_text, docs.columns)
             .withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns))
 
 
@@ -55,8 +55,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages in order over ``documents``; each starts from the written result of the one before."""
-    docs = documents(spark, sf_dir)
+    """All stages in order over ``documents``; each starts from the written result of the one before.
+
+    That result goes as soon as the next one is written, so the texts are on disk twice at most.
+    """
+    docs, last = documents(spark, sf_dir), None
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+        folder = new_work_dir(spark, name.replace(" ", "-"))
+        docs = written(stage(spark, docs, sf_dir), folder)
+        if last:
+            path = spark._jvm.org.apache.hadoop.fs.Path(last)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+        last = folder
     return docs

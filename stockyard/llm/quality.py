@@ -127,9 +127,9 @@ def quality_rules(docs: DataFrame, rules: list[Rule] | None = None,
 
     A null or empty text has no words and fails.  Every row is judged on its
     own, repeated rows alike.  A column of ``docs`` with one of the added names
-    is replaced.  One pass, no shuffle.  Write the result before filtering on
-    ``kept``: the optimizer would copy the word lists into the filter and
-    compute them anew for every word.
+    is replaced.  One pass, no shuffle.  Filter on ``kept`` with ``rows_where`` or
+    write the result first: the optimizer would copy the word lists into a plain
+    filter and compute them anew for every word.
     """
     rules = default_rules() if rules is None else rules
     measured = base_measures(docs)

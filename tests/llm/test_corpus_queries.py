@@ -2,6 +2,7 @@
 
 import re
 import zlib
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -85,6 +86,34 @@ def test_pipeline_stages_only_take_away(spark):
     assert before.where("copies <= 0").isEmpty()
 
 
+def test_cleaning_stages_write_no_second_copy_of_the_texts(spark, monkeypatch):
+    good = " ".join(f"word{i}" for i in range(30))
+    docs = spark.createDataFrame([(1, good), (2, good), (3, good + "\nand a line of its own"), (4, "too short"), (5, None)],
+                                 "doc_id long, text string").withColumn("n_chars", F.char_length("text").cast("long"))
+    keep = corpus_pipeline.stored
+
+    def without_texts(df, name, files=None):
+        assert "text" not in df.columns, name
+        return keep(df, name, files)
+
+    monkeypatch.setattr(corpus_pipeline, "stored", without_texts)
+    kept = corpus_pipeline.keep_good_documents(spark, docs, "")
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 2, 3]
+    left = corpus_pipeline.drop_shared_lines(spark, kept, "")
+    assert sorted(tuple(r) for r in left.collect()) == [(1, good, len(good)), (3, "and a line of its own", 21)]
+
+
+def test_pipeline_keeps_only_its_last_result(spark):
+    def results():
+        root = spark.conf.get("spark.checkpoint.dir")
+        return {p.name for name, _ in corpus_pipeline.STAGES for p in Path(root).glob(name.replace(" ", "-") + "-*")}
+    before = results()
+    assert corpus_pipeline.run(spark, data_dir("sf0.001")).count() > 0
+    new = {name.rsplit("-", 1)[0] for name in results() - before}
+    assert "mixing-to-target-weights" in new
+    assert not new & {"quality-rules", "line-dedup", "near-duplicates", "benchmark-decontamination"}
+
+
 @pytest.mark.parametrize(("notice", "label"), [
     ("This work is licensed under a Creative Commons Attribution 4.0 International License", "cc-by"),
     ("This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License", "cc-by-nc"),
