@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -13,11 +14,20 @@ from stockyard.llm.common import stored
 from stockyard.llm.tokens import _BASE, _BYTE_CODE, chunks, mix, powers, utf8
 from stockyard.session import ship_package
 
-#: Bytes of the string that is hashed to find an anchor in every window.
-ANCHOR = 16
-#: Size of the bitmap that tells which regions need a closer look.
-FILTER_BITS = 27
+#: Bytes of the string that is hashed to find an anchor in every window.  Shorter ones give fewer regions,
+#: but in a large corpus most of them stand in unlike surroundings too, and these cost a closer look.
+ANCHOR = 24
+#: Passes over the texts.  Each deals with its share of the anchors, so the disk holds only that share at once.
+PASSES = 3
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
+_known_powers: dict[np.uint64, np.ndarray] = {}
+
+
+def _powers(n: int, base: np.uint64) -> np.ndarray:
+    """``powers``, kept for the next texts."""
+    if base not in _known_powers or len(_known_powers[base]) < n:
+        _known_powers[base] = powers(n, base)
+    return _known_powers[base][:n]
 
 
 class _Hashes:
@@ -25,8 +35,8 @@ class _Hashes:
 
     def __init__(self, data: np.ndarray):
         self.sums = np.concatenate([np.zeros(1, np.uint64),
-                                    np.cumsum(_BYTE_CODE[data] * powers(len(data)), dtype=np.uint64)])
-        self.undo = powers(len(data) + 1, _INVERSE)
+                                    np.cumsum(_BYTE_CODE[data] * _powers(len(data), _BASE), dtype=np.uint64)])
+        self.undo = _powers(len(data) + 1, _INVERSE)
 
     def of(self, start: np.ndarray, size) -> np.ndarray:
         return mix((self.sums[start + size] - self.sums[start]) * self.undo[start])
@@ -35,7 +45,8 @@ class _Hashes:
 def regions(data: np.ndarray, at: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     """Cut the ``length``-byte windows of each text into runs that share an anchor.
 
-    The anchor of a window is the place of its smallest ``ANCHOR``-byte hash, so
+    The anchor of a window is the place of its smallest ``ANCHOR``-byte hash (of
+    the whole window, if that is shorter), so
     equal windows have equal anchors at equal distances.  Returns for each run
     its text, first window, number of windows, anchor hash and the hash of all
     bytes that its windows cover.
@@ -44,9 +55,10 @@ def regions(data: np.ndarray, at: np.ndarray, length: int) -> tuple[np.ndarray,
     if len(data) < length:
         return none, none, none, none, none
     hashes = _Hashes(data)
-    n = len(data) - ANCHOR + 1
-    low = hashes.of(np.arange(n), ANCHOR) >> np.uint64(32) << np.uint64(32) | np.arange(n, dtype=np.uint64)
-    width, wanted = 1, length - ANCHOR + 1
+    size = min(ANCHOR, length)
+    n = len(data) - size + 1
+    low = hashes.of(np.arange(n), size) >> np.uint64(32) << np.uint64(32) | np.arange(n, dtype=np.uint64)
+    width, wanted = 1, length - size + 1
     while width * 2 <= wanted:
         low = np.minimum(low[:-width], low[width:])
         width *= 2
@@ -64,7 +76,7 @@ def regions(data: np.ndarray, at: np.ndarray, length: int) -> tuple[np.ndarray,
     begin = start[first]
     place = anchor[begin]
     whole = mix(hashes.of(begin, count + length - 1) + (place - begin).astype(np.uint64) * _BASE)
-    return text[begin], begin, count, hashes.of(place, ANCHOR).view(np.int64), whole.view(np.int64)
+    return text[begin], begin, count, hashes.of(place, size).view(np.int64), whole.view(np.int64)
 
 
 def _windows(at: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -105,12 +117,13 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 50, group_rows: int = 2
     overlap freely, never cross texts, and are judged on the input.  A null or
     empty text has no bytes.  Rows that share a ``doc_id`` do not clean one
     another; a row without one stays whole and cleans nothing.  ``docs`` must
-    give the same rows in the same partitions each time, as stored tables do.
+    give the same rows each time, as stored tables do.
 
-    Windows that share an anchor travel as one region.  A region that an
-    earlier document holds whole is settled by its hash.  Only the first copy
-    of a region whose anchor also has other surroundings is looked at byte by
-    byte, beside the regions of the same anchor.  Where more than ``group_rows``
+    Windows that share an anchor travel as one region, a share of all anchors
+    at a time.  A region that an earlier document holds whole is settled by its
+    hash.  Only the first copy of a region whose anchor also has other
+    surroundings is cut out of its text and looked at byte by byte, beside the
+    regions of the same anchor.  Where more than ``group_rows``
     regions share an anchor, each of their windows finds its first holder by a
     128-bit hash instead, so that no task has to hold them together.
     """
@@ -118,11 +131,13 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 50, group_rows: int = 2
     doc_id = F.col("doc_id").cast("long")
     texts = docs.select(F.xxhash64(doc_id, "text").alias("row"), doc_id.alias("doc_id"), "text")
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut(batches: Iterator[pa.RecordBatch], turn: int) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in chunks(batch, "text"):
                 data, at = utf8(piece.column("text"))
-                text, begin, count, anchor, whole = regions(data, at, length)
+                found = regions(data, at, length)
+                use = np.flatnonzero(found[3] % PASSES == turn)
+                text, begin, count, anchor, whole = (x[use] for x in found)
                 take = pa.array(text)
                 yield pa.RecordBatch.from_arrays(
                     [piece.column("row").take(take), piece.column("doc_id").take(take),
@@ -131,69 +146,69 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 50, group_rows: int = 2
 
     known = texts.where("doc_id is not null")
     same, near = Window.partitionBy("anchor", "whole"), Window.partitionBy("anchor")
-    found = (known.mapInArrow(cut, "row long, doc_id long, at int, windows int, anchor long, whole long")
-             .withColumn("owner", F.min("doc_id").over(same))
-             .withColumn("mixed", F.min("whole").over(near) < F.max("whole").over(near))
-             .withColumn("firsts", F.count_if(F.col("doc_id") == F.col("owner")).over(near))
-             .where((F.col("doc_id") > F.col("owner")) | F.col("mixed"))
-             .select("row", "doc_id", "at", "windows", F.when(F.col("mixed") & (F.col("firsts") > group_rows), F.col("anchor")).alias("crowded"),
-                     (F.col("doc_id") > F.col("owner")).alias("repeated"),
-                     F.col("whole").bitwiseXOR(F.col("doc_id")).bitwiseAND(F.lit((1 << FILTER_BITS) - 1)).alias("place")))
-    found = stored(found, "repeated-regions")
-    open_ = found.where("not repeated")
-    part = 1 << 15
-    bits = np.zeros(((1 << FILTER_BITS) // part, part // 8), np.uint8)
-    for r in (open_.groupBy(F.bitmap_bucket_number(F.col("place") + 1).alias("part"))
-              .agg(F.bitmap_construct_agg(F.bitmap_bit_position(F.col("place") + 1)).alias("bits")).toLocalIterator()):
-        bits[r["part"] - 1] = np.frombuffer(r["bits"], np.uint8)
-    bits = bits.ravel()
-    crowds = np.array([r[0] for r in found.where("crowded is not null").select("crowded").distinct().toLocalIterator()],
-                      np.int64)
-
-    def fetch(batches: Iterator[pa.RecordBatch], crowded: bool = False) -> Iterator[pa.RecordBatch]:
+
+    def shared(turn: int) -> DataFrame:
+        """Regions that an earlier document holds whole, and with their anchor those that need a closer look."""
+        return (known.mapInArrow(lambda batches: cut(batches, turn),
+                                 "row long, doc_id long, at int, windows int, anchor long, whole long")
+                .withColumn("owner", F.min("doc_id").over(same))
+                .withColumn("mixed", F.min("whole").over(near) < F.max("whole").over(near))
+                .withColumn("firsts", F.count_if(F.col("doc_id") == F.col("owner")).over(near))
+                .where((F.col("doc_id") > F.col("owner")) | F.col("mixed"))
+                .select("row", "doc_id", "at", "windows",
+                        F.when(F.col("doc_id") == F.col("owner"), F.col("anchor")).alias("anchor"),
+                        (F.col("firsts") > group_rows).alias("crowded")))
+
+    found = reduce(DataFrame.unionByName, [stored(shared(turn), "repeated-regions") for turn in range(PASSES)])
+    spots = (found.where("anchor is not null").groupBy("row", "doc_id")
+             .agg(F.collect_set(F.struct("at", "windows", "anchor", "crowded")).alias("spots")))
+
+    def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in chunks(batch, "text"):
                 data, at = utf8(piece.column("text"))
-                text, begin, count, anchor, whole = regions(data, at, length)
-                place = (whole ^ piece.column("doc_id").to_numpy()[text]) & ((1 << FILTER_BITS) - 1)
-                use = np.flatnonzero((bits[place >> 3] >> (place & 7)) & 1)
-                use = use[np.isin(anchor[use], crowds) == crowded]
-                text, begin, count, anchor = text[use], begin[use], count[use], anchor[use]
-                size = count + length - 1
+                lists = piece.column("spots")
+                text = np.repeat(np.arange(piece.num_rows), np.diff(lists.offsets.to_numpy()))
+                spot = lists.flatten()
+                begin = at[text] + spot.field("at").to_numpy()
+                size = spot.field("windows").to_numpy().astype(np.int64) + length - 1
                 ends = np.concatenate([[0], np.cumsum(size)])
                 copied = data[np.arange(ends[-1]) + np.repeat(begin - ends[:-1], size)]
-                taken = pa.Array.from_buffers(pa.binary(), len(use), [
+                taken = pa.Array.from_buffers(pa.binary(), len(text), [
                     None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(copied)])
                 take = pa.array(text)
+                yield pa.RecordBatch.from_arrays(
+                    [piece.column("row").take(take), piece.column("doc_id").take(take), spot.field("at"),
+                     spot.field("anchor"), spot.field("crowded"), taken],
+                    ["row", "doc_id", "at", "anchor", "crowded", "bytes"])
+
+    def hash_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for piece in chunks(batch, "bytes"):
+                data, at = utf8(piece.column("bytes"))
+                region, start = _windows(at, length)
+                take = pa.array(region)
                 yield pa.RecordBatch.from_arrays(
                     [piece.column("row").take(take), piece.column("doc_id").take(take),
-                     pa.array((begin - at[text]).astype(np.int32)), pa.array(anchor), taken],
-                    ["row", "doc_id", "at", "anchor", "bytes"])
-
-    def fetch_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in fetch(batches, crowded=True):
-            data, at = utf8(batch.column("bytes"))
-            region, start = _windows(at, length)
-            take = pa.array(region)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("row").take(take), batch.column("doc_id").take(take),
-                 pa.array(batch.column("at").to_numpy()[region] + start.astype(np.int32)),
-                 *(pa.array(_Hashes(x).of(at[region] + start, length).view(np.int64)) for x in (data, ~data))],
-                ["row", "doc_id", "at", "code", "code2"])
+                     pa.array(piece.column("at").to_numpy()[region] + start.astype(np.int32)),
+                     *(pa.array(_Hashes(x).of(at[region] + start, length).view(np.int64)) for x in (data, ~data))],
+                    ["row", "doc_id", "at", "code", "code2"])
 
+    open_ = stored(known.join(spots, ["row", "doc_id"]).select("row", "doc_id", "text", "spots").mapInArrow(
+        copy, "row long, doc_id long, at int, anchor long, crowded boolean, bytes binary"), "open-regions")
+    crowded = open_.where("crowded")
     groups = max(1, open_.count() // group_rows)
-    closer = (known.mapInArrow(fetch, "row long, doc_id long, at int, anchor long, bytes binary")
-              .groupBy(F.pmod("anchor", F.lit(groups)).alias("part"))
+    closer = (open_.where("not crowded").drop("crowded").groupBy(F.pmod("anchor", F.lit(groups)).alias("part"))
               .applyInArrow(lambda table: _marked_windows(table.drop(["anchor"]), length),
                             "row long, doc_id long, at int, windows int"))
-    if len(crowds):
-        windows = stored(known.mapInArrow(fetch_windows, "row long, doc_id long, at int, code long, code2 long"),
-                         "crowded-windows")
+    if not crowded.isEmpty():
+        windows = stored(crowded.select("row", "doc_id", "at", "bytes").mapInArrow(
+            hash_windows, "row long, doc_id long, at int, code long, code2 long"), "crowded-windows")
         owners = (windows.groupBy("code", "code2").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last"))
                   .where("owner < last").drop("last"))
         closer = closer.unionByName(windows.join(owners, ["code", "code2"]).where("doc_id > owner")
                                     .select("row", "doc_id", "at", F.lit(1).alias("windows")))
-    marks = stored(found.where("repeated").select("row", "doc_id", "at", "windows").unionByName(closer)
+    marks = stored(found.where("anchor is null").select("row", "doc_id", "at", "windows").unionByName(closer)
                    .groupBy("row", "doc_id").agg(F.collect_list(F.struct("at", "windows")).alias("marks")), "marks")
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

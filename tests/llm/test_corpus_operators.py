@@ -164,6 +164,22 @@ def test_repeated_bytes_when_rows_move_between_passes(spark, texts, tmp_path, mo
         spark.conf.set("spark.sql.files.maxPartitionBytes", "128m")
 
 
+def test_repeated_bytes_are_found_in_parts(spark, monkeypatch):
+    texts = ["".join(hashlib.sha512(b"%d %d" % (i, n)).hexdigest() for n in range(8)) for i in range(40)]
+    docs = spark.createDataFrame(list(enumerate(texts + texts)), "doc_id long, text string")
+    keep, sizes = substrings.stored, []
+
+    def counted(df, name, files=None):
+        out = keep(df, name, files)
+        if name == "repeated-regions":
+            sizes.append(out.count())
+        return out
+
+    monkeypatch.setattr(substrings, "stored", counted)
+    assert remove_repeated_bytes(docs).where("n_removed = if(doc_id < 40, 0, n_bytes)").count() == 80
+    assert max(sizes) < sum(sizes) / 2
+
+
 def test_a_common_phrase_does_not_gather_in_one_group(spark, monkeypatch):
     phrase = " this phrase of seventy bytes stands in every text, each time elsewhere "
     around = lambda i: hashlib.sha512(b"%d" % i).hexdigest()
